@@ -8,7 +8,7 @@ tokens AS (
 counts AS (SELECT word, count(*) AS n FROM tokens GROUP BY word)"""
 
 # UTF-16 length: code points plus one for each character above U+FFFF.
-_UTF16 = r"(length({0}) + length(regexp_replace({0}, '[^\x{{10000}}-\x{{10FFFF}}]', '', 'g')))"
+UTF16_LENGTH = r"(length({0}) + length(regexp_replace({0}, '[^\x{{10000}}-\x{{10FFFF}}]', '', 'g')))"
 
 CORPUS_WORD_COUNT_SQL = f"""
 WITH {_TOKENS}
@@ -38,11 +38,11 @@ FROM (SELECT path, "offset", regexp_extract_all(value, '</?[a-z]+>') AS m FROM c
 """
 
 CORPUS_TOTAL_LENGTH_SQL = f"""
-SELECT CAST(coalesce(sum({_UTF16.format('value')}), 0) AS BIGINT) AS total FROM corpus_lines
+SELECT CAST(coalesce(sum({UTF16_LENGTH.format('value')}), 0) AS BIGINT) AS total FROM corpus_lines
 """
 
 CORPUS_LINE_LENGTHS_SQL = f"""
-SELECT path, "offset", CAST({_UTF16.format('value')} AS INTEGER) AS length FROM corpus_lines
+SELECT path, "offset", CAST({UTF16_LENGTH.format('value')} AS INTEGER) AS length FROM corpus_lines
 """
 
 TOP_TOKENS_SQL = f"""
@@ -53,7 +53,7 @@ FROM counts ORDER BY n DESC, word LIMIT 20
 
 WORDS_BY_LENGTH_THEN_KEY_SQL = f"""
 WITH {_TOKENS}
-SELECT row_number() OVER (ORDER BY {_UTF16.format('word')}, word) AS position, word, n
+SELECT row_number() OVER (ORDER BY {UTF16_LENGTH.format('word')}, word) AS position, word, n
 FROM counts
 """
 
@@ -72,7 +72,7 @@ FROM counts
 
 ROUTE_WORDS_BY_LENGTH_SQL = f"""
 WITH {_TOKENS}
-SELECT word, n, CASE WHEN {_UTF16.format('word')} < 6 THEN 0 ELSE 1 END AS bucket
+SELECT word, n, CASE WHEN {UTF16_LENGTH.format('word')} < 6 THEN 0 ELSE 1 END AS bucket
 FROM counts
 """
 

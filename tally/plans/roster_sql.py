@@ -7,7 +7,7 @@ returns, over views named after the tables (``player_lines``,
 
 # Player records: not the header line, at least 12 raw comma fields after
 # dropping trailing empty ones; nationality is raw field 12.
-_RECORDS = """
+RECORDS_CTE = """
 raw AS (
   SELECT path, "offset", value,
          CASE WHEN value <> '' AND rtrim(value, ',') = '' THEN []::VARCHAR[]
@@ -19,7 +19,7 @@ records AS (
   WHERE value <> 'name,club,age,position,position_cat,market_value,page_views,fpl_value,fpl_sel,fpl_points,region,nationality,new_foreign,age_cat,club_id,big_club,new_signing'
     AND len(f) >= 12)"""
 
-_TITLES = """
+TITLES_CTE = """
 titles AS (
   SELECT path, "offset",
          CASE WHEN strpos(value, ',') > 0 THEN substr(value, 1, strpos(value, ',') - 1)
@@ -33,12 +33,12 @@ lookup AS (
   QUALIFY row_number() OVER (PARTITION BY country ORDER BY path DESC, "offset" DESC) = 1)"""
 
 PLAYERS_PER_NATIONALITY_SQL = f"""
-WITH {_RECORDS}
+WITH {RECORDS_CTE}
 SELECT nationality, count(*) AS n FROM records GROUP BY nationality
 """
 
 NATIONALITY_TOP_K_SQL = f"""
-WITH {_RECORDS}
+WITH {RECORDS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY n DESC, nationality) AS INTEGER) AS rank, nationality, n
 FROM (SELECT nationality, count(*) AS n FROM records GROUP BY nationality)
 ORDER BY n DESC, nationality LIMIT 20
@@ -50,17 +50,17 @@ WHERE value <> 'name,club,age,position,position_cat,market_value,page_views,fpl_
 """
 
 PLAYER_FIELD_PROJECTION_SQL = f"""
-WITH {_RECORDS}
+WITH {RECORDS_CTE}
 SELECT path, "offset", name, club, nationality FROM records
 """
 
 PLAYER_RAW_FIELD_COUNTS_SQL = f"""
-WITH {_RECORDS}
+WITH {RECORDS_CTE}
 SELECT CAST(len(f) AS INTEGER) AS fields, count(*) AS lines FROM raw GROUP BY 1
 """
 
 PLAYER_SHORT_RECORD_QUARANTINE_SQL = f"""
-WITH {_RECORDS}
+WITH {RECORDS_CTE}
 SELECT path, "offset", CAST(len(f) AS INTEGER) AS fields,
        CASE WHEN len(f) >= 12 THEN 'ok' ELSE 'short' END AS status
 FROM raw
@@ -68,7 +68,7 @@ WHERE value <> 'name,club,age,position,position_cat,market_value,page_views,fpl_
 """
 
 PLAYER_LINE_QUALITY_COUNTS_SQL = f"""
-WITH {_RECORDS},
+WITH {RECORDS_CTE},
 classed AS (
   SELECT path, "offset", value,
          CASE WHEN value = 'name,club,age,position,position_cat,market_value,page_views,fpl_value,fpl_sel,fpl_points,region,nationality,new_foreign,age_cat,club_id,big_club,new_signing' THEN 'header'
@@ -90,30 +90,30 @@ GROUP BY c.path
 """
 
 SCAN_TITLE_LOOKUP_SQL = f"""
-WITH {_TITLES}
+WITH {TITLES_CTE}
 SELECT country, wins FROM lookup
 """
 
 PLAYERS_WITH_TITLE_COUNT_SQL = f"""
-WITH {_RECORDS}, {_TITLES}
+WITH {RECORDS_CTE}, {TITLES_CTE}
 SELECT r.path, r."offset", r.nationality, CAST(coalesce(l.wins, 0) AS INTEGER) AS wins
 FROM records r LEFT JOIN lookup l ON r.nationality = l.country AND r.nationality <> ''
 """
 
 PLAYERS_BY_TITLES_HISTOGRAM_SQL = f"""
-WITH {_RECORDS}, {_TITLES}
+WITH {RECORDS_CTE}, {TITLES_CTE}
 SELECT CAST(coalesce(l.wins, 0) AS VARCHAR) AS wins, count(*) AS n
 FROM records r LEFT JOIN lookup l ON r.nationality = l.country AND r.nationality <> ''
 GROUP BY 1 ORDER BY 1 DESC
 """
 
 PLAYERS_BY_TITLES_NO_LOOKUP_SQL = f"""
-WITH {_RECORDS}
+WITH {RECORDS_CTE}
 SELECT '0' AS wins, count(*) AS n FROM records GROUP BY 1
 """
 
 CHAMPION_COUNTRY_REPORT_SQL = f"""
-WITH {_RECORDS}, {_TITLES},
+WITH {RECORDS_CTE}, {TITLES_CTE},
 counts AS (SELECT nationality, count(*) AS n FROM records GROUP BY nationality)
 SELECT t.country, t.wins_text AS wins, coalesce(c.n, 0) AS players,
        t.country || chr(9) || 'wins: ' || coalesce(t.wins_text, '') || chr(9) || 'players: '
@@ -123,21 +123,21 @@ ORDER BY t.country, t."offset"
 """
 
 TITLE_COUNTRY_PLAYER_COUNTS_SQL = f"""
-WITH {_RECORDS}, {_TITLES},
+WITH {RECORDS_CTE}, {TITLES_CTE},
 counts AS (SELECT nationality, count(*) AS n FROM records GROUP BY nationality)
 SELECT t.country, t.wins, coalesce(c.n, 0) AS n
 FROM title_rows t LEFT JOIN counts c ON t.country = c.nationality
 """
 
 TITLE_COUNTRY_COUNTS_INNER_SQL = f"""
-WITH {_RECORDS}, {_TITLES},
+WITH {RECORDS_CTE}, {TITLES_CTE},
 counts AS (SELECT nationality, count(*) AS n FROM records GROUP BY nationality)
 SELECT t.country, t.wins, c.n
 FROM title_rows t JOIN counts c ON t.country = c.nationality
 """
 
 PLAYERS_PER_TITLE_COUNT_SQL = f"""
-WITH {_RECORDS}, {_TITLES},
+WITH {RECORDS_CTE}, {TITLES_CTE},
 counts AS (SELECT nationality, count(*) AS n FROM records GROUP BY nationality)
 SELECT t.wins, CAST(sum(c.n) AS BIGINT) AS n
 FROM title_rows t JOIN counts c ON t.country = c.nationality
@@ -145,14 +145,14 @@ GROUP BY t.wins ORDER BY t.wins DESC
 """
 
 UNION_TAGGED_SOURCES_SQL = f"""
-WITH {_RECORDS}, {_TITLES}
+WITH {RECORDS_CTE}, {TITLES_CTE}
 SELECT country AS key, '0' AS tag, wins_text AS value FROM title_rows
 UNION ALL
 SELECT nationality AS key, '1' AS tag, '1' AS value FROM records
 """
 
 TITLE_ROWS_FIRST_PER_COUNTRY_SQL = f"""
-WITH {_RECORDS}, {_TITLES},
+WITH {RECORDS_CTE}, {TITLES_CTE},
 tagged AS (
   SELECT country AS key, '0' AS tag, wins_text AS value, path, "offset" FROM title_rows
   UNION ALL
@@ -165,7 +165,7 @@ FROM tagged
 """
 
 PLAYER_LOOKUP_COUNTERS_SQL = f"""
-WITH {_RECORDS}, {_TITLES},
+WITH {RECORDS_CTE}, {TITLES_CTE},
 flags AS (
   SELECT value = 'name,club,age,position,position_cat,market_value,page_views,fpl_value,fpl_sel,fpl_points,region,nationality,new_foreign,age_cat,club_id,big_club,new_signing' AS is_header,
          len(f) >= 12 AS is_long,
