@@ -183,3 +183,12 @@ UNION ALL SELECT 'short_records', short_records FROM counted
 UNION ALL SELECT 'records', records FROM counted
 UNION ALL SELECT 'lookup_hits', lookup_hits FROM counted
 """
+
+WRITE_COMPRESSED_HISTOGRAM_SQL = f"""
+WITH {RECORDS_CTE}, {TITLES_CTE}
+SELECT CAST(coalesce(l.wins, 0) AS VARCHAR) || chr(9) || CAST(count(*) AS VARCHAR) AS line
+FROM records r LEFT JOIN lookup l ON r.nationality = l.country AND r.nationality <> ''
+GROUP BY coalesce(l.wins, 0)
+"""
+
+WRITE_BLOCK_COMPRESSED_HISTOGRAM_SQL = PLAYERS_BY_TITLES_HISTOGRAM_SQL
