@@ -44,7 +44,9 @@ def java_split(c, separator: str) -> Column:
     """
     col = _col(c)
     trimmed = F.rtrim(col, F.lit(separator))
-    pattern = "\\Q" + separator + "\\E"
+    # A plain character, or a backslash and a punctuation character, takes
+    # the fast path of Java's split instead of compiling a pattern per row.
+    pattern = separator if separator not in ".$|()[{^?*+\\" else "\\" + separator
     return (F.when(col.isNull(), F.lit(None))
             .when((col != "") & (trimmed == ""), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, pattern)))
