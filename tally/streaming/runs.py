@@ -37,11 +37,23 @@ def to_table(stream: DataFrame, folder: str, checkpoint: str, available_now: boo
     With ``available_now`` the query processes everything that has arrived
     and stops; otherwise it runs every ``interval`` until stopped.
     """
+    _start_empty(stream, folder)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", folder))
     return _finish(_trigger(writer, available_now, interval).start(), available_now)
 
 
+def _start_empty(stream: DataFrame, folder: str) -> None:
+    """Give a new output folder an empty file with the stream's schema.
+
+    A query that never receives data commits no batch, and its folder would
+    not exist; with this file, reading it gives an empty table instead. Once a
+    batch is committed, readers follow the sink's log and skip this file.
+    """
+    spark = stream.sparkSession
+    spark.createDataFrame([], stream.schema).write.mode("append").parquet(folder)
+
+
 def read_table(spark: SparkSession, folder: str, schema=None) -> DataFrame:
     """Read what a file sink committed (its log hides partial batches)."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -83,6 +95,8 @@ def counts_to_table(counts: DataFrame, folder: str, checkpoint: str, available_n
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
+    # Batch -1 holds no rows; it keeps the folder readable before any batch.
+    _start_empty(counts, f"{folder}/batch=-1")
     return for_each_batch(counts, write_batch, checkpoint, available_now, interval,
                           output_mode="update")
 
