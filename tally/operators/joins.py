@@ -37,6 +37,15 @@ def lookup_with_default(fact: DataFrame, lookup: DataFrame | None, fact_key: str
     return joined.withColumn(out, F.coalesce(F.col("_lv"), F.lit(default))).drop("_lk", "_lv")
 
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows.
+
+    Stops counting after ``max_rows + 1`` rows, so the check is cheap even
+    when the answer is no.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def count_by(df: DataFrame, keys: list[str | Column], name: str = "n") -> DataFrame:
     """Rows per key as a 64-bit count (partial, then final aggregation)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

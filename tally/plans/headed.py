@@ -46,15 +46,13 @@ def file_header_words(spark: SparkSession, tables: str) -> DataFrame:
 
 def file_body_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every line but the first of its file, unchanged."""
-    lines = _headed(spark, tables)
-    return body_lines(lines, file_headers(lines)).select(
+    return body_lines(_headed(spark, tables)).select(
         "path", "offset", F.col("value").alias("line"))
 
 
 def headed_space_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Body tokens split at single spaces, empty ones dropped, with positions."""
-    lines = _headed(spark, tables)
-    body = body_lines(lines, file_headers(lines))
+    body = body_lines(_headed(spark, tables))
     return body.select("path", "offset",
                        F.posexplode(space_tokens(body_text("value"))).alias("position", "word"))
 
@@ -63,7 +61,7 @@ def headed_tokens_in_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """Body tokens listed in their own file's header vocabulary."""
     lines = _headed(spark, tables)
     headers = file_headers(lines)
-    tokens = body_lines(lines, headers).select(
+    tokens = body_lines(lines).select(
         "path", "offset", F.posexplode(space_tokens(body_text("value"))).alias("position", "word"))
     return tokens.join(header_words(headers), ["path", "word"], "left_semi").select(
         "path", "offset", "position", "word")

@@ -39,8 +39,10 @@ def scan_survey_csv_sql(spark: SparkSession, tables: str, folder: str | None = N
 
 
 def _first_line(lines: DataFrame) -> DataFrame:
-    # A top-1 per task, then one merge: no task sees more than its own input.
-    return lines.orderBy("path", "offset").limit(1)
+    # The smallest (path, offset) via a global aggregate: every task keeps one
+    # candidate and only those meet, so nothing is sorted or gathered.
+    first = lines.agg(F.min(F.struct("path", "offset", "value")).alias("_first"))
+    return first.filter(F.col("_first").isNotNull()).select("_first.*")
 
 
 def survey_first_row(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.text import after_first, before_first
+from tally.operators.joins import has_at_most
+
+# Up to this many files, the table of each file's first offset is broadcast
+# to find the first lines; beyond it, a per-path aggregate finds them.
+MAX_BROADCAST_FILES = 2_000_000
 
 
 def split_key_value(lines: DataFrame) -> DataFrame:
@@ -25,16 +30,34 @@ def split_key_value(lines: DataFrame) -> DataFrame:
                         after_first("value", "\t", F.lit("")).alias("value"))
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+def first_offsets(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES):
+    """Each file's smallest offset, marked for broadcast, or None past the bound."""
+    firsts = lines.groupBy("path").agg(F.min("offset").alias("offset"))
+    return F.broadcast(firsts) if has_at_most(firsts, max_broadcast_files) else None
+
+
+def file_headers(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
     """The first line of each file: path, offset and header text.
 
-    An empty first line fails the job, since such a file has no vocabulary.
+    Each file's smallest offset comes from a hash aggregate over two columns.
+    When the number of files is within ``max_broadcast_files`` (checked
+    first), that small table is broadcast and the first lines are picked with
+    a semi join, so the lines are neither shuffled nor sorted. With more files
+    the first lines come from a partial ``min_by`` per path instead. An empty
+    first line fails the job, since such a file has no vocabulary.
     """
-    first = (lines.groupBy("path")
-             .agg(F.min_by(F.struct("offset", "value"), "offset").alias("_first")))
-    header = F.col("_first.value")
+    firsts = first_offsets(lines, max_broadcast_files)
+    if firsts is not None:
+        first = lines.join(firsts, ["path", "offset"], "left_semi").select(
+            "path", "offset", F.col("value").alias("_header"))
+    else:
+        picked = lines.groupBy("path").agg(
+            F.min_by(F.struct("offset", "value"), "offset").alias("_first"))
+        first = picked.select("path", F.col("_first.offset").alias("offset"),
+                              F.col("_first.value").alias("_header"))
+    header = F.col("_header")
     return first.select(
-        "path", F.col("_first.offset").alias("offset"),
+        "path", "offset",
         F.when(header == "", F.raise_error(F.concat(F.lit("empty header line in file "),
                                                     F.col("path"))))
         .otherwise(header).alias("header"))
@@ -51,13 +74,18 @@ def header_words(headers: DataFrame) -> DataFrame:
     return headers.select("path", F.explode(vocabulary).alias("word"))
 
 
-def body_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def body_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
     """Every line except its file's first one.
 
-    The join key ``(path, offset)`` identifies a line, so the anti join has no
-    hot key even when one file is very large.
+    The lines are anti-joined with each file's first offset. That table is
+    broadcast when its size is within bounds; otherwise the join shuffles on
+    ``(path, offset)``, a key that identifies a line and so has no hot value
+    even when one file is very large.
     """
-    return lines.join(headers.select("path", "offset"), ["path", "offset"], "left_anti")
+    firsts = first_offsets(lines, max_broadcast_files)
+    if firsts is None:
+        firsts = lines.groupBy("path").agg(F.min("offset").alias("offset"))
+    return lines.join(firsts, ["path", "offset"], "left_anti")
 
 
 def body_text(c: str = "value"):

@@ -130,3 +130,12 @@ def test_empty_header_line_fails(spark, tmp_path):
     write_line_table(spark, str(tmp_path), "headed_lines", {"v/e.txt": ["", "a b"]})
     with pytest.raises(Exception):
         headed.headed_vocabulary_count(spark, str(tmp_path)).collect()
+
+
+def test_headers_without_broadcast_give_the_same_result(spark, headed_tables):
+    from tally.sources.headed import body_lines, file_headers
+    from tally.sources.lines import load_lines
+
+    lines = load_lines(spark, headed_tables, "headed_lines")
+    assert sorted(rows(file_headers(lines, 0))) == sorted(rows(file_headers(lines)))
+    assert sorted(rows(body_lines(lines, 0))) == sorted(rows(body_lines(lines)))
