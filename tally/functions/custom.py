@@ -92,7 +92,7 @@ def flat_map_rows(df: DataFrame, setup: Callable[[], object],
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         context = setup()
         for batch in batches:
-            out = [tuple(r) for row in batch.to_dict("records") for r in fn(context, row)]
+            out = [tuple(r) for row in _row_dicts(batch) for r in fn(context, row)]
             yield pd.DataFrame.from_records(out, columns=names)
 
     return df.mapInPandas(run, out_schema)
@@ -153,11 +153,19 @@ def filter_rows(df: DataFrame, predicate: Callable[[dict], bool],
 
     @F.pandas_udf("boolean")
     def keep(rows: pd.DataFrame) -> pd.Series:
-        return pd.Series([bool(predicate(r)) for r in rows.to_dict("records")], dtype=bool)
+        return pd.Series([bool(predicate(r)) for r in _row_dicts(rows)], dtype=bool)
 
     return df.filter(keep(F.struct(*[F.col(c) for c in columns])))
 
 
+def _row_dicts(batch: pd.DataFrame) -> Iterator[dict]:
+    """The rows of a batch as dicts, with None for missing values."""
+    names = list(batch.columns)
+    columns = [batch[c].astype(object).where(batch[c].notna(), None).tolist() for c in names]
+    for values in zip(*columns):
+        yield dict(zip(names, values))
+
+
 def _as_struct(df: DataFrame, schema: StructType | str) -> StructType:
     if isinstance(schema, StructType):
         return schema
