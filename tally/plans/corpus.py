@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.text import utf16_length
+from tally.functions.text import tokens, utf16_length
 from tally.operators.aggregate import (
     match_counts,
     match_rows,
@@ -70,6 +70,16 @@ def run_corpus_word_count(spark: SparkSession, tables: str, out: str) -> None:
     write_tsv(corpus_word_count(spark, tables), ["word", "n"], out)
 
 
+def corpus_file_word_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Occurrences of every token per file: ``path, word, n``.
+
+    Shows which files carry a token; the per-file counts of a word sum to its
+    corpus-wide count.
+    """
+    words = _corpus(spark, tables).select("path", F.explode(tokens("value")).alias("word"))
+    return words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def corpus_grep_count(spark: SparkSession, tables: str, pattern: str = GREP_PATTERN) -> DataFrame:
     """Matches of ``pattern`` counted per matched string, largest count first."""
     return match_counts(_corpus(spark, tables), pattern).orderBy(F.col("n").desc(), "hit")

@@ -79,3 +79,8 @@ FROM counts
 SCAN_CORPUS_TEXT_SQL = """
 SELECT path, value FROM corpus_lines
 """
+
+CORPUS_FILE_WORD_COUNTS_SQL = f"""
+WITH {_TOKENS}
+SELECT path, word, count(*) AS n FROM tokens GROUP BY path, word
+"""

@@ -123,6 +123,19 @@ def message_word_count(spark: SparkSession, tables: str) -> DataFrame:
     return drain_counts(spark, counts, ["word"], ["n"], "message-word-count")
 
 
+def message_keyword_counts_per_author(spark: SparkSession, tables: str,
+                                      keyword: str = KEYWORD) -> DataFrame:
+    """Keyword matches per user name over the whole stream (a running count).
+
+    Counted in the state store keyed by author, with a partial count inside
+    every task first, so an account posting a large share of the feed is
+    counted by all tasks together.
+    """
+    matches = feed.containing(message_stream(spark, tables), keyword)
+    counts = matches.groupBy("user_name").agg(F.count(F.lit(1)).alias("n"))
+    return drain_counts(spark, counts, ["user_name"], ["n"], "message-author-counts")
+
+
 def run_keyword_console(spark: SparkSession, folder: str, keyword: str = KEYWORD,
                         rows: int = 10, available_now: bool = False,
                         file_pattern: str = "*.parquet") -> StreamingQuery:

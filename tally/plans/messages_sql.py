@@ -69,3 +69,7 @@ MESSAGE_WORD_COUNT_SQL = f"""
 WITH {_WORDS}
 SELECT word, count(*) AS n FROM words WHERE word <> '' GROUP BY word
 """
+
+MESSAGE_KEYWORD_COUNTS_PER_AUTHOR_SQL = """
+SELECT user_name, count(*) AS n FROM messages WHERE contains(text, 'storm') GROUP BY user_name
+"""
