@@ -357,6 +357,13 @@ def ranked_title_counts(spark: SparkSession, tables: str, k: int = 20) -> DataFr
     return top_k(per_wins, [F.col("n").desc(), F.col("wins").asc()], k, rank_col=None)
 
 
+def show_ranked_title_counts(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    """Print the ranked counts (first ``k`` rows, cells cut at 20 characters)."""
+    ranked = ranked_title_counts(spark, tables, k)
+    ranked.show(k)
+    return ranked
+
+
 # -- histogram round trips through files --------------------------------------
 
 def write_compressed_histogram(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
