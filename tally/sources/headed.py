@@ -16,7 +16,7 @@ from tally.operators.joins import has_at_most
 
 # Up to this many files, the table of each file's first offset is broadcast
 # to find the first lines; beyond it, a per-path aggregate finds them.
-MAX_BROADCAST_FILES = 2_000_000
+MAX_BROADCAST_FILES = 1_000_000
 
 
 def split_key_value(lines: DataFrame) -> DataFrame:
