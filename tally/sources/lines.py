@@ -36,16 +36,25 @@ def scan_text(spark: SparkSession, location: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("path"), "value"))
 
 
-def write_line_files(lines: DataFrame, folder: str, mode: str = "overwrite") -> None:
+# Lines of one file within this many bytes of each other are written by one
+# task, so every file up to this size becomes exactly one text file.
+CHUNK_BYTES = 128 * 1024 * 1024
+
+
+def write_line_files(lines: DataFrame, folder: str, mode: str = "overwrite",
+                     chunk_bytes: int = CHUNK_BYTES) -> None:
     """Write a line table as plain text files, one folder per path.
 
-    Lines keep their offset order: the rows are range-partitioned on
-    ``(path, offset)`` and sorted within each task, so a large file is written
-    by several tasks as consecutive part files of its folder instead of by a
-    single task. Values are written byte for byte, without quoting.
+    Rows are grouped by path and by ``offset // chunk_bytes`` (offsets are
+    byte positions), then sorted by offset within each task. A file up to
+    ``chunk_bytes`` long is written whole, as one text file, by one task; a
+    larger file is written by several tasks, one part file per chunk, so no
+    task has to write an unbounded share of the data. Values are written
+    byte for byte, without quoting.
     """
+    chunk = F.floor(F.col("offset") / F.lit(chunk_bytes))
     (lines.select("path", "offset", "value")
-     .repartitionByRange("path", "offset")
+     .repartition("path", chunk)
      .sortWithinPartitions("path", "offset")
      .select("path", "value")
      .write.mode(mode).partitionBy("path").text(folder))

@@ -67,3 +67,28 @@ def test_line_files_round_trip_exactly(spark, tmp_path):
     assert got == sorted((p, v) for p, _, v in rows)
     scanned = scan_text(spark, folder).collect()
     assert sorted(r.value for r in scanned) == sorted(v for _, _, v in rows)
+
+
+def test_line_files_one_file_per_path_and_chunks_for_large_ones(spark, tmp_path):
+    rows = [(f"p{i % 5}.txt", (i // 5) * 10, f"line {i}") for i in range(200)]
+    lines = spark.createDataFrame(rows, "path string, offset long, value string")
+    whole = str(tmp_path / "whole")
+    write_line_files(lines, whole)
+    for i in range(5):
+        parts = glob.glob(os.path.join(whole, f"path=p{i}.txt", "part-*"))
+        assert len(parts) == 1
+        expected = "".join(f"line {j}\n" for j in range(i, 200, 5))
+        assert open(parts[0], encoding="utf-8").read() == expected
+    chunked = str(tmp_path / "chunked")
+    # With coalescing on, AQE would merge the tiny chunk partitions into one task.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        write_line_files(lines, chunked, chunk_bytes=100)
+    finally:
+        spark.conf.set(key, before)
+    parts = glob.glob(os.path.join(chunked, "path=p0.txt", "part-*"))
+    assert len(parts) > 1
+    assert sorted(tuple(r) for r in read_line_files(spark, chunked).collect()) == sorted(
+        (p, v) for p, _, v in rows)
