@@ -148,7 +148,7 @@ def message_stream_console(spark: SparkSession, tables: str) -> DataFrame:
     """Run the console job over what has arrived; return its per-batch input counts.
 
     The printed rows go to the driver's standard output; the returned frame
-    has one row per micro-batch with the number of matching rows it received.
+    has one row per micro-batch with the number of feed rows it read.
     """
     query = run_keyword_console(spark, tables, available_now=True, file_pattern=FEED_FILES)
     progress = [(p["batchId"], p["numInputRows"]) for p in query.recentProgress]
