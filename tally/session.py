@@ -30,13 +30,30 @@ SCALE_CONF = {
 }
 
 
+def conf_for_input(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                   max_partitions: int = 100_000) -> dict:
+    """Scan and shuffle sizes for an input of ``input_bytes``.
+
+    Scan tasks read ``partition_bytes`` each. The first shuffle starts with
+    one partition per ``partition_bytes`` of input (capped at
+    ``max_partitions``) and AQE coalesces what the partial aggregates shrink,
+    so a partition never has to hold more than executor memory allows.
+    """
+    partitions = max(1, min(max_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+    }
+
+
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "tally", extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs are tuned for.
 
-    On a cluster leave ``master`` unset and size ``shuffle_partitions`` to the
-    input (about one partition per 128 MB of shuffled data); AQE coalesces
-    whatever turns out smaller.
+    On a cluster leave ``master`` unset and pass ``extra=conf_for_input(n)``
+    for an input of ``n`` bytes; AQE coalesces whatever turns out smaller.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
