@@ -13,8 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.operators.joins import has_at_most
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
+# The table of starting numbers per (task, group) is broadcast up to this
+# many rows; it has at most one row per task plus one per group.
+MAX_BROADCAST_STARTS = 1_000_000
+
 
 def desc_as_text(c: str) -> Column:
     """Descending order of a value's decimal text, so "9" sorts before "13"."""
@@ -60,7 +66,8 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per task, so this window is small.
     starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    joined = indexed.join(starts, "_part")
+    # One row per task of the checkpointed data: a proven bound, so broadcast.
+    joined = indexed.join(F.broadcast(starts), "_part")
     return (joined.withColumn(name, (F.col("_start") + F.col("_idx") + 1).cast("bigint"))
             .drop("_part", "_idx", "_start"))
 
@@ -85,7 +92,11 @@ def with_position_within(df: DataFrame, group: list[str], order: list[Column],
     # Null-safe on the group columns: a null group is a group like any other.
     condition = [indexed["_part"] == starts["_spart"]] + [
         indexed[g].eqNullSafe(starts[k]) for g, k in zip(group, keys)]
+    # Broadcast when the count proves it small; otherwise join on (task,
+    # group), which has no hot key because the range partitioning split them.
+    if has_at_most(starts, MAX_BROADCAST_STARTS):
+        starts = F.broadcast(starts)
     joined = indexed.join(starts, condition)
     position = F.col("_start") + (F.col("_idx") - F.col("_first")) + 1
-    return (joined.withColumn(name, position.cast("int"))
+    return (joined.withColumn(name, position.cast("bigint"))
             .drop("_part", "_spart", "_idx", "_start", "_first", *keys))

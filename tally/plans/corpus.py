@@ -23,7 +23,7 @@ from tally.operators.aggregate import (
     total_length,
     word_counts,
 )
-from tally.operators.ordering import top_k, with_global_position
+from tally.operators.ordering import length_then_key, top_k, with_global_position
 from tally.session import work_path
 from tally.sinks.text import (
     read_routed,
@@ -125,8 +125,7 @@ def words_by_length_then_key(spark: SparkSession, tables: str) -> DataFrame:
     one task.
     """
     counts = word_counts(_corpus(spark, tables))
-    order = [utf16_length("word").asc(), F.col("word").asc()]
-    numbered = with_global_position(counts, order)
+    numbered = with_global_position(counts, length_then_key("word", utf16_length("word")))
     return numbered.select("position", "word", "n")
 
 

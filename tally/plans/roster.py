@@ -259,7 +259,7 @@ def title_rows_first_per_country(spark: SparkSession, tables: str) -> DataFrame:
              F.when(F.col("tag") == "0", F.col("offset")).asc(),
              F.col("path").asc(), F.col("offset").asc()]
     numbered = with_position_within(rows, ["key"], order)
-    return numbered.select("key", "position", "tag", "value", "path", "offset")
+    return numbered.select("key", F.col("position").cast("int"), "tag", "value", "path", "offset")
 
 
 # -- counters -----------------------------------------------------------------
