@@ -57,6 +57,31 @@ def raw_fields(c) -> Column:
     return java_split(c, ",")
 
 
+def raw_field_count(c, separator: str = ",") -> Column:
+    """Number of pieces :func:`java_split` gives, without building the array.
+
+    Counts separators by byte length (the separator is one ASCII byte) after
+    dropping trailing separators: an empty string has one field and a string
+    made only of separators none.
+    """
+    col = _col(c)
+    trimmed = F.rtrim(col, F.lit(separator))
+    separators = F.octet_length(trimmed) - F.octet_length(F.replace(trimmed, F.lit(separator),
+                                                                    F.lit("")))
+    return (F.when(col == "", F.lit(1)).when(trimmed == "", F.lit(0))
+            .otherwise(separators + 1).cast("int"))
+
+
+def raw_field(c, k: int, separator: str = ",") -> Column:
+    """The ``k``-th piece (1-based) of a one-character split, without an array.
+
+    Only meaningful when the line has at least ``k`` pieces, which callers
+    check with :func:`raw_field_count`.
+    """
+    head = F.substring_index(F.rtrim(_col(c), F.lit(separator)), separator, k)
+    return F.substring_index(head, separator, -1)
+
+
 def before_first(c, separator: str) -> Column:
     """Text before the first ``separator``; the whole text when it is absent."""
     return F.substring_index(_col(c), separator, 1)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions.text import raw_fields
+from tally.functions.text import raw_field, raw_field_count
 
 # Column names of a roster export, in file order; joined by commas they form
 # the header line.
@@ -34,7 +34,7 @@ def drop_header_lines(lines: DataFrame, header: str = PLAYER_HEADER) -> DataFram
 
 def with_field_count(lines: DataFrame) -> DataFrame:
     """Add ``fields``, the number of raw comma-separated fields of the line."""
-    return lines.withColumn("fields", F.size(raw_fields("value")))
+    return lines.withColumn("fields", raw_field_count("value"))
 
 
 def player_records(lines: DataFrame, fields: tuple[str, ...] = ("nationality",),
@@ -45,11 +45,12 @@ def player_records(lines: DataFrame, fields: tuple[str, ...] = ("nationality",),
     twelve raw fields are dropped; nothing is carried over from an earlier
     line.
     """
-    raw = (drop_header_lines(lines, header)
-           .select("path", "offset", "value", raw_fields("value").alias("_raw"))
-           .filter(F.size("_raw") >= MIN_RECORD_FIELDS))
-    picked = [F.col("_raw")[FIELD_POSITIONS[f] - 1].alias(f) for f in fields]
-    return raw.select("path", "offset", "value", *picked)
+    # Fields are counted and picked with string functions, not a split array:
+    # no per-line array, and nothing computed twice for filter and projection.
+    records = (drop_header_lines(lines, header)
+               .filter(raw_field_count("value") >= MIN_RECORD_FIELDS))
+    picked = [raw_field("value", FIELD_POSITIONS[f]).alias(f) for f in fields]
+    return records.select("path", "offset", "value", *picked)
 
 
 def quarantine_status(lines: DataFrame, header: str = PLAYER_HEADER,
@@ -78,7 +79,7 @@ def line_quality_counts(lines: DataFrame, header: str = PLAYER_HEADER) -> DataFr
     is then worked out once per distinct value, and the per-file sums follow.
     """
     distinct_values = lines.groupBy("path", "value").agg(F.count(F.lit(1)).alias("copies"))
-    fields = F.size(raw_fields("value"))
+    fields = raw_field_count("value")
     kind = (F.when(F.col("value") == header, F.lit("header"))
             .when(F.col("value") == "", F.lit("blank"))
             .when(fields < MIN_RECORD_FIELDS, F.lit("short"))

@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.text import raw_fields
+from tally.functions.text import raw_field, raw_field_count
 from tally.operators.joins import (
     count_by,
     dimension_counts,
@@ -265,14 +265,14 @@ def title_rows_first_per_country(spark: SparkSession, tables: str) -> DataFrame:
 # -- counters -----------------------------------------------------------------
 
 def _counter_flags(lines: DataFrame, lookup: DataFrame | None) -> DataFrame:
-    raw = raw_fields("value")
+    long_enough = raw_field_count("value") >= MIN_RECORD_FIELDS
     flagged = lines.select(
         "path", "offset", (F.col("value") == PLAYER_HEADER).alias("_header"),
-        raw.alias("_raw"))
+        long_enough.alias("_long"), raw_field("value", 12).alias("_field12"))
     flagged = flagged.select(
         "path", "offset", "_header",
-        (~F.col("_header") & (F.size("_raw") >= MIN_RECORD_FIELDS)).alias("_record"),
-        F.when(F.size("_raw") >= MIN_RECORD_FIELDS, F.col("_raw")[11]).alias("nationality"))
+        (~F.col("_header") & F.col("_long")).alias("_record"),
+        F.when(F.col("_long"), F.col("_field12")).alias("nationality"))
     if lookup is None:
         return flagged.withColumn("_hit", F.lit(False))
     countries = lookup.select(F.col("country").alias("_country")).distinct()

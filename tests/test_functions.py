@@ -69,3 +69,16 @@ def test_csv_fields_quotes_and_nulls(spark):
                 ['"Last, First",,x', '"say ""hi""",NA', "1,2,3,4"])
     assert [tuple(r) for r in rows] == [("Last, First", None, "x"), ('say "hi"', "NA", None),
                                         ("1", "2", "3")]
+
+
+def test_field_count_and_pick_agree_with_the_split(spark):
+    from tally.functions.text import raw_field, raw_field_count
+
+    values = ["", ",,,", "a,b,,", ",a", "a", "a,,b", "x,y,z,,", '"L, F",b,c']
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    rows = df.select(F.size(raw_fields("v")).alias("n"), raw_field_count("v").alias("m"),
+                     raw_fields("v").alias("arr"), raw_field("v", 2).alias("second")).collect()
+    for r in rows:
+        assert r.n == r.m
+        if r.n >= 2:
+            assert r.second == r.arr[1]
