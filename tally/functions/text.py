@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 # part of a token.
 TOKEN_DELIMITERS = " \t\n\r\f"
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
-DELIMITER_RUN = r"[ \t\n\r\f]+"
 
 
 def _col(c) -> Column:
@@ -25,9 +24,10 @@ def tokens(c) -> Column:
     """Maximal runs of non-delimiter characters, in line order.
 
     Case, punctuation and markup are kept; an empty line or a line of only
-    delimiters gives an empty array.
+    delimiters gives an empty array. Extracting the runs directly is faster
+    than splitting at delimiter runs and dropping the empty pieces.
     """
-    return F.array_remove(F.split(_col(c), DELIMITER_RUN), "")
+    return F.regexp_extract_all(_col(c), F.lit(TOKEN_PATTERN), 0)
 
 
 def space_tokens(c) -> Column:
@@ -96,8 +96,15 @@ def after_first(c, separator: str, missing: Column | None = None) -> Column:
 
 
 def utf16_length(c) -> Column:
-    """Length in UTF-16 code units: characters above U+FFFF count twice."""
-    return (F.octet_length(F.encode(_col(c), "UTF-16BE")) / 2).cast("int")
+    """Length in UTF-16 code units: characters above U+FFFF count twice.
+
+    A line whose UTF-8 byte count equals its character count is ASCII and its
+    length is final; only other lines are encoded to UTF-16 and measured.
+    """
+    col = _col(c)
+    chars = F.length(col)
+    return (F.when(F.octet_length(col) == chars, chars)
+            .otherwise((F.octet_length(F.encode(col, "UTF-16BE")) / 2).cast("int")))
 
 
 def regex_matches(c, pattern: str) -> Column:
