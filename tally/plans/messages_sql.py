@@ -73,3 +73,13 @@ SELECT word, count(*) AS n FROM words WHERE word <> '' GROUP BY word
 MESSAGE_KEYWORD_COUNTS_PER_AUTHOR_SQL = """
 SELECT user_name, count(*) AS n FROM messages WHERE contains(text, 'storm') GROUP BY user_name
 """
+
+MESSAGE_HASHTAG_COUNTS_HOURLY_SQL = f"""
+WITH {_WORDS},
+stamped AS (
+  SELECT w.word, date_trunc('hour', m.created_at) AS window_start
+  FROM words w JOIN (SELECT DISTINCT message_id, created_at FROM messages) m
+    ON w.message_id = m.message_id)
+SELECT window_start, word AS hashtag, count(*) AS n FROM stamped
+WHERE starts_with(word, '#') GROUP BY window_start, word
+"""

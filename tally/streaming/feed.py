@@ -70,3 +70,21 @@ def formatted(messages: DataFrame) -> DataFrame:
 def word_occurrences(messages: DataFrame) -> DataFrame:
     """Non-empty words of every text, one row per occurrence."""
     return words(messages).filter(F.col("word") != "").select("word")
+
+
+def hashtag_counts_by_hour(messages: DataFrame, lateness: str) -> DataFrame:
+    """Hashtags counted per hour of creation: ``window_start, hashtag, n``.
+
+    On a stream, ``lateness`` is the watermark delay. A message created
+    within that delay of the newest creation time seen is always counted in
+    its hour; hours older than the watermark leave the state store, which
+    keeps a live job's state bounded. (Spark may still count a message later
+    than that, but does not promise to.)
+    """
+    stamped = messages.withWatermark("created_at", lateness).select(
+        "created_at", F.posexplode(java_split("text", " ")).alias("position", "word"))
+    tags = stamped.filter(F.col("word").startswith("#"))
+    counts = (tags.groupBy(F.window("created_at", "1 hour").alias("w"),
+                           F.col("word").alias("hashtag"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    return counts.select(F.col("w.start").alias("window_start"), "hashtag", "n")
