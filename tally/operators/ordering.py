@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.operators.joins import has_at_most
+from tally.session import ensure_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -55,6 +56,7 @@ def _indexed(df: DataFrame, order: list[Column], partitions: int | None) -> Data
          .bitwiseAND(F.lit((1 << _ROW_BITS) - 1))).alias("_idx"))
     # Positions must not change if part of the plan is recomputed after an
     # executor loss; a reliable checkpoint pins the partition assignment.
+    ensure_checkpoint_dir(df.sparkSession)
     return indexed.checkpoint(eager=True)
 
 
