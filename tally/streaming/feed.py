@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.text import java_split
 
-# Rendering of a creation time: English day and month abbreviations, UTC.
-MESSAGE_TIME_FORMAT = "EEE MMM dd HH:mm:ss 'UTC' yyyy"
+# English day abbreviations, Sunday first (Spark's dayofweek gives 1 for Sunday),
+# and month abbreviations, January first, for rendering creation times.
+DAY_NAMES = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
+MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
+               "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 
 def texts(messages: DataFrame) -> DataFrame:
@@ -54,16 +57,38 @@ def words_containing(word_rows: DataFrame, term: str) -> DataFrame:
     return word_rows.filter(F.col("word").contains(term))
 
 
+def utc_text(ts) -> Column:
+    """A timestamp as ``EEE MMM dd HH:mm:ss UTC yyyy`` in UTC, e.g. ``Mon Mar 02 00:13:54 UTC 2026``.
+
+    Built from the epoch value, so the session's time zone plays no part:
+    formatting through a local zone would shift times that fall into that
+    zone's daylight-saving gap.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    seconds = F.floor(F.unix_micros(col) / F.lit(1_000_000))
+    day = F.date_from_unix_date(F.floor(seconds / F.lit(86_400)).cast("int"))
+    of_day = F.pmod(seconds, F.lit(86_400))
+
+    def two(c):
+        return F.lpad(c.cast("string"), 2, "0")
+
+    clock = F.concat_ws(":", two(F.floor(of_day / 3600)), two(F.floor(of_day / 60) % 60),
+                        two(of_day % 60))
+    return F.concat_ws(" ",
+                       F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), F.dayofweek(day)),
+                       F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(day)),
+                       two(F.dayofmonth(day)), clock, F.lit("UTC"),
+                       F.lpad(F.year(day).cast("string"), 4, "0"))
+
+
 def formatted(messages: DataFrame) -> DataFrame:
     """One line per message: creation time in UTC, user name and text.
 
     A null text is written as ``null``. The time is rendered in UTC whatever
     the session's time zone.
     """
-    utc_wall_clock = F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                                        F.col("created_at").cast("timestamp_ntz"))
-    line = F.concat_ws(" ", F.date_format(utc_wall_clock, MESSAGE_TIME_FORMAT),
-                       F.col("user_name"), F.coalesce(F.col("text"), F.lit("null")))
+    line = F.concat_ws(" ", utc_text("created_at"), F.col("user_name"),
+                       F.coalesce(F.col("text"), F.lit("null")))
     return messages.select("message_id", line.alias("line"))
 
 
