@@ -5,8 +5,10 @@ offset) is a comma-separated vocabulary; every other line is body text split
 at single spaces. Of any line only the text before its first tab counts.
 Matching is exact and per file: another file's vocabulary never applies.
 
-Scale notes. Headers are found with a partial ``min_by`` aggregate per path.
-The vocabulary count never joins raw lines: body tokens are counted per
+Scale notes. Each file's first offset comes from a hash aggregate over two
+columns; first lines are then picked with a broadcast semi join when the
+number of files is within a checked bound, else with a partial ``min_by``
+per path. The vocabulary count never joins raw lines: body tokens are counted per
 (path, word) in one aggregate that adds every line's tokens and subtracts the
 header line's own, and only those counts meet the vocabulary. Row-level
 outputs remove header lines with an anti join on ``(path, offset)``, a key with

@@ -2,8 +2,9 @@
 
 A vocabulary-headed file lists comma-separated words on its first line; every
 other line is body text. Each file has its own vocabulary, so the header is
-found per path (the row with the smallest offset) with a partial aggregate,
-which stays cheap even when one file holds a large share of all lines.
+found per path (the row with the smallest offset) with partial aggregates and
+a size-checked broadcast, never by gathering a file's lines in one task, so it
+stays cheap even when one file holds a large share of all lines.
 """
 
 from __future__ import annotations
