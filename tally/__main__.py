@@ -2,14 +2,17 @@
 
     python -m tally jobs
     python -m tally show roster.nationality_top_k --tables /data/tables -n 20
+    python -m tally show corpus.corpus_grep_count --tables /data/tables --set pattern='th[a-z]'
     python -m tally write corpus.corpus_word_count --tables /data/tables --out /data/out/wc
     python -m tally watch --feed /data/feed --keyword storm
 
 A job is ``module.function`` from :mod:`tally.plans`, a function of a session
 and a tables folder. ``write`` stores the result as tab-separated text lines
 (the default, one line per row in the job's order) or as Parquet, replacing
-earlier output at ``--out``. ``watch`` runs the live keyword stream over a
-feed folder, printing up to ten matches per one-second batch until stopped.
+earlier output at ``--out``. ``--set name=value`` passes a job parameter such
+as ``pattern``, ``k`` or ``keyword`` (whole numbers are passed as integers).
+``watch`` runs the live keyword stream over a feed folder, printing up to ten
+matches per one-second batch until stopped.
 """
 
 from __future__ import annotations
@@ -49,6 +52,17 @@ def resolve(job: str):
     return getattr(importlib.import_module(f"tally.plans.{mod_name}"), name)
 
 
+def job_arguments(pairs: list[str]) -> dict:
+    """``name=value`` pairs as keyword arguments; whole numbers become ints."""
+    kwargs = {}
+    for pair in pairs:
+        name, sep, value = pair.partition("=")
+        if not sep or not name:
+            raise SystemExit(f"--set expects name=value, got {pair!r}")
+        kwargs[name] = int(value) if value.lstrip("-").isdigit() else value
+    return kwargs
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tally", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -66,6 +80,8 @@ def main(argv: list[str] | None = None) -> None:
     watch = sub.add_parser("watch", help="run the live keyword stream")
     watch.add_argument("--feed", required=True)
     watch.add_argument("--keyword", default="storm")
+    for p in (show, write):
+        p.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     for p in (show, write, watch):
         p.add_argument("--master", default=None)
     args = parser.parse_args(argv)
@@ -76,9 +92,10 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = build_session(args.master)
     if args.command == "show":
-        resolve(args.job)(spark, args.tables).show(args.n, truncate=False)
+        resolve(args.job)(spark, args.tables, **job_arguments(args.set)).show(
+            args.n, truncate=False)
     elif args.command == "write":
-        df = resolve(args.job)(spark, args.tables)
+        df = resolve(args.job)(spark, args.tables, **job_arguments(args.set))
         if args.format == "parquet":
             df.write.mode("overwrite").parquet(args.out)
         else:

@@ -35,3 +35,13 @@ def test_write_command(spark, data_root, tmp_path):
           os.path.join(data_root, "sf0.01"), "--out", out])
     lines = [r.value for r in spark.read.text(out).collect()]
     assert lines and all(len(line.split("\t")) == 2 for line in lines)
+
+
+def test_job_parameters_from_the_command_line(spark, data_root, tmp_path):
+    from tally.__main__ import job_arguments
+
+    assert job_arguments(["pattern=th[a-z]", "k=5"]) == {"pattern": "th[a-z]", "k": 5}
+    out = str(tmp_path / "top")
+    main(["write", "corpus.top_tokens", "--tables", os.path.join(data_root, "sf0.01"),
+          "--out", out, "--set", "k=3"])
+    assert len(spark.read.text(out).collect()) == 3
