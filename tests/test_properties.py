@@ -64,3 +64,50 @@ def test_tokens_and_lengths(spark, values):
         assert r.u16 == len(v.encode("utf-16-le")) // 2
         head, _, rest = v.partition("\t")
         assert (r.head, r.rest) == (head, rest)
+
+
+WORDS = st.sampled_from(["cat", "Cat", "dog", "cat.", " cat", "", "x"])
+
+
+@st.composite
+def headed_files(draw):
+    files = {}
+    for i in range(draw(st.integers(1, 4))):
+        header = ",".join(draw(st.lists(WORDS, min_size=1, max_size=4)))
+        if header == "":
+            header = "cat"
+        if draw(st.booleans()):
+            header += "\textra,dog"
+        body = []
+        for _ in range(draw(st.integers(0, 4))):
+            line = " ".join(draw(st.lists(WORDS, max_size=6)))
+            if draw(st.booleans()):
+                line += "\tdog cat"
+            body.append(line)
+        files[f"v/{i}.txt"] = [header] + body
+    return files
+
+
+def vocabulary_count_by_hand(files):
+    counts: dict = {}
+    for lines in files.values():
+        vocabulary = {w for w in lines[0].split("\t")[0].split(",") if w}
+        for line in lines[1:]:
+            for token in line.split("\t")[0].split(" "):
+                if token and token in vocabulary:
+                    counts[token] = counts.get(token, 0) + 1
+    return sorted(counts.items(), key=lambda kv: kv[0].encode())
+
+
+@settings(max_examples=6, deadline=None)
+@given(headed_files())
+def test_vocabulary_count_matches_a_direct_count(spark, tmp_path_factory, files):
+    from tables import write_line_table
+    from tally.plans import headed
+
+    folder = str(tmp_path_factory.mktemp("headed"))
+    write_line_table(spark, folder, "headed_lines", files)
+    got = [tuple(r) for r in headed.headed_vocabulary_count(spark, folder).collect()]
+    assert got == vocabulary_count_by_hand(files)
+    kept = headed.headed_tokens_in_vocabulary(spark, folder).count()
+    assert kept == sum(n for _, n in got)
