@@ -94,8 +94,11 @@ def with_position_within(df: DataFrame, group: list[str], order: list[Column],
     # Null-safe on the group columns: a null group is a group like any other.
     condition = [indexed["_part"] == starts["_spart"]] + [
         indexed[g].eqNullSafe(starts[k]) for g, k in zip(group, keys)]
-    # Broadcast when the count proves it small; otherwise join on (task,
-    # group), which has no hot key because the range partitioning split them.
+    # Pin the small table of starts so the check below and the join read it
+    # instead of aggregating the numbered rows again. Broadcast it when the
+    # count proves it small; otherwise join on (task, group), which has no hot
+    # key because the range partitioning split them.
+    starts = starts.checkpoint(eager=True)
     if has_at_most(starts, MAX_BROADCAST_STARTS):
         starts = F.broadcast(starts)
     joined = indexed.join(starts, condition)
