@@ -66,3 +66,11 @@ def test_built_in_jobs_run_no_python(spark, tables, job):
     plan = plan_of(job(spark, tables))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsIn"):
         assert python_node not in plan
+
+
+@pytest.mark.parametrize("job", [roster.title_rows_first_per_country,
+                                 corpus.words_by_length_then_key])
+def test_positions_use_no_row_number_over_the_rows(spark, tables, job):
+    plan = plan_of(job(spark, tables))
+    assert "row_number" not in plan
+    assert "BroadcastHashJoin" in plan
