@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.text import after_first, before_first
 from tally.operators.joins import has_at_most
+from tally.session import ensure_checkpoint_dir
 
 # Up to this many files, the table of each file's first offset is broadcast
 # to find the first lines; beyond it, a per-path aggregate finds them.
@@ -32,9 +33,14 @@ def split_key_value(lines: DataFrame) -> DataFrame:
 
 
 def first_offsets(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES):
-    """Each file's smallest offset, marked for broadcast, or None past the bound."""
-    firsts = lines.groupBy("path").agg(F.min("offset").alias("offset"))
-    return F.broadcast(firsts) if has_at_most(firsts, max_broadcast_files) else None
+    """Each file's smallest offset, and whether that table is small enough to broadcast.
+
+    The table is computed once and pinned with a checkpoint, so counting it
+    and joining it do not scan the lines twice.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    firsts = lines.groupBy("path").agg(F.min("offset").alias("offset")).checkpoint(eager=True)
+    return firsts, has_at_most(firsts, max_broadcast_files)
 
 
 def file_headers(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
@@ -47,9 +53,9 @@ def file_headers(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILE
     the first lines come from a partial ``min_by`` per path instead. An empty
     first line fails the job, since such a file has no vocabulary.
     """
-    firsts = first_offsets(lines, max_broadcast_files)
-    if firsts is not None:
-        first = lines.join(firsts, ["path", "offset"], "left_semi").select(
+    firsts, small = first_offsets(lines, max_broadcast_files)
+    if small:
+        first = lines.join(F.broadcast(firsts), ["path", "offset"], "left_semi").select(
             "path", "offset", F.col("value").alias("_header"))
     else:
         picked = lines.groupBy("path").agg(
@@ -83,10 +89,8 @@ def body_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES)
     ``(path, offset)``, a key that identifies a line and so has no hot value
     even when one file is very large.
     """
-    firsts = first_offsets(lines, max_broadcast_files)
-    if firsts is None:
-        firsts = lines.groupBy("path").agg(F.min("offset").alias("offset"))
-    return lines.join(firsts, ["path", "offset"], "left_anti")
+    firsts, small = first_offsets(lines, max_broadcast_files)
+    return lines.join(F.broadcast(firsts) if small else firsts, ["path", "offset"], "left_anti")
 
 
 def body_text(c: str = "value"):
