@@ -120,6 +120,19 @@ def player_line_quality_counts(spark: SparkSession, tables: str) -> DataFrame:
     return line_quality_counts(_players(spark, tables))
 
 
+def player_line_quality_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """The line-quality counts summed over all roster files: one row per import.
+
+    ``files`` is the number of roster files; the other columns add up the
+    per-file counts, so header + blank + short + records = lines.
+    """
+    per_file = line_quality_counts(_players(spark, tables))
+    totals = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+              for c in ["lines", "header_lines", "blank_lines", "short_lines", "records",
+                        "repeated_records"]]
+    return per_file.agg(F.count(F.lit(1)).alias("files"), *totals)
+
+
 def players_per_nationality(spark: SparkSession, tables: str) -> DataFrame:
     """Player records per nationality exactly as written."""
     return nationality_counts(spark, tables)

@@ -192,3 +192,15 @@ GROUP BY coalesce(l.wins, 0)
 """
 
 WRITE_BLOCK_COMPRESSED_HISTOGRAM_SQL = PLAYERS_BY_TITLES_HISTOGRAM_SQL
+
+PLAYER_LINE_QUALITY_SUMMARY_SQL = f"""
+WITH per_file AS ({PLAYER_LINE_QUALITY_COUNTS_SQL})
+SELECT count(*) AS files,
+       CAST(coalesce(sum(lines), 0) AS BIGINT) AS lines,
+       CAST(coalesce(sum(header_lines), 0) AS BIGINT) AS header_lines,
+       CAST(coalesce(sum(blank_lines), 0) AS BIGINT) AS blank_lines,
+       CAST(coalesce(sum(short_lines), 0) AS BIGINT) AS short_lines,
+       CAST(coalesce(sum(records), 0) AS BIGINT) AS records,
+       CAST(coalesce(sum(repeated_records), 0) AS BIGINT) AS repeated_records
+FROM per_file
+"""
