@@ -20,6 +20,7 @@ from tally.functions.custom import (
     reduce_groups,
 )
 from tally.functions.text import utf16_length
+from tally.operators.joins import lookup_with_default
 from tally.operators.records import MIN_RECORD_FIELDS, PLAYER_HEADER, player_records
 from tally.plans.roster import title_lookup
 from tally.sources.lines import load_lines
@@ -59,16 +60,22 @@ def custom_fold_sum(spark: SparkSession, tables: str) -> DataFrame:
     return fold_by_key(lengths, "path", "length", operator.add, "bigint", "total")
 
 
-def custom_flat_map(spark: SparkSession, tables: str) -> DataFrame:
+def custom_flat_map(spark: SparkSession, tables: str,
+                    max_lookup_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
     """A mapper with per-task setup: each player line emits its title count.
 
-    The lookup is computed by Spark, checked against :data:`MAX_LOOKUP_ROWS`
-    and shipped to every task once as a broadcast variable; each task's setup
-    reads it. Header lines and short lines emit nothing.
+    The lookup is computed by Spark, checked against ``max_lookup_rows`` and
+    shipped to every task once as a broadcast variable; each task's setup
+    reads it. Header lines and short lines emit nothing. A lookup past the
+    bound is not shipped: the same rows then come from a join of the player
+    records with the lookup.
     """
-    lookup_rows = title_lookup(spark, tables).limit(MAX_LOOKUP_ROWS + 1).collect()
-    if len(lookup_rows) > MAX_LOOKUP_ROWS:
-        raise ValueError(f"lookup has more than {MAX_LOOKUP_ROWS} rows; join it instead")
+    lookup = title_lookup(spark, tables)
+    lookup_rows = lookup.limit(max_lookup_rows + 1).collect()
+    if len(lookup_rows) > max_lookup_rows:
+        records = player_records(load_lines(spark, tables, "player_lines"))
+        joined = lookup_with_default(records, lookup, "nationality", "country", "wins", 0)
+        return joined.select("path", "offset", F.col("wins").cast("string").alias("wins"))
     shared = spark.sparkContext.broadcast({r["country"]: r["wins"] for r in lookup_rows})
 
     def setup():
