@@ -39,7 +39,7 @@ def _evaluate(spark, values, **exprs):
     return df.select(*[e.alias(k) for k, e in exprs.items()]).collect()
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(LINES)
 def test_splits_and_fields(spark, values):
     rows = _evaluate(spark, values, comma=java_split("v", ","), space=java_split("v", " "),
@@ -53,7 +53,7 @@ def test_splits_and_fields(spark, values):
             assert r.third == fields[2]
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(LINES)
 def test_tokens_and_lengths(spark, values):
     rows = _evaluate(spark, values, tok=tokens("v"), sp=space_tokens("v"), u16=utf16_length("v"),
@@ -99,7 +99,7 @@ def vocabulary_count_by_hand(files):
     return sorted(counts.items(), key=lambda kv: kv[0].encode())
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(headed_files())
 def test_vocabulary_count_matches_a_direct_count(spark, tmp_path_factory, files):
     from tables import write_line_table
