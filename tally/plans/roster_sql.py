@@ -5,9 +5,14 @@ returns, over views named after the tables (``player_lines``,
 ``title_lines``). Tests run both and compare the results.
 """
 
+from tally.operators.records import PLAYER_HEADER
+
+# The roster header line as an SQL string literal.
+HEADER = "'" + PLAYER_HEADER + "'"
+
 # Player records: not the header line, at least 12 raw comma fields after
 # dropping trailing empty ones; nationality is raw field 12.
-RECORDS_CTE = """
+RECORDS_CTE = f"""
 raw AS (
   SELECT path, "offset", value,
          CASE WHEN value <> '' AND rtrim(value, ',') = '' THEN []::VARCHAR[]
@@ -16,7 +21,7 @@ raw AS (
 records AS (
   SELECT path, "offset", value, f[1] AS name, f[2] AS club, f[12] AS nationality
   FROM raw
-  WHERE value <> 'name,club,age,position,position_cat,market_value,page_views,fpl_value,fpl_sel,fpl_points,region,nationality,new_foreign,age_cat,club_id,big_club,new_signing'
+  WHERE value <> {HEADER}
     AND len(f) >= 12)"""
 
 TITLES_CTE = """
@@ -44,9 +49,9 @@ FROM (SELECT nationality, count(*) AS n FROM records GROUP BY nationality)
 ORDER BY n DESC, nationality LIMIT 20
 """
 
-DROP_PLAYER_HEADER_LINES_SQL = """
+DROP_PLAYER_HEADER_LINES_SQL = f"""
 SELECT path, "offset", value FROM player_lines
-WHERE value <> 'name,club,age,position,position_cat,market_value,page_views,fpl_value,fpl_sel,fpl_points,region,nationality,new_foreign,age_cat,club_id,big_club,new_signing'
+WHERE value <> {HEADER}
 """
 
 PLAYER_FIELD_PROJECTION_SQL = f"""
@@ -64,14 +69,14 @@ WITH {RECORDS_CTE}
 SELECT path, "offset", CAST(len(f) AS INTEGER) AS fields,
        CASE WHEN len(f) >= 12 THEN 'ok' ELSE 'short' END AS status
 FROM raw
-WHERE value <> 'name,club,age,position,position_cat,market_value,page_views,fpl_value,fpl_sel,fpl_points,region,nationality,new_foreign,age_cat,club_id,big_club,new_signing'
+WHERE value <> {HEADER}
 """
 
 PLAYER_LINE_QUALITY_COUNTS_SQL = f"""
 WITH {RECORDS_CTE},
 classed AS (
   SELECT path, "offset", value,
-         CASE WHEN value = 'name,club,age,position,position_cat,market_value,page_views,fpl_value,fpl_sel,fpl_points,region,nationality,new_foreign,age_cat,club_id,big_club,new_signing' THEN 'header'
+         CASE WHEN value = {HEADER} THEN 'header'
               WHEN value = '' THEN 'blank'
               WHEN len(f) < 12 THEN 'short' ELSE 'record' END AS kind
   FROM raw),
@@ -167,7 +172,7 @@ FROM tagged
 PLAYER_LOOKUP_COUNTERS_SQL = f"""
 WITH {RECORDS_CTE}, {TITLES_CTE},
 flags AS (
-  SELECT value = 'name,club,age,position,position_cat,market_value,page_views,fpl_value,fpl_sel,fpl_points,region,nationality,new_foreign,age_cat,club_id,big_club,new_signing' AS is_header,
+  SELECT value = {HEADER} AS is_header,
          len(f) >= 12 AS is_long,
          CASE WHEN len(f) >= 12 THEN f[12] END AS nationality
   FROM raw),
