@@ -87,7 +87,8 @@ def line_quality_counts(lines: DataFrame, header: str = PLAYER_HEADER) -> DataFr
     classed = distinct_values.select("path", "copies", kind.alias("kind"))
 
     def total(name: str, condition):
-        return F.sum(F.when(condition, F.col("copies")).otherwise(F.lit(0))).cast("bigint").alias(name)
+        copies = F.when(condition, F.col("copies")).otherwise(F.lit(0))
+        return F.sum(copies).cast("bigint").alias(name)
 
     record = F.col("kind") == "record"
     return classed.groupBy("path").agg(

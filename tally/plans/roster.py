@@ -379,7 +379,8 @@ def show_ranked_title_counts(spark: SparkSession, tables: str, k: int = 20) -> D
 
 # -- histogram round trips through files --------------------------------------
 
-def write_compressed_histogram(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def write_compressed_histogram(spark: SparkSession, tables: str,
+                               out: str | None = None) -> DataFrame:
     """Write the histogram as Snappy-compressed ``wins<TAB>n`` text and read it back."""
     out = out or work_path(spark, "compressed-histogram")
     write_tsv(players_by_titles_histogram(spark, tables), ["wins", "n"], out,

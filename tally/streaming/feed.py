@@ -58,7 +58,9 @@ def words_containing(word_rows: DataFrame, term: str) -> DataFrame:
 
 
 def utc_text(ts) -> Column:
-    """A timestamp as ``EEE MMM dd HH:mm:ss UTC yyyy`` in UTC, e.g. ``Mon Mar 02 00:13:54 UTC 2026``.
+    """A timestamp as ``EEE MMM dd HH:mm:ss UTC yyyy`` in UTC.
+
+    For example ``Mon Mar 02 00:13:54 UTC 2026``.
 
     Built from the epoch value, so the session's time zone plays no part:
     formatting through a local zone would shift times that fall into that
