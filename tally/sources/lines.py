@@ -8,7 +8,7 @@ lines come from a Parquet table or from a folder of text files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.session import table_path
@@ -36,6 +36,26 @@ def scan_text(spark: SparkSession, location: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("path"), "value"))
 
 
+def scan_text_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Read text files as a line table: ``path, offset, value``.
+
+    Spark's text reader gives no byte offsets, so ``offset`` is a line-order
+    key instead: the byte position where the line's file split starts plus
+    the line's index within that split. A split holds fewer lines than it has
+    bytes, so the key is unique and increases through each file, and a file's
+    first line has the smallest key. Numbering within a split needs one
+    shuffle keyed by split; a split is bounded in size, so a large file is
+    spread over many small groups.
+    """
+    raw = (spark.read.option("recursiveFileLookup", "true").text(location)
+           .select(F.col("_metadata.file_path").alias("path"),
+                   F.col("_metadata.file_block_start").alias("_start"),
+                   F.monotonically_increasing_id().alias("_row"), "value"))
+    split = Window.partitionBy("path", "_start")
+    index = F.col("_row") - F.min("_row").over(split)
+    return raw.select("path", (F.col("_start") + index).alias("offset"), "value")
+
+
 # Lines of one file within this many bytes of each other are written by one
 # task, so every file up to this size becomes exactly one text file.
 CHUNK_BYTES = 128 * 1024 * 1024

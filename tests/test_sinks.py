@@ -92,3 +92,31 @@ def test_line_files_one_file_per_path_and_chunks_for_large_ones(spark, tmp_path)
     assert len(parts) > 1
     assert sorted(tuple(r) for r in read_line_files(spark, chunked).collect()) == sorted(
         (p, v) for p, _, v in rows)
+
+
+def test_text_lines_from_disk_keep_file_order_across_splits(spark, tmp_path):
+    from tally.sources.headed import file_headers
+    from tally.sources.lines import scan_text_lines
+
+    folder = tmp_path / "disk"
+    (folder / "sub").mkdir(parents=True)
+    files = {"a.txt": [f"a line {i}" for i in range(60)],
+             "sub/b.txt": ["x,y"] + [f"b {i}" for i in range(25)] + ["", "end"]}
+    for name, lines in files.items():
+        (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64")  # many small splits per file
+    try:
+        rows = scan_text_lines(spark, str(folder)).collect()
+        headers = {r.path.split("/disk/")[1]: r.header
+                   for r in file_headers(scan_text_lines(spark, str(folder))).collect()}
+    finally:
+        spark.conf.set(key, before)
+    for name, lines in files.items():
+        mine = sorted((r.offset, r.value) for r in rows if r.path.endswith("/disk/" + name))
+        assert [v for _, v in mine] == lines
+        assert len({o for o, _ in mine}) == len(lines)
+        # Later splits start deeper in the file, so the keys jump past the count.
+        assert mine[-1][0] >= len(lines)
+    assert headers == {"a.txt": "a line 0", "sub/b.txt": "x,y"}
