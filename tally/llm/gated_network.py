@@ -178,8 +178,14 @@ def windows(token: np.ndarray, number: np.ndarray, length: int):
 
 
 def train(weights, texts: list[np.ndarray], optimizer: Adam, lane_count: int = 256, length: int = 32) -> int:
-    """One pass over whole texts; returns the number of tokens."""
-    token, number = lanes(texts, lane_count)
+    """One pass over whole texts; returns the number of tokens.
+
+    Texts longer than an even share of the lanes are cut there, so that no text
+    is learned from alone at the end.
+    """
+    longest = max(8 * length, sum(map(len, texts)) // lane_count)
+    parts = [text[i:i + longest] for text in texts for i in range(0, len(text), longest)]
+    token, number = lanes(parts, lane_count)
     state = np.zeros((token.shape[1], len(weights["state"])), np.float32)
     for before, start, target, real, _ in windows(token, number, length):
         # Every token weighs the same, also where only a few lanes are left.
