@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.storage import new_file_name, open_for_reading, write_bytes
 from tally.llm.tables import stored
-from tally.llm.token_ids import ID_BYTES, TextEncoder
+from tally.llm.token_ids import ID_BYTES, encoder_for
 from tally.session import work_path
 
 MAGIC = b"TIDS0001"
@@ -136,7 +136,7 @@ def write_id_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: in
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, documents, size = TextEncoder(tokenizer_file), [], [], 0
+        encoder, keys, documents, size = encoder_for(tokenizer_file), [], [], 0
         number = TaskContext.get().partitionId() << 32
 
         def flush():

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.token_ids import ID_BYTES, TextEncoder
+from tally.llm.token_ids import ID_BYTES, encoder_for
 
 PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                    ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()),
@@ -148,7 +148,7 @@ def packed_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, en
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = TextEncoder(tokenizer_file), Packer(capacity)
+        encoder, packer = encoder_for(tokenizer_file), Packer(capacity)
         end = end_id.to_bytes(ID_BYTES, "little")
         sequence = TaskContext.get().partitionId() << 33
         rows: list[tuple] = []

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import types
 
 import numpy as np
 
@@ -60,6 +62,18 @@ class TextEncoder:
             return b"".join(map(known.__getitem__, pieces))
 
 
+def encoder_for(tokenizer_file: str) -> TextEncoder:
+    """This process's encoder for a file, so that tasks share the pieces encoded so far.
+
+    Functions reach the workers with a copy of this module each, so the encoders
+    are held by a module of their own.
+    """
+    held = sys.modules.setdefault("_text_encoders", types.ModuleType("_text_encoders")).__dict__
+    if tokenizer_file not in held:
+        held[tokenizer_file] = TextEncoder(tokenizer_file)
+    return held[tokenizer_file]
+
+
 def default_tokenizer_file() -> str:
     """The 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
