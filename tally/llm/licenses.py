@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.llm.tables import stored
+
 MIN_SIMILARITY = 0.6
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 # A line or file without any of these words grants nothing.
@@ -89,7 +91,7 @@ def file_licenses(files: DataFrame) -> DataFrame:
     lines = (named.select("path", F.posexplode(F.split("text", "\n")).alias("unit", "text"))
              .filter(F.col("text").rlike(NAMES_LICENSE)))
     whole = named.filter(is_license_file).select("path", F.lit(-1).alias("unit"), "text")
-    own = best_template(lines.union(whole))
+    own = stored(best_template(stored(lines.union(whole), "notices")), "own-licenses")
 
     directory = F.regexp_replace("path", r"/?[^/]*$", "")
     granted = (own.filter(is_license_file).groupBy(directory.alias("directory"))
