@@ -177,7 +177,7 @@ def windows(token: np.ndarray, number: np.ndarray, length: int):
         yield before[part], start[part], token[part], number[part] >= 0, number[part]
 
 
-def train(weights, texts: list[np.ndarray], optimizer: Adam, lane_count: int = 256, length: int = 32) -> int:
+def train(weights, texts: list[np.ndarray], optimizer: Adam, lane_count: int = 512, length: int = 32) -> int:
     """One pass over whole texts; returns the number of tokens.
 
     Texts longer than an even share of the lanes are cut there, so that no text

@@ -27,7 +27,7 @@ MODEL_WORDS = 1024  # with a token of their own
 TABLE_WORDS = 250_000  # whose counts every task holds
 HIDDEN = 16
 PART = 1 << 16  # weights that are averaged together
-TOKENS_AT_ONCE = 2_000_000
+TOKENS_AT_ONCE = 4_000_000
 
 
 def words_of(text: str | None) -> list[str]:
