@@ -21,7 +21,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import sys
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -33,13 +32,20 @@ from pyspark.sql.types import DataType, StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
 
 
+# Keys whose partial results a task keeps in memory at once.
+MAX_HELD_KEYS = 100_000
+
+
 def map_values(df: DataFrame, column: str, fn: Callable, return_type: DataType | str,
                name: str = "result") -> DataFrame:
     """Add ``name`` = ``fn(value)`` for every row; null values give null."""
 
-    @F.pandas_udf(return_type)
-    def apply(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: None if v is None else fn(v))
+    type_name = return_type if isinstance(return_type, str) else return_type.simpleString()
+    result_type = _arrow_schema(_as_struct(df, f"result {type_name}")).field(0).type
+
+    @F.arrow_udf(return_type)
+    def apply(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else fn(v) for v in values.to_pylist()], result_type)
 
     return df.withColumn(name, apply(F.col(column)))
 
@@ -50,27 +56,34 @@ def fold_by_key(df: DataFrame, key: str, value: str, fn: Callable, value_type: s
 
     ``fn`` must be associative and commutative. Every task first folds its
     own rows per key, so a key's values never travel one by one; the partial
-    results, at most one per task and key, are then folded per key, streamed
-    to the final fold in batches.
+    results are then folded per key, streamed to the final fold in batches. A
+    task holds at most ``MAX_HELD_KEYS`` keys and hands on its partial results
+    when there are more. Null values are skipped; a key with no other has a
+    null total.
     """
     partial_schema = f"`{key}` {df.schema[key].dataType.simpleString()}, `{name}` {value_type}"
 
-    def fold_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    arrow_partial = _arrow_schema(_as_struct(df, partial_schema))
+
+    def fold_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict = {}
         for batch in batches:
-            for k, v in zip(batch[key].tolist(), batch[value].tolist()):
-                acc[k] = fn(acc[k], v) if k in acc else v
+            for k, v in zip(*(column.to_pylist() for column in batch.columns)):
+                held = acc.get(k)
+                acc[k] = v if held is None else held if v is None else fn(held, v)
+            if len(acc) > MAX_HELD_KEYS:
+                yield _pairs(acc, arrow_partial)
+                acc = {}
         if acc:
-            yield pd.DataFrame({key: list(acc.keys()), name: list(acc.values())})
+            yield _pairs(acc, arrow_partial)
 
-    partials = df.select(key, value).mapInPandas(fold_task, partial_schema)
-    arrow_partial = _arrow_schema(partials.schema)
+    partials = df.select(key, value).mapInArrow(fold_task, partial_schema)
 
     def fold_key(keys: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             for v in batch.column(name).to_pylist():
-                total = v if total is None else fn(total, v)
+                total = v if total is None else total if v is None else fn(total, v)
         yield pa.RecordBatch.from_pydict({key: [keys[0].as_py()], name: [total]},
                                          schema=arrow_partial)
 
@@ -87,15 +100,14 @@ def flat_map_rows(df: DataFrame, setup: Callable[[], object],
     Output rows are tuples in ``schema`` order.
     """
     out_schema = _as_struct(df, schema)
-    names = out_schema.fieldNames()
+    arrow_out = _arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = setup()
         for batch in batches:
-            out = [tuple(r) for row in _row_dicts(batch) for r in fn(context, row)]
-            yield pd.DataFrame.from_records(out, columns=names)
+            yield _batch([tuple(r) for row in batch.to_pylist() for r in fn(context, row)], arrow_out)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def reduce_groups(df: DataFrame, key: str, value: str,
@@ -108,37 +120,36 @@ def reduce_groups(df: DataFrame, key: str, value: str,
     so a key with very many values is never held in memory at once. When a
     ``combiner(key, values) -> value`` is given (as for a sum), every task
     first combines its own values per key, which also splits a hot key's work
-    across all tasks; the reducer then sees at most one value per task.
+    across all tasks. A task holds at most ``MAX_HELD_KEYS`` keys and hands on
+    its combined values when there are more.
     """
     out_schema = _as_struct(df, schema)
     pairs = df.select(key, value)
     if combiner is not None:
         pair_schema = pairs.schema
+        arrow_pairs = _arrow_schema(pair_schema)
 
-        def combine_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            grouped: dict = {}
+        def combine_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: dict = {}
             for batch in batches:
-                for k, v in zip(batch[key].tolist(), batch[value].tolist()):
-                    grouped.setdefault(k, []).append(v)
-                # Keep memory bounded: collapse each key's pending values.
+                grouped: dict = {}
+                for k, v in zip(*(column.to_pylist() for column in batch.columns)):
+                    grouped.setdefault(k, [held[k]] if k in held else []).append(v)
                 for k, vs in grouped.items():
-                    if len(vs) > 1:
-                        grouped[k] = [combiner(k, iter(vs))]
-            if grouped:
-                yield pd.DataFrame({key: list(grouped.keys()),
-                                    value: [vs[0] for vs in grouped.values()]})
+                    held[k] = combiner(k, iter(vs)) if len(vs) > 1 else vs[0]
+                if len(held) > MAX_HELD_KEYS:
+                    yield _pairs(held, arrow_pairs)
+                    held = {}
+            if held:
+                yield _pairs(held, arrow_pairs)
 
-        pairs = pairs.mapInPandas(combine_task, pair_schema)
+        pairs = pairs.mapInArrow(combine_task, pair_schema)
 
     arrow_out = _arrow_schema(out_schema)
 
     def reduce_key(keys: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = (v for batch in batches for v in batch.column(value).to_pylist())
-        rows = list(reducer(keys[0].as_py(), values))
-        columns = list(zip(*rows)) if rows else [[] for _ in arrow_out.names]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(c), type=arrow_out.field(i).type) for i, c in enumerate(columns)],
-            schema=arrow_out)
+        yield _batch(list(reducer(keys[0].as_py(), values)), arrow_out)
 
     return pairs.groupBy(key).applyInArrow(reduce_key, out_schema)
 
@@ -151,19 +162,21 @@ def filter_rows(df: DataFrame, predicate: Callable[[dict], bool],
     """
     columns = columns or df.columns
 
-    @F.pandas_udf("boolean")
-    def keep(rows: pd.DataFrame) -> pd.Series:
-        return pd.Series([bool(predicate(r)) for r in _row_dicts(rows)], dtype=bool)
+    @F.arrow_udf("boolean")
+    def keep(rows: pa.Array) -> pa.Array:
+        return pa.array([bool(predicate(r)) for r in rows.to_pylist()], pa.bool_())
 
     return df.filter(keep(F.struct(*[F.col(c) for c in columns])))
 
 
-def _row_dicts(batch: pd.DataFrame) -> Iterator[dict]:
-    """The rows of a batch as dicts, with None for missing values."""
-    names = list(batch.columns)
-    columns = [batch[c].astype(object).where(batch[c].notna(), None).tolist() for c in names]
-    for values in zip(*columns):
-        yield dict(zip(names, values))
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else ([] for _ in schema)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def _pairs(values: dict, schema: pa.Schema) -> pa.RecordBatch:
+    return _batch(list(values.items()), schema)
 
 
 def _as_struct(df: DataFrame, schema: StructType | str) -> StructType:

@@ -38,12 +38,8 @@ def lookup_with_default(fact: DataFrame, lookup: DataFrame | None, fact_key: str
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows.
-
-    Stops counting after ``max_rows + 1`` rows, so the check is cheap even
-    when the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df``, a table already computed, has no more than ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def count_by(df: DataFrame, keys: list[str | Column], name: str = "n") -> DataFrame:

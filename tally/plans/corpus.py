@@ -32,7 +32,7 @@ from tally.sinks.text import (
     write_routed,
     write_tsv,
 )
-from tally.sources.lines import load_lines, read_line_files, write_line_files
+from tally.sources.lines import load_lines, read_line_files, scan_text, write_line_files
 
 # Pattern of the grep job: every occurrence of the letters "prop".
 GREP_PATTERN = "prop"
@@ -111,6 +111,21 @@ def corpus_line_lengths(spark: SparkSession, tables: str) -> DataFrame:
     return _corpus(spark, tables).select("path", "offset", utf16_length("value").alias("length"))
 
 
+def text_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`corpus_word_count` over the text files of a folder, or one file."""
+    return word_counts(scan_text(spark, folder)).orderBy("word")
+
+
+def text_grep_count(spark: SparkSession, folder: str, pattern: str = GREP_PATTERN) -> DataFrame:
+    """:func:`corpus_grep_count` over the text files of a folder, or one file."""
+    return match_counts(scan_text(spark, folder), pattern).orderBy(F.col("n").desc(), "hit")
+
+
+def text_total_length(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`corpus_total_length` over the text files of a folder, or one file."""
+    return total_length(scan_text(spark, folder))
+
+
 def top_tokens(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent tokens, ranked from 1; ties in byte order."""
     ranked = top_k(word_counts(_corpus(spark, tables)),

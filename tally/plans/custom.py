@@ -20,7 +20,6 @@ from tally.functions.custom import (
     reduce_groups,
 )
 from tally.functions.text import utf16_length
-from tally.operators.joins import lookup_with_default
 from tally.operators.records import MIN_RECORD_FIELDS, PLAYER_HEADER, player_records
 from tally.plans.roster import title_lookup
 from tally.sources.lines import load_lines
@@ -67,15 +66,12 @@ def custom_flat_map(spark: SparkSession, tables: str,
     The lookup is computed by Spark, checked against ``max_lookup_rows`` and
     shipped to every task once as a broadcast variable; each task's setup
     reads it. Header lines and short lines emit nothing. A lookup past the
-    bound is not shipped: the same rows then come from a join of the player
-    records with the lookup.
+    bound fails the job.
     """
     lookup = title_lookup(spark, tables)
     lookup_rows = lookup.limit(max_lookup_rows + 1).collect()
     if len(lookup_rows) > max_lookup_rows:
-        records = player_records(load_lines(spark, tables, "player_lines"))
-        joined = lookup_with_default(records, lookup, "nationality", "country", "wins", 0)
-        return joined.select("path", "offset", F.col("wins").cast("string").alias("wins"))
+        raise ValueError(f"the lookup has more than {max_lookup_rows} rows, too many to ship to every task")
     shared = spark.sparkContext.broadcast({r["country"]: r["wins"] for r in lookup_rows})
 
     def setup():
@@ -123,4 +119,4 @@ def _mentions_storm(row: dict) -> bool:
 def custom_row_predicate(spark: SparkSession, tables: str) -> DataFrame:
     """A Python row predicate keeping messages whose text contains ``storm``."""
     messages = read_messages(spark, table_path(tables, "messages"))
-    return filter_rows(messages, _mentions_storm).select("message_id", "text")
+    return filter_rows(messages, _mentions_storm, columns=["text"]).select("message_id", "text")

@@ -21,15 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tally.session import work_path
-from tally.sources.messages import read_message_stream
+from tally.session import table_path, work_path
+from tally.sources.messages import read_message_stream, stream_message_table
 from tally.streaming import feed, runs
 
 KEYWORD = "storm"
 TERM = "rain"
 RANGE_START = datetime.datetime(2026, 3, 5, tzinfo=datetime.timezone.utc)
 RANGE_END = datetime.datetime(2026, 3, 6, tzinfo=datetime.timezone.utc)
-FEED_FILES = "messages.parquet"
 # Messages arrive up to two days after they are written; windows stay open
 # for this long after the newest creation time seen, then their state is
 # dropped.
@@ -38,7 +37,7 @@ LATENESS = "3 days"
 
 def message_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The ``messages`` table of a tables folder, read as a stream."""
-    return read_message_stream(spark, tables, file_pattern=FEED_FILES)
+    return stream_message_table(spark, table_path(tables, "messages"))
 
 
 def drain(spark: SparkSession, stream: DataFrame, label: str) -> DataFrame:
@@ -61,7 +60,24 @@ def drain_counts(spark: SparkSession, counts: DataFrame, keys: list[str],
 
 def message_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Every arrived message, unchanged, written to a table exactly once."""
-    return drain(spark, message_stream(spark, tables), "message-ingest")
+    folder = work_path(spark, "message-ingest")
+    return ingest(spark, message_stream(spark, tables), f"{folder}/table", f"{folder}/checkpoint")
+
+
+def ingest(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Append what has arrived on ``stream`` to the table at ``out``; return the table.
+
+    ``checkpoint`` holds the progress. A later call with the same two folders
+    goes on after the last committed batch, so no row is lost or repeated.
+    """
+    runs.to_table(stream, out, checkpoint)
+    return runs.read_table(spark, out, stream.schema)
+
+
+def ingest_folder(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                  file_format: str = "parquet") -> DataFrame:
+    """:func:`ingest` for the Parquet or JSON files that land in ``folder``."""
+    return ingest(spark, read_message_stream(spark, folder, file_format=file_format), out, checkpoint)
 
 
 def message_stream_text(spark: SparkSession, tables: str) -> DataFrame:
@@ -157,7 +173,7 @@ def message_keyword_counts_per_author(spark: SparkSession, tables: str,
 
 def run_keyword_console(spark: SparkSession, folder: str, keyword: str = KEYWORD,
                         rows: int = 10, available_now: bool = False,
-                        file_pattern: str = "*.parquet") -> StreamingQuery:
+                        file_pattern: str | None = None) -> StreamingQuery:
     """The live job: print up to ``rows`` matching texts of every one-second batch."""
     kept = feed.containing(read_message_stream(spark, folder, file_pattern), keyword)
     return runs.to_console(kept.select("text"), rows=rows, available_now=available_now)
@@ -169,7 +185,15 @@ def message_stream_console(spark: SparkSession, tables: str) -> DataFrame:
     The printed rows go to the driver's standard output; the returned frame
     has one row per micro-batch with the number of feed rows it read.
     """
-    query = run_keyword_console(spark, tables, available_now=True, file_pattern=FEED_FILES)
+    kept = feed.containing(message_stream(spark, tables), KEYWORD).select("text")
+    # Spark keeps the figures of the last hundred batches unless told otherwise.
+    held = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(held)
+    spark.conf.set(held, str(2 ** 31 - 1))
+    try:
+        query = runs.to_console(kept, available_now=True)
+    finally:
+        spark.conf.set(held, before)
     progress = [(p["batchId"], p["numInputRows"]) for p in query.recentProgress]
     return spark.createDataFrame(progress, "batch_id BIGINT, input_rows BIGINT")
 
@@ -197,7 +221,7 @@ def message_stream_foreach_batch(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keyword_stream_to_files(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                            keyword: str = KEYWORD, file_pattern: str = "*.parquet",
+                            keyword: str = KEYWORD, file_pattern: str | None = None,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """The keyword filter written to a file sink with a checkpoint.

@@ -25,6 +25,9 @@ SCALE_CONF = {
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Running counts keep their totals on local disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Delete a job's checkpoint files once nothing refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
@@ -32,16 +35,14 @@ SCALE_CONF = {
 }
 
 
-def conf_for_input(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
-                   max_partitions: int = 100_000) -> dict:
+def conf_for_input(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict:
     """Scan and shuffle sizes for an input of ``input_bytes``.
 
     Scan tasks read ``partition_bytes`` each. The first shuffle starts with
-    one partition per ``partition_bytes`` of input (capped at
-    ``max_partitions``) and AQE coalesces what the partial aggregates shrink,
+    one partition per ``partition_bytes`` of input, and AQE coalesces what the partial aggregates shrink,
     so a partition never has to hold more than executor memory allows.
     """
-    partitions = max(1, min(max_partitions, -(-input_bytes // partition_bytes)))
+    partitions = max(1, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
@@ -72,7 +73,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master.startswith("local") and not master.startswith("local-cluster")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

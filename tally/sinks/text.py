@@ -82,6 +82,6 @@ def read_routed(spark: SparkSession, folder: str, bucket: str = "bucket") -> Dat
 def split_last_tab(line: str = "line") -> tuple[Column, Column]:
     """Key and value of a ``key<TAB>value`` line, split at its last tab."""
     col = F.col(line)
-    key = F.regexp_extract(col, r"^(.*)\t[^\t]*$", 1)
+    key = F.regexp_extract(col, r"(?s)^(.*)\t[^\t]*$", 1)
     value = F.substring_index(col, "\t", -1)
     return key, value

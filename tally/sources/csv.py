@@ -38,13 +38,11 @@ def register_csv_folder(spark: SparkSession, folder: str, view: str, n_columns:
     """Expose a folder of headerless CSV files to SQL as a temporary view.
 
     The files are read in place on every query; columns are named ``_c0``
-    onward and all are strings. Quotes are honoured and a doubled quote inside
+    onward and all are strings. Every line is a row, also a blank one, whose
+    columns are null. Quotes are honoured and a doubled quote inside
     quotes is one quote.
     """
-    columns = ", ".join(f"{n} STRING" for n in generated_names(n_columns))
-    location = folder.replace("'", "\\'")
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW `{view}` ({columns}) USING csv "
-        f"OPTIONS (path '{location}', header 'false', escape '\"', "
-        f"recursiveFileLookup 'true')")
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    (lines.select(csv_fields("value", generated_names(n_columns)).alias("_row")).select("_row.*")
+     .createOrReplaceTempView(view))
     return view

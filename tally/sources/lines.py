@@ -69,12 +69,13 @@ def write_line_files(lines: DataFrame, folder: str, mode: str = "overwrite",
     byte positions), then sorted by offset within each task. A file up to
     ``chunk_bytes`` long is written whole, as one text file, by one task; a
     larger file is written by several tasks, one part file per chunk, so no
-    task has to write an unbounded share of the data. Values are written
+    task has to write an unbounded share of the data. Part files in name order
+    hold the lines in offset order. Values are written
     byte for byte, without quoting.
     """
     chunk = F.floor(F.col("offset") / F.lit(chunk_bytes))
     (lines.select("path", "offset", "value")
-     .repartition("path", chunk)
+     .repartitionByRange("path", chunk)
      .sortWithinPartitions("path", "offset")
      .select("path", "value")
      .write.mode(mode).partitionBy("path").text(folder))

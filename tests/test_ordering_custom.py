@@ -130,12 +130,3 @@ def test_survey_jobs_match_python_csv(spark, tmp_path):
     dropped = sorted((tuple(r) for r in survey.survey_drop_header_row(spark, folder).collect()),
                      key=str)
     assert dropped == sorted((parse(v) for v in body), key=str)
-
-
-def test_flat_map_falls_back_to_a_join_past_the_lookup_bound(spark, data_root):
-    from tally.plans import custom
-
-    tables = os.path.join(data_root, "odd")
-    shipped = sorted(tuple(r) for r in custom.custom_flat_map(spark, tables).collect())
-    joined = sorted(tuple(r) for r in custom.custom_flat_map(spark, tables, 1).collect())
-    assert shipped == joined and shipped

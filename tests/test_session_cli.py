@@ -8,11 +8,11 @@ from tally.__main__ import list_jobs, main
 from tally.session import conf_for_input, work_path
 
 
-def test_conf_for_input_scales_and_caps():
+def test_conf_for_input_gives_every_task_the_same_share():
     small = conf_for_input(10 * 1024 * 1024)
     assert small["spark.sql.shuffle.partitions"] == "1"
     large = conf_for_input(100 * 1024 ** 4)
-    assert large["spark.sql.shuffle.partitions"] == "100000"
+    assert large["spark.sql.shuffle.partitions"] == "409600"
     mid = conf_for_input(1024 ** 4)
     assert mid["spark.sql.shuffle.partitions"] == "4096"
 
