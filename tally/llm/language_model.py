@@ -145,7 +145,7 @@ def _scored(docs: DataFrame, weights, table: list[tuple[str, int]]) -> DataFrame
                 known = places[places >= 0]
                 logs = log_count[known]
                 other = logs[known >= model_words]
-                rows.append((row, doc_id, held_out, len(words), len(known), int((ids == model_words).sum()),
+                rows.append((row, doc_id, held_out, len(words), int((logs > 0).sum()), int((ids == model_words).sum()),
                              float(logs.sum()), float(other.sum()), [words[i] for i in np.flatnonzero(places < 0)]))
                 tokens.append(ids)
                 row, size = row + 1, size + len(ids)
