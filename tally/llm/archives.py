@@ -139,9 +139,10 @@ def with_shared_content(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select("page_id", "url", F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload"))
     pages = pages.withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "digest": F.sha1("payload")})
-    shared = (pages.filter(F.col("payload_bytes") >= MIN_SHARED_BYTES).groupBy("digest")
-              .agg(F.max("page_id").alias("holder"), F.count("*").alias("copies")).filter("copies > 1")
-              .select("digest", "holder"))
+    # Stored, so that the join knows its size and need not move the pages if it is small.
+    shared = stored(pages.filter(F.col("payload_bytes") >= MIN_SHARED_BYTES).groupBy("digest")
+                    .agg(F.max("page_id").alias("holder"), F.count("*").alias("copies")).filter("copies > 1")
+                    .select("digest", "holder"), "shared-pages")
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder"))
     return pages.join(shared, "digest", "left").select(
         "page_id", "url", F.when(refers.isNull(), F.col("payload")).alias("payload"), "payload_bytes", "digest",

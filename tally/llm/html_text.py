@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.llm.tables import stored
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
@@ -189,7 +191,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1)
     pages = pages.select("page_id", "url", "html", F.when(host != "", host).alias("host"))
-    templates = site_templates(pages.filter("host is not null"))
+    # Stored, so that the join knows its size and need not move the pages if it is small.
+    templates = stored(site_templates(pages.filter("host is not null")), "site-templates")
 
     @F.arrow_udf("string")
     def text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
