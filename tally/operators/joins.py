@@ -18,6 +18,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+# Tables known to be no larger than this may be broadcast.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def lookup_with_default(fact: DataFrame, lookup: DataFrame | None, fact_key: str,
@@ -37,9 +41,16 @@ def lookup_with_default(fact: DataFrame, lookup: DataFrame | None, fact_key: str
     return joined.withColumn(out, F.coalesce(F.col("_lv"), F.lit(default))).drop("_lk", "_lv")
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df``, a table already computed, has no more than ``max_rows`` rows."""
-    return df.count() <= max_rows
+def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when the values of ``df``, a table already computed, take at most ``max_bytes``.
+
+    Texts count by their length, so a few very long keys weigh as much as many short ones.
+    """
+    row_bytes = F.lit(8 * len(df.columns))
+    for field in df.schema:
+        if isinstance(field.dataType, StringType):
+            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
 
 def count_by(df: DataFrame, keys: list[str | Column], name: str = "n") -> DataFrame:

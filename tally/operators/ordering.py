@@ -13,15 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.operators.joins import has_at_most
+from tally.operators.joins import fits_broadcast
 from tally.session import ensure_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
-# The table of starting numbers per (task, group) is broadcast up to this
-# many rows; it has at most one row per task plus one per group.
-MAX_BROADCAST_STARTS = 1_000_000
-
 
 def desc_as_text(c: str) -> Column:
     """Descending order of a value's decimal text, so "9" sorts before "13"."""
@@ -95,11 +91,11 @@ def with_position_within(df: DataFrame, group: list[str], order: list[Column],
     condition = [indexed["_part"] == starts["_spart"]] + [
         indexed[g].eqNullSafe(starts[k]) for g, k in zip(group, keys)]
     # Pin the small table of starts so the check below and the join read it
-    # instead of aggregating the numbered rows again. Broadcast it when the
-    # count proves it small; otherwise join on (task, group), which has no hot
+    # instead of aggregating the numbered rows again. Broadcast it when its
+    # size proves small; otherwise join on (task, group), which has no hot
     # key because the range partitioning split them.
     starts = starts.checkpoint(eager=True)
-    if has_at_most(starts, MAX_BROADCAST_STARTS):
+    if fits_broadcast(starts):
         starts = F.broadcast(starts)
     joined = indexed.join(starts, condition)
     position = F.col("_start") + (F.col("_idx") - F.col("_first")) + 1

@@ -7,7 +7,7 @@ Matching is exact and per file: another file's vocabulary never applies.
 
 Scale notes. Each file's first offset comes from a hash aggregate over two
 columns; first lines are then picked with a broadcast semi join when the
-number of files is within a checked bound, else with a partial ``min_by``
+table of first offsets is within a checked size, else with a partial ``min_by``
 per path. The vocabulary count never joins raw lines: body tokens are counted per
 (path, word) in one aggregate that adds every line's tokens and subtracts the
 header line's own, and only those counts meet the vocabulary. Row-level
@@ -26,6 +26,7 @@ from tally.sources.headed import (
     body_lines,
     body_text,
     file_headers,
+    first_offsets,
     header_words,
     split_key_value as key_value_split,
 )
@@ -62,8 +63,9 @@ def headed_space_tokens(spark: SparkSession, tables: str) -> DataFrame:
 def headed_tokens_in_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """Body tokens listed in their own file's header vocabulary."""
     lines = _headed(spark, tables)
-    headers = file_headers(lines)
-    tokens = body_lines(lines).select(
+    firsts = first_offsets(lines)
+    headers = file_headers(lines, firsts)
+    tokens = body_lines(lines, firsts).select(
         "path", "offset", F.posexplode(space_tokens(body_text("value"))).alias("position", "word"))
     return tokens.join(header_words(headers), ["path", "word"], "left_semi").select(
         "path", "offset", "position", "word")

@@ -16,6 +16,9 @@ batch's changed totals; the latest total per key is the result.
 from __future__ import annotations
 
 import datetime
+import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +43,18 @@ def message_stream(spark: SparkSession, tables: str) -> DataFrame:
     return stream_message_table(spark, table_path(tables, "messages"))
 
 
+@contextmanager
+def all_progress_kept(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep the figures of every batch, not only of the last hundred."""
+    held = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(held)
+    spark.conf.set(held, str(2 ** 31 - 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(held, before)
+
+
 def drain(spark: SparkSession, stream: DataFrame, label: str) -> DataFrame:
     """Run a stateless stream until everything that arrived is processed.
 
@@ -52,9 +67,15 @@ def drain(spark: SparkSession, stream: DataFrame, label: str) -> DataFrame:
 
 def drain_counts(spark: SparkSession, counts: DataFrame, keys: list[str],
                  values: list[str], label: str) -> DataFrame:
-    """Run a streaming aggregate until caught up; return the final totals."""
+    """Run a streaming aggregate until caught up; return the final totals.
+
+    Warns if rows came too late for their window and are missing from the totals.
+    """
     folder = work_path(spark, label)
-    runs.counts_to_table(counts, f"{folder}/batches", f"{folder}/checkpoint")
+    with all_progress_kept(spark):
+        query = runs.counts_to_table(counts, f"{folder}/batches", f"{folder}/checkpoint")
+    if late := runs.late_rows(query):
+        warnings.warn(f"{late} rows came too late and are not in the counts of {label}", stacklevel=3)
     return runs.read_latest(spark, f"{folder}/batches", keys, values)
 
 
@@ -186,14 +207,8 @@ def message_stream_console(spark: SparkSession, tables: str) -> DataFrame:
     has one row per micro-batch with the number of feed rows it read.
     """
     kept = feed.containing(message_stream(spark, tables), KEYWORD).select("text")
-    # Spark keeps the figures of the last hundred batches unless told otherwise.
-    held = "spark.sql.streaming.numRecentProgressUpdates"
-    before = spark.conf.get(held)
-    spark.conf.set(held, str(2 ** 31 - 1))
-    try:
+    with all_progress_kept(spark):
         query = runs.to_console(kept, available_now=True)
-    finally:
-        spark.conf.set(held, before)
     progress = [(p["batchId"], p["numInputRows"]) for p in query.recentProgress]
     return spark.createDataFrame(progress, "batch_id BIGINT, input_rows BIGINT")
 

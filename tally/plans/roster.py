@@ -155,8 +155,7 @@ def players_with_title_count(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- the title-count histogram ------------------------------------------------
 
-def _histogram(records: DataFrame, lookup: DataFrame | None) -> DataFrame:
-    counts = count_by(records, ["nationality"])
+def _histogram(counts: DataFrame, lookup: DataFrame | None) -> DataFrame:
     with_wins = lookup_with_default(counts, lookup, "nationality", "country", "wins", 0)
     return (with_wins.groupBy(F.col("wins").cast("string").alias("wins"))
             .agg(F.sum("n").cast("bigint").alias("n"))
@@ -168,12 +167,12 @@ def players_by_titles_histogram(spark: SparkSession, tables: str) -> DataFrame:
 
     Rows are ordered by the count's text, descending, so 9 precedes 13.
     """
-    return _histogram(player_records(_players(spark, tables)), title_lookup(spark, tables))
+    return _histogram(nationality_counts(spark, tables), title_lookup(spark, tables))
 
 
 def players_by_titles_no_lookup(spark: SparkSession, tables: str) -> DataFrame:
     """The histogram with no lookup given: every record lands in bucket 0."""
-    return _histogram(player_records(_players(spark, tables)), None)
+    return _histogram(nationality_counts(spark, tables), None)
 
 
 def run_titles_histogram(spark: SparkSession, tables: str, out: str,
@@ -183,12 +182,11 @@ def run_titles_histogram(spark: SparkSession, tables: str, out: str,
     The counters (header lines, short records, records, lookup hits) are
     gathered while the histogram is computed, in the same pass over the data.
     """
-    lines = _players(spark, tables)
     lookup = title_lookup(spark, tables) if use_lookup else None
     observation = Observation("roster_counters")
-    observed = _counter_flags(lines, lookup).observe(observation, *_counter_aggregates())
-    records = observed.filter(F.col("_record")).select("path", "offset", "nationality")
-    write_tsv(_histogram(records, lookup), ["wins", "n"], out)
+    counted = _counts_per_nationality(_players(spark, tables), lookup).observe(observation, *_counter_totals())
+    counts = counted.filter("records > 0").select("nationality", F.col("records").alias("n"))
+    write_tsv(_histogram(counts, lookup), ["wins", "n"], out)
     return {k: int(v) for k, v in observation.get.items()}
 
 
@@ -277,39 +275,38 @@ def title_rows_first_per_country(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- counters -----------------------------------------------------------------
 
-def _counter_flags(lines: DataFrame, lookup: DataFrame | None) -> DataFrame:
-    long_enough = raw_field_count("value") >= MIN_RECORD_FIELDS
-    flagged = lines.select(
-        "path", "offset", (F.col("value") == PLAYER_HEADER).alias("_header"),
-        long_enough.alias("_long"), raw_field("value", 12).alias("_field12"))
-    flagged = flagged.select(
-        "path", "offset", "_header",
-        (~F.col("_header") & F.col("_long")).alias("_record"),
-        F.when(F.col("_long"), F.col("_field12")).alias("nationality"))
+COUNTERS = ["header_lines", "short_records", "records", "lookup_hits"]
+
+
+def _counts_per_nationality(lines: DataFrame, lookup: DataFrame | None) -> DataFrame:
+    """The job's counters per nationality; lines that are no record have none.
+
+    Lines are counted first, so the lookup meets one row per nationality.
+    """
+    flagged = lines.select((F.col("value") == PLAYER_HEADER).alias("_header"),
+                           (raw_field_count("value") >= MIN_RECORD_FIELDS).alias("_long"),
+                           raw_field("value", 12).alias("_field12"))
+    record = ~F.col("_header") & F.col("_long")
+    counts = flagged.groupBy(F.when(record, F.col("_field12")).alias("nationality")).agg(
+        F.count_if(F.col("_header")).alias("header_lines"),
+        F.count_if(~F.col("_header") & ~F.col("_long")).alias("short_records"),
+        F.count_if(record).alias("records"))
     if lookup is None:
-        return flagged.withColumn("_hit", F.lit(False))
+        return counts.withColumn("lookup_hits", F.lit(0))
     countries = lookup.select(F.col("country").alias("_country")).distinct()
-    joined = flagged.join(countries, (F.col("nationality") == F.col("_country"))
-                          & F.col("_record"), "left")
-    return joined.withColumn("_hit", F.col("_country").isNotNull()).drop("_country")
+    joined = counts.join(countries, F.col("nationality") == F.col("_country"), "left")
+    return joined.withColumn("lookup_hits", F.when(F.col("_country").isNotNull(), F.col("records"))
+                             .otherwise(0)).drop("_country")
 
 
-def _counter_aggregates():
-    return [
-        F.count_if(F.col("_header")).alias("header_lines"),
-        F.count_if(~F.col("_header") & ~F.col("_record")).alias("short_records"),
-        F.count_if(F.col("_record")).alias("records"),
-        F.count_if(F.col("_hit")).alias("lookup_hits"),
-    ]
+def _counter_totals():
+    return [F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in COUNTERS]
 
 
 def player_lookup_counters(spark: SparkSession, tables: str) -> DataFrame:
     """The histogram job's counters as ``counter, value`` rows."""
-    flags = _counter_flags(_players(spark, tables), title_lookup(spark, tables))
-    totals = flags.agg(*_counter_aggregates())
-    names = ["header_lines", "short_records", "records", "lookup_hits"]
-    return totals.unpivot([], names, "counter", "value").select(
-        "counter", F.col("value").cast("bigint"))
+    counts = _counts_per_nationality(_players(spark, tables), title_lookup(spark, tables))
+    return counts.agg(*_counter_totals()).unpivot([], COUNTERS, "counter", "value")
 
 
 # -- quote-aware CSV reads ----------------------------------------------------

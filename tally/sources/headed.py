@@ -9,17 +9,15 @@ stays cheap even when one file holds a large share of all lines.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.text import after_first, before_first
-from tally.operators.joins import has_at_most
+from tally.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast
 from tally.session import ensure_checkpoint_dir
 
-# Up to this many files, the table of each file's first offset is broadcast
-# to find the first lines; beyond it, a per-path aggregate finds them.
-MAX_BROADCAST_FILES = 1_000_000
-
 
 def split_key_value(lines: DataFrame) -> DataFrame:
     """Split each line at its first tab, as a key/value line reader does.
@@ -32,30 +30,37 @@ def split_key_value(lines: DataFrame) -> DataFrame:
                         after_first("value", "\t", F.lit("")).alias("value"))
 
 
-def first_offsets(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES):
-    """Each file's smallest offset, and whether that table is small enough to broadcast.
+class FirstOffsets(NamedTuple):
+    """Each file's smallest offset, and whether that table is small enough to broadcast."""
+
+    table: DataFrame
+    small: bool
+
+
+def first_offsets(lines: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> FirstOffsets:
+    """Find where each file starts.
 
-    The table is computed once and pinned with a checkpoint, so counting it
+    The table is computed once and pinned with a checkpoint, so measuring it
     and joining it do not scan the lines twice.
     """
     ensure_checkpoint_dir(lines.sparkSession)
     firsts = lines.groupBy("path").agg(F.min("offset").alias("offset")).checkpoint(eager=True)
-    return firsts, has_at_most(firsts, max_broadcast_files)
+    return FirstOffsets(firsts, fits_broadcast(firsts, max_broadcast_bytes))
 
 
-def file_headers(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+def file_headers(lines: DataFrame, firsts: FirstOffsets | None = None) -> DataFrame:
     """The first line of each file: path, offset and header text.
 
-    Each file's smallest offset comes from a hash aggregate over two columns.
-    When the number of files is within ``max_broadcast_files`` (checked
-    first), that small table is broadcast and the first lines are picked with
-    a semi join, so the lines are neither shuffled nor sorted. With more files
-    the first lines come from a partial ``min_by`` per path instead. An empty
-    first line fails the job, since such a file has no vocabulary.
+    ``firsts`` is what :func:`first_offsets` found for ``lines``, if the caller
+    has it already. While that table is small it is broadcast and the first
+    lines are picked with a semi join, so the lines are neither shuffled nor
+    sorted. With more files the first lines come from a partial ``min_by`` per
+    path instead. An empty first line fails the job, since such a file has no
+    vocabulary.
     """
-    firsts, small = first_offsets(lines, max_broadcast_files)
-    if small:
-        first = lines.join(F.broadcast(firsts), ["path", "offset"], "left_semi").select(
+    firsts = firsts or first_offsets(lines)
+    if firsts.small:
+        first = lines.join(F.broadcast(firsts.table), ["path", "offset"], "left_semi").select(
             "path", "offset", F.col("value").alias("_header"))
     else:
         picked = lines.groupBy("path").agg(
@@ -81,7 +86,7 @@ def header_words(headers: DataFrame) -> DataFrame:
     return headers.select("path", F.explode(vocabulary).alias("word"))
 
 
-def body_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+def body_lines(lines: DataFrame, firsts: FirstOffsets | None = None) -> DataFrame:
     """Every line except its file's first one.
 
     The lines are anti-joined with each file's first offset. That table is
@@ -89,8 +94,9 @@ def body_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES)
     ``(path, offset)``, a key that identifies a line and so has no hot value
     even when one file is very large.
     """
-    firsts, small = first_offsets(lines, max_broadcast_files)
-    return lines.join(F.broadcast(firsts) if small else firsts, ["path", "offset"], "left_anti")
+    firsts = firsts or first_offsets(lines)
+    starts = F.broadcast(firsts.table) if firsts.small else firsts.table
+    return lines.join(starts, ["path", "offset"], "left_anti")
 
 
 def body_text(c: str = "value"):

@@ -101,6 +101,17 @@ def counts_to_table(counts: DataFrame, folder: str, checkpoint: str, available_n
                           output_mode="update")
 
 
+def late_rows(query: StreamingQuery) -> int:
+    """Rows that a finished aggregate left out because their window was closed.
+
+    Counted after each task's partial aggregation, so several messages of one
+    key and window can be one row. Batches beyond those that Spark keeps figures
+    of (``spark.sql.streaming.numRecentProgressUpdates``) are not included.
+    """
+    return sum(state["numRowsDroppedByWatermark"]
+               for progress in query.recentProgress for state in progress["stateOperators"])
+
+
 def read_latest(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> DataFrame:
     """Current totals of an aggregate written by :func:`counts_to_table`."""
     batches = spark.read.option("basePath", folder).parquet(folder)
