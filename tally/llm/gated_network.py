@@ -35,9 +35,22 @@ def place_of(token: np.ndarray, n: int) -> np.ndarray:
     return np.where(token == n - 1, -(-(n - 1) // CLASS_SIZE) * CLASS_SIZE, token)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _choice(x: np.ndarray, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log probability of each row's picked column; the odds of all columns and their sums.
+
+    ``x`` holds the columns' scores and is changed.
+    """
+    x -= x.max(axis=1, keepdims=True)
+    chosen, odds = x[np.arange(len(x)), picked], np.exp(x, out=x)
+    total = odds @ np.ones(x.shape[1], x.dtype)
+    return chosen - np.log(total), odds, total
+
+
+def _choice_error(odds: np.ndarray, total: np.ndarray, picked: np.ndarray) -> np.ndarray:
+    """The gradient of the negative log probability by the columns' scores; changes ``odds``."""
+    odds /= total[:, None]
+    odds[np.arange(len(odds)), picked] -= 1
+    return odds
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -50,15 +63,17 @@ def run_window(weights, before: np.ndarray, start: np.ndarray, state: np.ndarray
     ``start`` marks the first token of a text, where the state is empty.
     """
     hidden, kept, states = state.shape[1], [], np.empty((*before.shape, state.shape[1]), np.float32)
+    # Lanes come last inside a step, so that each gate is one block of memory.
+    state, by_state = np.ascontiguousarray(state.T), weights["state"].T.copy()
     for t in range(len(before)):
-        old = state * ~start[t][:, None]
-        given, fed = weights["input"][before[t]], old @ weights["state"]
-        gates = _sigmoid(given[:, :2 * hidden] + fed[:, :2 * hidden])
-        keep, reset = gates[:, :hidden], gates[:, hidden:]
-        new = np.tanh(given[:, 2 * hidden:] + reset * fed[:, 2 * hidden:])
-        state = keep * old + (1 - keep) * new
-        states[t] = state
-        kept.append((old, keep, reset, new, fed[:, 2 * hidden:]))
+        old = state * ~start[t]
+        given, fed = np.ascontiguousarray(weights["input"][before[t]].T), by_state @ old
+        gates = _sigmoid(given[:2 * hidden] + fed[:2 * hidden])
+        keep, reset = gates[:hidden], gates[hidden:]
+        new = np.tanh(given[2 * hidden:] + reset * fed[2 * hidden:])
+        state = new + keep * (old - new)
+        states[t] = state.T
+        kept.append((old, keep, reset, new, fed[2 * hidden:]))
     return states, kept
 
 
@@ -69,12 +84,10 @@ def token_scores(weights, states: np.ndarray, token: np.ndarray, gradient: dict
     """
     n = len(weights["input"])
     of_class, place = np.divmod(place_of(token, n), CLASS_SIZE)
-    by_class = _log_softmax(states @ weights["class"] + weights["class_bias"])
-    rows = np.arange(len(token))
-    scores, back = by_class[rows, of_class].copy(), None
+    scores, *choice = _choice(states @ weights["class"] + weights["class_bias"], of_class)
+    back = None
     if gradient is not None:
-        error = np.exp(by_class)
-        error[rows, of_class] -= 1
+        error = _choice_error(*choice, of_class)
         gradient["class"] += states.T @ error
         gradient["class_bias"] += error.sum(axis=0)
         back = error @ weights["class"].T
@@ -84,13 +97,12 @@ def token_scores(weights, states: np.ndarray, token: np.ndarray, gradient: dict
         if c == len(weights["token"]) - 1:  # its only token
             continue
         own = order[cuts[c]:cuts[c + 1]]
-        within = _log_softmax(states[own] @ weights["token"][c].T + weights["token_bias"][c])
-        picked = np.arange(len(own)), place[own]
-        scores[own] += within[picked]
+        given, picked = states[own], place[own]
+        found, *choice = _choice(given @ weights["token"][c].T + weights["token_bias"][c], picked)
+        scores[own] += found
         if gradient is not None:
-            error = np.exp(within)
-            error[picked] -= 1
-            gradient["token"][c] += error.T @ states[own]
+            error = _choice_error(*choice, picked)
+            gradient["token"][c] += error.T @ given
             gradient["token_bias"][c] += error.sum(axis=0)
             back[own] += error @ weights["token"][c]
     return scores, back
@@ -106,17 +118,21 @@ def window_gradient(weights, before, start, token, real, state, count: int = 1):
     scores, flat = token_scores(weights, states[real], token[real], gradient)
     by_state = np.zeros_like(states)
     by_state[real] = flat
-    later, hidden = np.zeros_like(state), state.shape[1]
+    hidden = state.shape[1]
+    later = np.zeros((hidden, len(state)), states.dtype)
+    by_fed = np.empty((3 * hidden, len(state)), states.dtype)
     by_input = np.empty((*before.shape, 3 * hidden), states.dtype)
     for t in range(len(before) - 1, -1, -1):
         old, keep, reset, new, fed = kept[t]
-        error = by_state[t] + later
-        by_new = error * (1 - keep) * (1 - new ** 2)
-        by_gates = np.concatenate([error * (old - new) * keep * (1 - keep), by_new * fed * reset * (1 - reset)], axis=1)
-        by_fed = np.concatenate([by_gates, by_new * reset], axis=1)
-        by_input[t, :, :2 * hidden], by_input[t, :, 2 * hidden:] = by_gates, by_new
-        gradient["state"] += old.T @ by_fed
-        later = (error * keep + by_fed @ weights["state"].T) * ~start[t][:, None]
+        error = later
+        error += by_state[t].T
+        by_new = error * (1 - keep) * (1 - new * new)
+        by_fed[:hidden] = error * (old - new) * keep * (1 - keep)
+        by_fed[hidden:2 * hidden] = by_new * fed * reset * (1 - reset)
+        by_fed[2 * hidden:] = by_new * reset
+        by_input[t, :, :2 * hidden], by_input[t, :, 2 * hidden:] = by_fed[:2 * hidden].T, by_new.T
+        gradient["state"] += old @ by_fed.T
+        later = (error * keep + weights["state"] @ by_fed) * ~start[t]
     order = np.argsort(before, axis=None, kind="stable")
     used, first = np.unique(before.ravel()[order], return_index=True)
     gradient["input"][used] = np.add.reduceat(by_input.reshape(-1, 3 * hidden)[order], first)
@@ -195,9 +211,13 @@ def train(weights, texts: list[np.ndarray], optimizer: Adam, lane_count: int = 5
     return int((token >= 0).sum())
 
 
-def log_likelihoods(weights, texts: list[np.ndarray], lane_count: int = 512, length: int = 32) -> np.ndarray:
-    """Natural log probability of each whole text; the state is carried from window to window."""
+def log_likelihoods(weights, texts: list[np.ndarray], lane_count: int = 512, window: int = 16_384) -> np.ndarray:
+    """Natural log probability of each whole text; the state is carried from window to window.
+
+    A window has about ``window`` tokens; fewer lanes make longer windows.
+    """
     found, (token, number) = np.zeros(len(texts)), lanes(texts, lane_count)
+    length = -(-window // token.shape[1])
     state = np.zeros((token.shape[1], len(weights["state"])), np.float32)
     for before, start, target, real, text in windows(token, number, length):
         states, _ = run_window(weights, before, start, state[:before.shape[1]])

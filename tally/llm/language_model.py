@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +31,16 @@ PART = 1 << 16  # weights that are averaged together
 TOKENS_AT_ONCE = 4_000_000
 
 
-def words_of(text: str | None) -> list[str]:
-    """Words between ASCII white space, A-Z lower-cased, then the end mark."""
-    return [*map(bytes.decode, (text or "").encode().lower().split()), END]
+def words_of(text: str | None) -> list[bytes]:
+    """Words between ASCII white space in UTF-8, A-Z lower-cased, then the end mark."""
+    return [*(text or "").encode().lower().split(), END.encode()]
 
 
 def word_counts(texts: DataFrame, held: int = 1_000_000) -> DataFrame:
     """``word, n`` over a column of texts; tasks add up words before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[str] = Counter()
+        found: Counter[bytes] = Counter()
 
         def flush():
             out = pa.RecordBatch.from_arrays(
@@ -64,16 +65,15 @@ def _model_counts(table: list[tuple[str, int]], total: int) -> np.ndarray:
     return np.append(own, max(0.0, total - own.sum()))
 
 
-def _token_ids(words: list[str], rank: dict[str, int], model_words: int) -> tuple[np.ndarray, np.ndarray]:
+def _token_ids(words: list[bytes], rank: dict[bytes, int], model_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each word's place in the table (-1: none), and its token in the model."""
-    get = rank.get
-    places = np.array([get(word, -1) for word in words], np.int32)
+    places = np.fromiter(map(rank.get, words, repeat(-1)), np.int32, len(words))
     return places, np.where((places < 0) | (places >= model_words), model_words, places)
 
 
 def trained_weights(texts: DataFrame, table: list[tuple[str, int]], total: int) -> dict[str, np.ndarray]:
     """The average of the models that tasks train on their shares of ``texts``."""
-    shared = texts.sparkSession.sparkContext.broadcast([word for word, _ in table[:MODEL_WORDS]])
+    shared = texts.sparkSession.sparkContext.broadcast([word.encode() for word, _ in table[:MODEL_WORDS]])
     first = network.new_weights(_model_counts(table, total), HIDDEN)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +121,7 @@ def _scored(docs: DataFrame, weights, table: list[tuple[str, int]]) -> DataFrame
               "log_counts double, log_other double, log_tokens double, rare array<string>")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = {word: i for i, (word, _) in enumerate(shared.value)}
+        rank = {word.encode(): i for i, (word, _) in enumerate(shared.value)}
         log_count = np.log10(np.array([n for _, n in shared.value], np.float64) + 1)
         model_words = min(MODEL_WORDS, len(rank))
         row, rows, tokens, size = TaskContext.get().partitionId() << 33, [], [], 0
