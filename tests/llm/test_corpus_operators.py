@@ -47,7 +47,7 @@ def test_secrets_need_the_structure_they_claim():
 
 def test_encoder_gives_the_tokenizers_ids():
     encoder = TextEncoder(default_tokenizer_file())
-    for text in ["it's  a\n\n b", "x  y", "déjà-vu 12a3 ,,", " lead", "trail \t ", *_texts(3, 50)]:
+    for text in ["it's  a\n\n b", "x  y", "déjà-vu 12a3 ,,", " lead", "trail \t ", "a\n\nÉté\tb\rœuvre é́", *_texts(3, 50)]:
         whole = encoder._tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
 
