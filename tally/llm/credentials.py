@@ -5,7 +5,9 @@ strings. They say nothing of what a string holds, so random text that looks
 like a key is easily missed or over-reported. Longer candidates are therefore
 decoded: a private key must parse as nested, exactly filled length fields, and
 a signed token must have a JSON header that names its algorithm. Only what
-parses is reported, as kind ``key`` or ``signed``.
+parses is reported, as kind ``key`` or ``signed``. Keys may be wrapped over
+lines, with real or escaped line breaks, and written in base64 or hex. A key's
+own length fields say where it ends.
 """
 
 from __future__ import annotations
@@ -30,11 +32,24 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _SIGNED = re.compile(r"(?<![\w-])eyJ[\w-]+\.eyJ[\w-]+\.[\w-]*", re.ASCII)
-_ARMORED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{48,}={0,2}")
+_ARMORED = re.compile(
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[^-]|-(?!----))*+)-----END [A-Z ]*PRIVATE KEY-----")
+_ESCAPED_BREAK = re.compile(r"\\+[nr]")
+_HEADER_LINE = re.compile(r"^[ \t]*[A-Za-z][A-Za-z0-9-]*:.*$", re.MULTILINE)
+_CIPHER = re.compile(r"^[ \t]*DEK-Info:[ \t]*[A-Z0-9-]+,[ \t]*((?:[0-9A-Fa-f]{2})+)[ \t]*$", re.MULTILINE)
+_NOT_BASE64 = re.compile(r"[^A-Za-z0-9+/=_-]+")
+# Where a key in base64 or hex may start: the first byte of a sequence, or the newer format's magic.
+_BASE64_STARTS = (re.compile(r"M[A-Za-z0-9+/_-]{15,}+"), re.compile(r"b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/_-]*+"))
+_HEX_STARTS = (re.compile(r"30[0-9A-Fa-f]{14,}+"), re.compile(r"6[Ff]70656[Ee]737368[0-9A-Fa-f]*+"))
+_BASE64_DIGITS = re.compile(r"[A-Za-z0-9+/_-]+")
+_HEX_DIGITS = re.compile(r"[0-9A-Fa-f]+")
+_BETWEEN_LINES = re.compile(r"""(?:\\+[nr]|[\s"',#>*\\])+""")
+_PADDING = re.compile("={0,2}")
 _OPENSSH = b"openssh-key-v1\0"
 
 SEQUENCE, INTEGER, OCTETS, OBJECT_ID = 0x30, 0x02, 0x04, 0x06
+# Object ids of encryption by password begin with one of these.
+_BY_PASSWORD = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 
 def _decode64(text: str) -> bytes | None:
@@ -66,15 +81,20 @@ def _fields(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def _is_tagged_key(data: bytes) -> bool:
-    """A private key in one of the three usual nested encodings."""
+    """A private key in one of the usual nested encodings, encrypted or not."""
     outer = _fields(data)
     if not outer or len(outer) != 1 or outer[0][0] != SEQUENCE:
         return False
     inner = _fields(outer[0][1])
-    if not inner or inner[0][0] != INTEGER or len(inner[0][1]) != 1:
+    if not inner:
         return False
     tags = [tag for tag, _ in inner]
-    if len(tags) >= 9 and set(tags[:9]) == {INTEGER}:
+    if tags == [SEQUENCE, OCTETS]:
+        algorithm = _fields(inner[0][1])
+        return bool(algorithm) and algorithm[0][0] == OBJECT_ID and algorithm[0][1].startswith(_BY_PASSWORD)
+    if tags[0] != INTEGER or len(inner[0][1]) != 1:
+        return False
+    if set(tags[:9]) == {INTEGER} and (len(tags) >= 9 or len(tags) == 6):
         return True
     if tags[1:3] == [SEQUENCE, OCTETS]:
         algorithm = _fields(inner[1][1])
@@ -100,6 +120,78 @@ def _is_key(data: bytes | None) -> bool:
     return data is not None and (_is_tagged_key(data) or _is_length_prefixed_key(data))
 
 
+def _is_armored_key(body: str) -> bool:
+    """Whether the text between the BEGIN and END lines holds a key.
+
+    With a header that names a cipher, the content can't be parsed. It must then
+    fill whole cipher blocks, which are as long as the header's start value.
+    """
+    body = _ESCAPED_BREAK.sub("\n", body)
+    data = _decode64(_NOT_BASE64.sub("", _HEADER_LINE.sub("", body)))
+    if data and (cipher := _CIPHER.search(body)):
+        return len(data) % (len(cipher[1]) // 2) == 0
+    return _is_key(data)
+
+
+def _key_size(data: bytes) -> int | None:
+    """Bytes of the key that begins with ``data``, or a larger part to read first; None if it is no key."""
+    if data.startswith(_OPENSSH):
+        at, strings, counted = len(_OPENSSH), 3, False
+        while strings or not counted:
+            if at + 4 > len(data):
+                return at + 4
+            number, at = int.from_bytes(data[at:at + 4], "big"), at + 4
+            if strings:
+                at, strings = at + number, strings - 1
+            else:  # the number of keys: a public part each, then one private part
+                strings, counted = number + 1, True
+        return at
+    size = data[1] & 0x7F if data[1] >= 0x80 else 0
+    if data[0] != SEQUENCE or size > 4 or data[2 + size] not in (INTEGER, SEQUENCE):
+        return None
+    return 2 + size + (int.from_bytes(data[2:2 + size], "big") if size else data[1])
+
+
+def _digits(text: str, at: int, count: int, digits: re.Pattern) -> tuple[str, int] | None:
+    """``count`` digits from ``at``, read on over line breaks, and where they end."""
+    found = []
+    while line := digits.match(text, at, at + count):
+        found.append(line[0])
+        at, count = line.end(), count - len(line[0])
+        if not count:
+            return "".join(found), at
+        if not (gap := _BETWEEN_LINES.match(text, at)):
+            return None
+        at = gap.end()
+    return None
+
+
+def _key_end(text: str, start: int, in_hex: bool) -> int | None:
+    """Where the key written from ``start`` ends; None if there is none."""
+    digits, size, wanted = _HEX_DIGITS if in_hex else _BASE64_DIGITS, 0, len(_OPENSSH)
+    while wanted and wanted > size:
+        size = wanted
+        if not (found := _digits(text, start, 2 * size if in_hex else -(-4 * size // 3), digits)):
+            return None
+        data = bytes.fromhex(found[0]) if in_hex else _decode64(found[0])
+        wanted = _key_size(data)
+    end = found[1] if in_hex else _PADDING.match(text, found[1]).end()
+    return end if wanted == size and not digits.match(text, end) and _is_key(data) else None
+
+
+def _bare_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each key in base64 or hex, with or without lines around it."""
+    for starts, digits, in_hex in ((_BASE64_STARTS, _BASE64_DIGITS, False), (_HEX_STARTS, _HEX_DIGITS, True)):
+        for pattern in starts:
+            end = 0
+            for m in pattern.finditer(text):
+                start = m.start()
+                inside = start and digits.match(text, start - 1) and text[max(0, start - 2):start] not in ("\\n", "\\r")
+                if start >= end and not inside and (found := _key_end(text, start, in_hex)):
+                    end = found
+                    yield start, end
+
+
 def _is_signed_token(text: str) -> bool:
     try:
         header, claims = (json.loads(_decode64(part) or b"") for part in text.split(".")[:2])
@@ -117,15 +209,11 @@ def secrets_in(text: str | None) -> list[tuple[str, int, int]]:
         return []
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
-    for m in _HEX.finditer(text):
-        found.append(("hex", *m.span()))
-        if len(m[0]) % 2 == 0 and _is_key(bytes.fromhex(m[0])):
-            found.append(("key", *m.span()))
+    found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     found += [("signed", *m.span()) for m in _SIGNED.finditer(text) if _is_signed_token(m[0])]
-    armored = [m.span() for m in _ARMORED.finditer(text) if _is_key(_decode64(m[1]))]
+    armored = [m.span() for m in _ARMORED.finditer(text) if _is_armored_key(m[1])]
     found += [("key", *span) for span in armored]
-    found += [("key", *m.span()) for m in _BASE64.finditer(text)
-              if not any(a <= m.start() < b for a, b in armored) and _is_key(_decode64(m[0]))]
+    found += [("key", *span) for span in _bare_keys(text) if not any(a <= span[0] < b for a, b in armored)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 

@@ -45,6 +45,40 @@ def test_secrets_need_the_structure_they_claim():
     assert credentials.redact("a password=abcdef b") == "a [SECRET] b"
 
 
+def _field(tag: int, *parts: bytes) -> bytes:
+    """A tagged field with its length in two bytes."""
+    body = b"".join(parts)
+    return bytes([tag, 0x82]) + len(body).to_bytes(2, "big") + body
+
+
+def _lines(text: str, width: int = 64) -> list[str]:
+    return [text[i:i + width] for i in range(0, len(text), width)]
+
+
+def test_keys_are_found_however_they_are_written():
+    # All keys here are made up for the test: right structure, meaningless numbers.
+    number = _field(2, bytes(range(1, 100)))
+    rsa, dsa = (_field(0x30, b"\x02\x01\x00", *[number] * n) for n in (8, 5))
+    by_password = _field(0x30, _field(0x30, b"\x06\x09" + bytes.fromhex("2a864886f70d01050d"), _field(0x30)), _field(4, bytes(96)))
+    digest = _field(0x30, _field(0x30, b"\x06\x09" + bytes.fromhex("608648016503040201")), _field(4, bytes(96)))
+    strings = [len(x).to_bytes(4, "big") + x for x in (b"none", b"none", b"", b"p" * 51, b"s" * 136)]
+    newer = b"openssh-key-v1\0" + b"".join([*strings[:3], b"\0\0\0\1", *strings[3:]])
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    cipher = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC," + "0A" * 16, ""]
+    rsa_lines = _lines(base64.b64encode(rsa).decode())
+    written = ["\\n".join([begin, *rsa_lines, end]), "\n".join([begin, *cipher, *_lines(base64.b64encode(bytes(608)).decode()), end]),
+               "\r\n".join(rsa_lines), "\\n".join(rsa_lines), rsa.hex().upper(), "\n".join(_lines(rsa.hex().upper(), 60))]
+    for key in (rsa, dsa, by_password, newer):
+        text = base64.b64encode(key).decode()
+        written += [text, "\n".join(_lines(text)), "\n".join([begin, *_lines(text), end])]
+    for text in written:
+        around = f"made up: {text}\nand more words"
+        assert [x for x in credentials.secrets_in(around) if x[0] == "key"] == [("key", 9, 9 + len(text))], text
+        assert credentials.redact(around) == "made up: [SECRET]\nand more words"
+    for text in (base64.b64encode(digest).decode(), "\n".join(rsa_lines[:-1]), "\n".join([begin, *rsa_lines[1:], end])):
+        assert credentials.secrets_in(text) == []
+
+
 def test_encoder_gives_the_tokenizers_ids():
     encoder = TextEncoder(default_tokenizer_file())
     for text in ["it's  a\n\n b", "x  y", "déjà-vu 12a3 ,,", " lead", "trail \t ", "a\n\nÉté\tb\rœuvre é́", *_texts(3, 50)]:
