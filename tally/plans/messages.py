@@ -32,10 +32,6 @@ KEYWORD = "storm"
 TERM = "rain"
 RANGE_START = datetime.datetime(2026, 3, 5, tzinfo=datetime.timezone.utc)
 RANGE_END = datetime.datetime(2026, 3, 6, tzinfo=datetime.timezone.utc)
-# Messages arrive up to two days after they are written; windows stay open
-# for this long after the newest creation time seen, then their state is
-# dropped.
-LATENESS = "3 days"
 
 
 def message_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -157,17 +153,16 @@ def message_hashtag_counts(spark: SparkSession, tables: str) -> DataFrame:
     return drain_counts(spark, counts, ["hashtag"], ["n"], "message-hashtag-counts")
 
 
-def message_hashtag_counts_hourly(spark: SparkSession, tables: str,
-                                  lateness: str = LATENESS) -> DataFrame:
+def message_hashtag_counts_hourly(spark: SparkSession, tables: str) -> DataFrame:
     """Hashtags per hour of creation: ``window_start, hashtag, n``.
 
-    An event-time window over ``created_at`` with a watermark: a late message
-    still lands in the hour it was written, as long as it arrives within
-    ``lateness`` of the newest message seen; the feed's messages arrive at
-    most two days late. Older hours leave the state store, so a live job's
-    state stays bounded.
+    An event-time window over ``created_at``. A stored table's files need not
+    be in time order, so no hour is closed before all of them are read: every
+    message lands in the hour it was written. A live job gives
+    :func:`feed.hashtag_counts_by_hour` a watermark delay instead, which keeps
+    its state bounded.
     """
-    counts = feed.hashtag_counts_by_hour(message_stream(spark, tables), lateness)
+    counts = feed.hashtag_counts_by_hour(message_stream(spark, tables))
     return drain_counts(spark, counts, ["window_start", "hashtag"], ["n"],
                         "message-hashtags-hourly")
 

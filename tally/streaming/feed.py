@@ -99,16 +99,19 @@ def word_occurrences(messages: DataFrame) -> DataFrame:
     return words(messages).filter(F.col("word") != "").select("word")
 
 
-def hashtag_counts_by_hour(messages: DataFrame, lateness: str) -> DataFrame:
+def hashtag_counts_by_hour(messages: DataFrame, lateness: str | None = None) -> DataFrame:
     """Hashtags counted per hour of creation: ``window_start, hashtag, n``.
 
     On a stream, ``lateness`` is the watermark delay. A message created
     within that delay of the newest creation time seen is always counted in
     its hour; hours older than the watermark leave the state store, which
     keeps a live job's state bounded. (Spark may still count a message later
-    than that, but does not promise to.)
+    than that, but does not promise to.) Without ``lateness`` every message is
+    counted and no hour leaves the state store.
     """
-    stamped = messages.withWatermark("created_at", lateness).select(
+    if lateness:
+        messages = messages.withWatermark("created_at", lateness)
+    stamped = messages.select(
         "created_at", F.posexplode(java_split("text", " ")).alias("position", "word"))
     tags = stamped.filter(F.col("word").startswith("#"))
     counts = (tags.groupBy(F.window("created_at", "1 hour").alias("w"),
