@@ -37,13 +37,14 @@ BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split())
 MAIN = frozenset(("article", "main"))
-# Elements, roles and words in class or id that name something other than the text.
+# Elements, roles and whole names in class or id that name something other than the text.
 OTHER_TAGS = frozenset("head nav footer aside form button select dialog menu object audio video canvas".split())
 OTHER_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
-OTHER_WORDS = frozenset(
+OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo sidebar menu nav navbar navigation "
-    "breadcrumb breadcrumbs footer cookie cookies consent notice popup modal comment comments disqus replies "
-    "related share sharing social newsletter subscribe widget".split())
+    "breadcrumb breadcrumbs footer cookie cookies consent popup modal comment comments disqus replies related share "
+    "sharing social newsletter subscribe site-footer main-navigation site-navigation cookie-banner cookie-notice "
+    "comments-area comment-list disqus_thread related-posts share-buttons social-share".split())
 # These belong to the text inside an article, where they hold its heading.
 HEADERS = frozenset(("header", "masthead", "banner"))
 
@@ -60,7 +61,7 @@ class Block(NamedTuple):
 
 def _element(tag: str, attributes: str, in_main: bool) -> tuple[str, bool]:
     """An element's label, and whether it holds something other than the text."""
-    other, words = tag in OTHER_TAGS, set()
+    other, words, names = tag in OTHER_TAGS, set(), set()
     if attributes and not attributes.isspace():
         for name, value in _ATTRIBUTE.findall(attributes):
             if name.lower() == "role":
@@ -69,24 +70,30 @@ def _element(tag: str, attributes: str, in_main: bool) -> tuple[str, bool]:
                 other = True
             else:
                 words.update(_NAME_WORD.findall(value.lower()))
+                names.update(value.strip("\"'").lower().split())
     if tag not in MAIN and tag not in ("body", "html"):
-        other |= not words.isdisjoint(OTHER_WORDS)
-        other |= not in_main and (tag in HEADERS or not words.isdisjoint(HEADERS))
+        other |= not names.isdisjoint(OTHER_NAMES)
+        other |= not in_main and (tag in HEADERS or not names.isdisjoint(HEADERS))
     return ".".join((tag, *sorted(words))), other
 
 
 def page_blocks(html: str | None) -> list[Block]:
-    """The blocks of text outside elements that name another role, in page order."""
+    """The blocks of text outside elements that name another role, in page order.
+
+    If such an element holds the page's only article, the article counts all the same.
+    """
     html = html or ""
-    open_tags: list[tuple[str, str, bool, bool]] = []  # tag, label, other, in main
-    found: list[Block] = []
+    open_tags: list[tuple[str, str, bool, int]] = []  # tag, label, other, article
+    found: list[tuple[int, Block]] = []
+    held = 0  # articles inside elements that name another role, numbered from 1; -1 is any other article
     text: list[str] = []
     at = 0
 
     def close_block() -> None:
         if text:
             if joined := " ".join(unescape("".join(text)).split()):
-                found.append(Block(tuple(x[1] for x in open_tags), bool(open_tags) and open_tags[-1][3], joined))
+                article = open_tags[-1][3] if open_tags else 0
+                found.append((article, Block(tuple(x[1] for x in open_tags), article != 0, joined)))
             text.clear()
 
     def close_to(tags, within) -> None:
@@ -116,15 +123,25 @@ def page_blocks(html: str | None) -> list[Block]:
             close_to(("p",), BLOCKS - {"p"})
         if tag in ("li", "tr", "td", "th", "dt", "dd"):
             close_to((tag,), ("ul", "ol", "table", "dl"))
-        _, _, other, in_main = open_tags[-1] if open_tags else ("", "", False, False)
-        label, named_other = _element(tag, mark["attributes"], in_main)
+        _, _, other, article = open_tags[-1] if open_tags else ("", "", False, 0)
+        label, named_other = _element(tag, mark["attributes"], article != 0)
         if named_other and not other:
             close_block()
-        open_tags.append((tag, label, other or named_other, in_main or tag in MAIN))
+        if tag in MAIN and not article:
+            held += other
+            other, article = False, held if other else -1
+        open_tags.append((tag, label, other or named_other, article))
     if not (open_tags and open_tags[-1][2]):
         text.append(html[at:])
     close_block()
-    return found
+    only = held == 1 and all(article >= 0 for article, _ in found)
+    return [block for article, block in found if article <= 0 or only]
+
+
+def _candidates(html: str | None) -> list[Block]:
+    """The blocks of the article, or else all."""
+    blocks = page_blocks(html)
+    return [block for block in blocks if block.in_main] or blocks
 
 
 def branches(html: str | None) -> list[tuple[str, int, int]]:
@@ -144,11 +161,8 @@ def branches(html: str | None) -> list[tuple[str, int, int]]:
 
 def main_text(html: str | None, template: frozenset[str] = frozenset()) -> str:
     """The article, or else all blocks that lie in no branch of ``template``."""
-    blocks = page_blocks(html)
-    article = [block.text for block in blocks if block.in_main]
-    return "\n".join(article or (
-        block.text for block in blocks
-        if not template or not any("/".join(block.path[:depth]) in template for depth in range(1, len(block.path) + 1))))
+    return "\n".join(block.text for block in _candidates(html) if block.in_main or not template or not any(
+        "/".join(block.path[:depth]) in template for depth in range(1, len(block.path) + 1)))
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
