@@ -2,11 +2,12 @@
 
 A page is cut into blocks of text, each with the path of elements around it.
 Elements that name their own role (navigation, footers, adverts, forms,
-comments) are left out. If a page marks its article, the article is the text.
-Otherwise its site decides: the trees of all pages of a host are merged, and
-each branch gets an importance from two entropies, of how it is built and of
-what it says. A branch that is built alike and says the same on page after page
-has an importance near zero and is removed.
+comments) are left out. If a page marks its article, only the article counts.
+Its site decides what else to leave out: the trees of all pages of a host are
+merged, and each branch gets an importance from two entropies, of how it is
+built and of what it says. A branch that is built alike and says the same on
+page after page has an importance near zero and is removed, inside an article
+too.
 """
 
 from __future__ import annotations
@@ -146,9 +147,7 @@ def _candidates(html: str | None) -> list[Block]:
 
 def branches(html: str | None) -> list[tuple[str, int, int]]:
     """Path, hash of the build and hash of the content of each branch that the site judges."""
-    blocks = page_blocks(html)
-    if any(block.in_main for block in blocks):
-        return []
+    blocks = _candidates(html)
     build: dict[str, int] = {}
     content: dict[str, int] = {}
     for block in blocks:
@@ -160,9 +159,14 @@ def branches(html: str | None) -> list[tuple[str, int, int]]:
 
 
 def main_text(html: str | None, template: frozenset[str] = frozenset()) -> str:
-    """The article, or else all blocks that lie in no branch of ``template``."""
-    return "\n".join(block.text for block in _candidates(html) if block.in_main or not template or not any(
-        "/".join(block.path[:depth]) in template for depth in range(1, len(block.path) + 1)))
+    """The article, or else all blocks, without those that lie in a branch of ``template``.
+
+    An article of which nothing would be left is kept: the site then has it on several pages.
+    """
+    blocks = _candidates(html)
+    kept = [block for block in blocks if not template or not any(
+        "/".join(block.path[:depth]) in template for depth in range(1, len(block.path) + 1))]
+    return "\n".join(block.text for block in kept or blocks if kept or block.in_main)
 
 
 def site_templates(pages: DataFrame) -> DataFrame:

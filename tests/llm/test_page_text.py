@@ -16,3 +16,12 @@ from tally.llm import html_text
     "<div><p>Text</p></div><div class=comments><article>one</article><article>two</article></div>"])
 def test_names_around_or_inside_an_article_do_not_drop_it(page):
     assert html_text.main_text(page) == "Text"
+
+
+def test_what_a_site_repeats_inside_its_articles_is_removed(spark):
+    page = "<article><div class=a>Read this on our site</div><p>Text {}</p></article>"
+    rows = [(i, "http://h/x", page.format(i)) for i in range(6)]
+    rows += [(10 + i, "http://copies/x", f"<p>{i}</p><article><p>Same text</p></article>") for i in range(4)]
+    found = {r.page_id: r.text for r in html_text.page_texts(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {**{i: f"Text {i}" for i in range(6)}, **{10 + i: "Same text" for i in range(4)}}
