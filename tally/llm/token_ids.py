@@ -48,7 +48,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._cache_size = cache_size
         self._known: dict[str, bytes] = {}

@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tally.llm import archives, credentials, decontaminate, gated_network, html_text, id_files, language_model
 from tally.llm import licenses, packing, quality, shingle_join
@@ -80,9 +81,10 @@ def test_keys_are_found_however_they_are_written():
 
 
 def test_encoder_gives_the_tokenizers_ids():
-    encoder = TextEncoder(default_tokenizer_file())
-    for text in ["it's  a\n\n b", "x  y", "déjà-vu 12a3 ,,", " lead", "trail \t ", "a\n\nÉté\tb\rœuvre é́", *_texts(3, 50)]:
-        whole = encoder._tokenizer.encode(text, add_special_tokens=False).ids
+    encoder, tokenizer = TextEncoder(default_tokenizer_file()), Tokenizer.from_file(default_tokenizer_file())
+    marked = ["one <|endoftext|> two", "é<|endoftext|>b  <|endoftext|>\n<|endoftext|><|endoftext|>", "a\u00a0<|endoftext|>"]
+    for text in [*marked, "it's  a\n\n b", "x  y", "déjà-vu 12a3 ,,", " lead", "trail \t ", "a\n\nÉté\tb\rœuvre é́", *_texts(3, 50)]:
+        whole = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
 
 
