@@ -253,33 +253,42 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return dealt.groupBy("component", "low", "high").applyInArrow(_join_slices, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_key, n_shingles, component_id`` for each row of ``doc_id, text``.
-
-    ``component_id`` is the smallest id that links lead to, the row's own
-    included. Rows without words are linked with nothing. Rows without an id are
-    linked but name no component. ``text_key`` tells rows that share an id apart.
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The columns of :func:`near_duplicates`, and the component's smallest class; null without words."""
     classes = document_classes(docs)
     joined = components(class_links(docs, classes)).withColumnRenamed("node", "class")
     members = classes.groupBy("class").agg(F.min("doc_id").alias("least")).filter("class is not null")
     members = members.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
     least = members.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = members.join(least, "component").select("class", "component_id")
+    named = members.join(least, "component").select("class", "component", "component_id")
     return classes.join(named, "class", "left").select(
         "doc_id", "text_key", "n_shingles",
-        F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+        F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "component")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component_id`` for each row of ``doc_id, text``.
+
+    ``component_id`` is the smallest id that links lead to, the row's own
+    included. Rows without words are linked with nothing. Rows without an id are
+    linked but name no component. ``text_key`` tells rows that share an id apart.
+    """
+    return _grouped(docs).drop("component")
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id names their component, each once, with all columns.
 
-    Rows without words and rows without an id stay.
+    Where no row of a component has an id, the one with the smallest text key
+    stays. Rows without words stay.
     """
-    stays = F.col("component_id").eqNullSafe(F.col("doc_id")) | F.col("doc_id").isNull()
-    kept = (near_duplicates(docs).filter(stays).groupBy("doc_id", "text_key").agg(F.count("*").alias("copies"))
-            .select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")))
+    nameless = F.when(F.col("doc_id").isNull(), F.col("component"))
+    kept = (_grouped(docs).filter(F.col("component_id").eqNullSafe(F.col("doc_id")))
+            .groupBy(F.col("doc_id").alias("kept_id"), nameless.alias("nameless"),
+                     F.when(nameless.isNull(), F.col("text_key")).alias("own_key"))
+            .agg(F.min("text_key").alias("kept_key"))
+            .select("kept_id", "kept_key", (F.col("kept_id").isNotNull() | F.col("nameless").isNotNull()).alias("once")))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"))
-    found = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key")), "left_semi")
-    once = found.filter("id is not null").dropDuplicates(["id", "key"])
-    return once.union(found.filter("id is null")).select("row.*")
+    found = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key")))
+    return found.filter("once").dropDuplicates(["id", "key"]).union(found.filter("not once")).select("row.*")

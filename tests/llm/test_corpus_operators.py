@@ -217,6 +217,15 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
     assert sorted(str(r.doc_id) for r in kept) == sorted(map(str, {*least.values()}))
 
 
+def test_groups_without_ids_keep_one_row_too(spark):
+    first, second, third = _texts(3, 120, 4)
+    rows = [(None, first), (None, first), (None, first + " more"), (7, second), (None, second), (None, second + " more"),
+            (None, third), (None, ""), (None, "")]
+    kept = [(r.doc_id, r.text) for r in shingle_join.one_per_group(spark.createDataFrame(rows, DOCS)).collect()]
+    assert len(kept) == 5 and sum(text.startswith(first) for _, text in kept) == 1
+    assert {(7, second), (None, third), (None, "")} <= {*kept} and kept.count((None, "")) == 2
+
+
 def test_gradients_match_differences():
     random_ = np.random.default_rng(1)
     weights = gated_network.new_weights(random_.integers(1, 50, 70).astype(float), 5)
