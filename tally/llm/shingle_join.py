@@ -12,8 +12,14 @@ lists the pairs of a group of copies:
    it, counting overlaps once for all sets below a node. Branches are left out
    that cannot reach the needed overlap, or hold only sets it is joined to already.
 
-Blocks beyond a size are cut into slices, and every two slices are joined in a
-task of their own, so a task's memory is bounded and no link is lost.
+Blocks beyond a size are cut into slices. Every slice is first joined with one
+slice of its block, which brings most copies together. Only sets that still
+stand apart from the block's largest component then meet all the others. A
+task's memory is bounded, no link is lost, and a large group of near copies
+takes work in proportion to its size.
+
+Shingles that stand in a hundredth of all sets would bring those sets into one
+task. They are known to be shared, so they go straight to the sets that hold them.
 """
 
 from __future__ import annotations
@@ -31,8 +37,10 @@ from tally.llm.tables import stored
 
 WORDS = 5
 PERCENT = 75
-SHINGLES_PER_BUCKET = 2_000_000
+SHINGLES_PER_BUCKET = 4_000_000
 SETS_PER_SLICE = 2048
+COMMON_SHARE = 0.01
+MOST_COMMON = 100_000  # further common shingles are looked for like all others
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -56,27 +64,65 @@ def _class_of(found: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64))
 
 
-def document_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_key, n_shingles, class`` of each row; class is null without words."""
+def _common(sets: list[np.ndarray]) -> pa.RecordBatch:
+    """One row on the shingles that stand in many of the sets, with the number of sets."""
+    values, counts = np.unique(np.concatenate(sets), return_counts=True)
+    many = counts >= max(2, COMMON_SHARE / 2 * len(sets))
+    nothing = [pa.nulls(1, pa.int64())] * 4
+    return pa.RecordBatch.from_arrays(
+        [*nothing, pa.array([values[many].astype(np.int64)], pa.list_(pa.int64())),
+         pa.array([counts[many]], pa.list_(pa.int64())), pa.array([len(sets)], pa.int64())], _SIGNED)
+
+
+_SIGNED = ["doc_id", "text_key", "n_shingles", "class", "common", "counts", "sets"]
+
+
+def document_classes(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """``doc_id, text_key, n_shingles, class`` of each row, and the sorted most common shingles.
+
+    ``class`` is null without words.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        sets: list[np.ndarray] = []
         for batch in batches:
             sizes, classes = [], []
             for text in batch.column(2).to_pylist():
                 found = shingles(text)
+                name = _class_of(found) if len(found) else None
                 sizes.append(len(found))
-                classes.append(_class_of(found) if len(found) else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64())],
-                ["doc_id", "text_key", "n_shingles", "class"])
+                classes.append(name)
+                if name is not None and name not in seen:
+                    seen.add(name)
+                    sets.append(found)
+            nothing = [pa.nulls(len(batch), x) for x in (pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
+                                              pa.array(classes, pa.int64()), *nothing], _SIGNED)
+            if sum(map(len, sets)) >= SHINGLES_PER_BUCKET:
+                yield _common(sets)
+                sets = []
+        if sets:
+            yield _common(sets)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    return stored(rows.mapInArrow(sign, "doc_id bigint, text_key bigint, n_shingles bigint, class bigint"),
-                  "document-classes")
-
-
-def _postings(docs: DataFrame, buckets: int) -> DataFrame:
-    """The classes' shingles by bucket, packed: shingles, classes, shingles per class."""
+    signed = stored(rows.mapInArrow(sign, "doc_id bigint, text_key bigint, n_shingles bigint, class bigint, "
+                                          "common array<bigint>, counts array<bigint>, sets bigint"), "document-classes")
+    many = signed.filter("sets is not null")
+    least = COMMON_SHARE * (many.agg(F.sum("sets")).first()[0] or 0)
+    common = (many.select(F.explode(F.arrays_zip("common", "counts")).alias("x")).groupBy("x.common")
+              .agg(F.sum("x.counts").alias("n")).filter(F.col("n") >= least)
+              .orderBy(F.desc("n"), "common").limit(MOST_COMMON))
+    return (signed.filter("sets is null").select(*_SIGNED[:4]),
+            np.sort(np.array([x.common for x in common.collect()], np.int64).view(np.uint64)))
+
+
+def _postings(docs: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
+    """The classes' shingles by bucket, packed: shingles, classes, shingles per class.
+
+    Common shingles stand as their place in ``common``, in the negative buckets,
+    which are dealt by class.
+    """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -84,14 +130,18 @@ def _postings(docs: DataFrame, buckets: int) -> DataFrame:
         classes: list[int] = []
 
         def flush() -> pa.RecordBatch:
-            found = np.concatenate(sets)
+            found, names = np.concatenate(sets), np.array(classes, "<i8")
             owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-            bucket = (found >> np.uint64(32)) % np.uint64(buckets)
+            bucket = ((found >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+            if len(common):
+                place = np.minimum(np.searchsorted(common, found), len(common) - 1)
+                known = common[place] == found
+                bucket[known] = -1 - names[owner[known]] % buckets
+                found[known] = place[known]
             order = np.argsort(bucket, kind="stable")
             found, owner, bucket = found[order].astype("<u4"), owner[order], bucket[order]
-            names, rows = np.array(classes, "<i8"), []
-            cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
-            for a, b in zip(cuts, cuts[1:]):
+            rows = []
+            for a, b in _runs(bucket):
                 owners, counts = np.unique(owner[a:b], return_counts=True)
                 rows.append((int(bucket[a]), found[a:b].tobytes(), names[owners].tobytes(),
                              counts.astype("<u4").tobytes()))
@@ -99,7 +149,7 @@ def _postings(docs: DataFrame, buckets: int) -> DataFrame:
             classes.clear()
             return pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))],
-                ["bucket", "shingles", "classes", "counts"])
+                ["bucket", "shingles", "classes", "lengths"])
 
         size = 0
         for batch in batches:
@@ -118,31 +168,65 @@ def _postings(docs: DataFrame, buckets: int) -> DataFrame:
         if sets:
             yield flush()
 
-    return docs.select("text").mapInArrow(post, "bucket bigint, shingles binary, classes binary, counts binary")
+    return docs.select("text").mapInArrow(post, "bucket bigint, shingles binary, classes binary, lengths binary")
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Of one bucket, the shingles that stand in several classes, listed by class."""
+def _runs(values: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of equal values."""
+    cuts = np.flatnonzero(values[1:] != values[:-1]) + 1
+    return list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(values)])) if len(values) else []
+
+
+def _unpacked(rows: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of packed rows, and the class of each."""
+    found, classes, lengths = (np.frombuffer(b"".join(rows[name]), kind) for name, kind in
+                               (("shingles", "<u4"), ("classes", "<i8"), ("lengths", "<u4")))
+    return found, np.repeat(classes, lengths)
+
+
+def _shared(table: pa.Table, buckets: int) -> pa.Table:
+    """Of one bucket, the shingles that stand in several classes, packed by group of classes."""
     rows = table.to_pydict()
-    found = np.frombuffer(b"".join(rows["shingles"]), "<u4")
-    owner = np.repeat(np.frombuffer(b"".join(rows["classes"]), "<i8"), np.frombuffer(b"".join(rows["counts"]), "<u4"))
-    order = np.argsort(found, kind="stable")
-    found, owner = found[order], owner[order]
-    same = found[1:] == found[:-1]
-    several = np.append(same, False) | np.insert(same, 0, False)
-    found, owner = found[several], owner[several]
+    bucket = rows["bucket"][0]
+    found, owner = _unpacked(rows)
+    if bucket >= 0:
+        order = np.argsort(found, kind="stable")
+        found, owner = found[order], owner[order]
+        same = found[1:] == found[:-1]
+        several = np.append(same, False) | np.insert(same, 0, False)
+        found, owner = found[several], owner[several]
     order = np.lexsort((owner, found))
     found, owner = found[order], owner[order]
     first = np.ones(len(found), bool)  # a class comes once from each task that met it
     first[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
     found, owner = found[first], owner[first]
-    _, number, count = np.unique(found, return_inverse=True, return_counts=True)
-    count = count[number]
+    count = np.full(len(found), 2 ** 32 - 1, "<u4")
+    if bucket >= 0:
+        _, number, counts = np.unique(found, return_inverse=True, return_counts=True)
+        count = counts[number].astype("<u4")
+        found, owner, count = found[count > 1], owner[count > 1], count[count > 1]
+    order = np.lexsort((owner, owner % buckets))
+    found, owner, count = found[order], owner[order], count[order]
+    packed = []
+    for a, b in _runs(owner % buckets):
+        classes, lengths = np.unique(owner[a:b], return_counts=True)
+        packed.append((int(owner[a] % buckets), max(bucket, -1), found[a:b].tobytes(), classes.tobytes(),
+                       lengths.astype("<u4").tobytes(), count[a:b].tobytes()))
+    return pa.Table.from_arrays(
+        [pa.array(x, t) for x, t in zip(zip(*packed) if packed else [()] * 6, [pa.int64()] * 2 + [pa.binary()] * 4)],
+        ["part", "bucket", "shingles", "classes", "lengths", "counts"])
+
+
+def _by_class(table: pa.Table) -> pa.Table:
+    """The shared shingles of each class of a group, and in how many classes each stands."""
+    rows = table.to_pydict()
+    found, owner = _unpacked(rows)
+    count = np.frombuffer(b"".join(rows["counts"]), "<u4")
+    found = found + np.repeat(np.array(rows["bucket"]) << 32, [len(x) // 4 for x in rows["shingles"]])
     order = np.argsort(owner, kind="stable")
-    order = order[count[order] > 1]
-    found, owner, count = found[order].astype(np.int64) + (rows["bucket"][0] << 32), owner[order], count[order]
-    starts = np.flatnonzero(np.insert(owner[1:] != owner[:-1], 0, True)) if len(owner) else np.zeros(0, np.int64)
-    offsets = pa.array(np.append(starts, len(owner)).astype(np.int32))
+    found, owner, count = found[order], owner[order], count[order]
+    starts = [a for a, _ in _runs(owner)]
+    offsets = pa.array([*starts, len(owner)], pa.int32())
     return pa.table({"class": pa.array(owner[starts]),
                      "shingles": pa.ListArray.from_arrays(offsets, pa.array(found)),
                      "counts": pa.ListArray.from_arrays(offsets, pa.array(count.astype(np.int64)))})
@@ -206,13 +290,19 @@ class PrefixTree:
         self._mask[own] = False
 
 
-def linked_sets(names: list[int], sizes: np.ndarray, sets: list[np.ndarray], counts: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that join the same sets as all links of similar sets do."""
+def linked_sets(names: list[int], sizes: np.ndarray, sets: list[np.ndarray], counts: list[np.ndarray],
+                joined: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that join the same sets as all links of similar sets do.
+
+    Sets with the same number in ``joined`` are known to be joined.
+    """
     values, at = np.unique(np.concatenate(sets), return_index=True)
     order = np.lexsort((values, -np.concatenate(counts)[at]))
     place = np.empty(len(values), np.int64)
     place[order] = np.arange(len(values))  # common shingles first, so that beginnings are shared
     tree = PrefixTree([np.sort(place[np.searchsorted(values, x)]) for x in sets], sizes, len(values))
+    if joined is not None:
+        tree.group = np.unique(joined[tree.order], return_inverse=True)[1]
     for i in range(len(sets)):
         tree.join(i)
     first = {}
@@ -222,18 +312,56 @@ def linked_sets(names: list[int], sizes: np.ndarray, sets: list[np.ndarray], cou
 
 def _join_slices(table: pa.Table) -> pa.Table:
     sets, counts = ([np.array(x, np.int64) for x in table[name].to_pylist()] for name in ("shingles", "counts"))
-    links = linked_sets(table["class"].to_pylist(), table["n_shingles"].to_numpy(), sets, counts)
+    links = linked_sets(table["class"].to_pylist(), table["n_shingles"].to_numpy(), sets, counts,
+                        table["joined"].to_numpy())
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
+def _meet(sets: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Join the sets of each cell; ``dealt`` has ``class, joined, component`` and the class's ``cells``."""
+    rows = sets.join(dealt.withColumn("cell", F.explode("cells")).drop("cells"), "class")
+    return rows.groupBy("component", "cell").applyInArrow(_join_slices, "a bigint, b bigint")
+
+
+def _block_links(sets: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Links between the sets of each block (``class, component``)."""
+    def slice_of(count: str) -> F.Column:
+        return F.pmod(F.xxhash64("class"), F.col(count)).cast("int")
+
+    slices = blocks.groupBy("component").agg(F.ceil(F.count("*") / SETS_PER_SLICE).cast("int").alias("slices"))
+    dealt = blocks.join(slices, "component").withColumn("own", slice_of("slices"))
+    every = F.expr("transform(sequence(0, slices - 1), x -> struct(0 as rest, x as own))")
+    here = F.array(F.struct(F.lit(0).alias("rest"), "own"))
+    links = stored(_meet(sets, dealt.select("class", F.col("class").alias("joined"), "component",
+                                            F.when(F.col("own") == 0, every).otherwise(here).alias("cells"))), "links")
+    large = dealt.filter("slices > 2")
+    if large.isEmpty():
+        return links
+
+    joined = components(links).select(F.col("node").alias("class"), F.col("component").alias("joined"))
+    state = large.join(joined, "class", "left").withColumn("joined", F.coalesce("joined", "class"))
+    largest = (state.groupBy("component", "joined").count().groupBy("component")
+               .agg(F.max_by("joined", F.struct("count", "joined")).alias("largest"), F.sum("count").alias("all"),
+                    F.max("count").alias("most"))
+               .filter(F.col("all") > F.col("most"))
+               .select("component", "largest", F.ceil((F.col("all") - F.col("most")) / SETS_PER_SLICE).cast("int")
+                       .alias("rests")))
+    state = state.join(largest, "component").withColumn("rest", slice_of("rests"))
+    others = F.expr("transform(sequence(0, rests - 1), x -> struct(x as rest, own))")
+    every = F.expr("transform(sequence(0, slices - 1), x -> struct(rest, x as own))")
+    return links.union(_meet(sets, state.select(
+        "class", "joined", "component",
+        F.when(F.col("joined") == F.col("largest"), others).otherwise(F.array_union(others, every)).alias("cells"))))
+
+
+def class_links(docs: DataFrame, classes: DataFrame, common: np.ndarray) -> DataFrame:
     """``a, b``: links that connect the classes of ``classes`` as all their links do."""
     total = classes.groupBy("class").agg(F.first("n_shingles").alias("n_shingles")).filter("class is not null")
     buckets = max(1, -(-(total.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_BUCKET))
-    shared = (_postings(docs, buckets).groupBy("bucket")
-              .applyInArrow(_shared, "class bigint, shingles array<bigint>, counts array<bigint>")
-              .groupBy("class").agg(F.flatten(F.collect_list("shingles")).alias("shingles"),
-                                    F.flatten(F.collect_list("counts")).alias("counts")))
+    packed = "bucket bigint, shingles binary, classes binary, lengths binary, counts binary"
+    shared = (_postings(docs, buckets, common).groupBy("bucket")
+              .applyInArrow(lambda table: _shared(table, buckets), f"part bigint, {packed}")
+              .groupBy("part").applyInArrow(_by_class, "class bigint, shingles array<bigint>, counts array<bigint>"))
     sets = stored(shared.join(total, "class").filter(100 * F.size("shingles") >= PERCENT * F.col("n_shingles")),
                   "shingle-sets")
 
@@ -243,20 +371,13 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         f"slice(array_sort(arrays_zip(counts, shingles)), 1, {first_places})")["shingles"]).alias("shingle"))
     meeting = rare.groupBy("shingle").agg(F.min("class").alias("b"), F.count("*").alias("n")).filter("n > 1")
     blocks = components(rare.join(meeting, "shingle").select(F.col("class").alias("a"), "b"))
-
-    slices = blocks.groupBy("component").agg(F.ceil(F.count("*") / SETS_PER_SLICE).cast("int").alias("slices"))
-    own = F.pmod(F.xxhash64("class"), F.col("slices")).cast("int")
-    dealt = (sets.join(blocks.withColumnRenamed("node", "class"), "class").join(slices, "component")
-             .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-             .select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "class", "n_shingles", "shingles", "counts"))
-    return dealt.groupBy("component", "low", "high").applyInArrow(_join_slices, "a bigint, b bigint")
+    return _block_links(sets, blocks.withColumnRenamed("node", "class"))
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
     """The columns of :func:`near_duplicates`, and the component's smallest class; null without words."""
-    classes = document_classes(docs)
-    joined = components(class_links(docs, classes)).withColumnRenamed("node", "class")
+    classes, common = document_classes(docs)
+    joined = components(class_links(docs, classes, common)).withColumnRenamed("node", "class")
     members = classes.groupBy("class").agg(F.min("doc_id").alias("least")).filter("class is not null")
     members = members.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
     least = members.groupBy("component").agg(F.min("least").alias("component_id"))

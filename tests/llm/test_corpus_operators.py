@@ -193,8 +193,11 @@ def test_benchmark_hits_match_brute_force(spark, per_block):
         assert (row.n_words, row.n_hit, row.n_items) == (len(words), len(hit), len(owners))
 
 
-def test_near_duplicates_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(shingle_join, "SETS_PER_SLICE", 7)  # so that a block is cut into slices
+@pytest.mark.parametrize("per_slice, per_bucket, common", [(7, 4_000_000, 100_000), (3, 300, 0), (2, 1000, 9)])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, per_slice, per_bucket, common):
+    monkeypatch.setattr(shingle_join, "SETS_PER_SLICE", per_slice)  # so that a block is cut into slices
+    monkeypatch.setattr(shingle_join, "SHINGLES_PER_BUCKET", per_bucket)
+    monkeypatch.setattr(shingle_join, "MOST_COMMON", common)
     chance, docs = random.Random(11), list(ODD)
     for group, text in enumerate(_texts(4, 120)):
         for copy in range(12):
