@@ -4,8 +4,8 @@ Texts are lower-cased and cut into words of ASCII letters, digits and any
 other non-ASCII characters. Every ten consecutive words of a benchmark item are
 a pattern. The search looks at the last words of a window first: a table says
 how far the window can move before those words could end a pattern, so most
-positions are never looked at. Where the shift is zero, the patterns that end
-so are compared word by word.
+positions are never looked at. Where the shift is zero, the hash of the window
+picks the pattern it is compared with word by word.
 """
 
 from __future__ import annotations
@@ -56,9 +56,8 @@ class PatternSearch:
                 continue
             start = end - self.length
             window = tuple(words[start:end])
-            for pattern, items in self.ending[key].items():
-                if pattern == window:
-                    yield start, items
+            if items := self.ending[key].get(window):
+                yield start, items
             end += 1
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import archives, credentials, decontaminate, html_text, id_files, packing, quality
+from tally.llm import archives, bag_search, credentials, decontaminate, html_text, id_files, packing, quality, segment_search
 from tally.llm import language_model as language_model_operator
 from tally.llm import shingle_join as shingle_join_operator
 from tally.llm.tables import read
@@ -60,3 +60,15 @@ def language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents", "doc_id", "text")
     checksum = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
     return language_model_operator.document_scores(docs.withColumn("held_out", checksum % 7 == 2))
+
+
+def lexical_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty best documents for every benchmark item."""
+    return bag_search.search(read(spark, tables_dir, "documents", "doc_id", "text"),
+                             read(spark, tables_dir, "benchmark", "item_id", "text"))
+
+
+def vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best vectors for every fiftieth one."""
+    rows = read(spark, tables_dir, "embeddings", "vec_id", "embedding")
+    return segment_search.search(rows.filter("vec_id % 50 = 0"), rows)
