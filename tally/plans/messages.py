@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.session import table_path, work_path
-from tally.sources.messages import read_message_stream, stream_message_table
+from tally.sources.messages import MESSAGE_SCHEMA, read_json_stream, read_message_stream, stream_message_table
 from tally.streaming import feed, runs
 
 KEYWORD = "storm"
 TERM = "rain"
 RANGE_START = datetime.datetime(2026, 3, 5, tzinfo=datetime.timezone.utc)
+SESSION_GAP_SECONDS = 30 * 60
 RANGE_END = datetime.datetime(2026, 3, 6, tzinfo=datetime.timezone.utc)
 
 
@@ -97,6 +98,62 @@ def ingest_folder(spark: SparkSession, folder: str, out: str, checkpoint: str,
     return ingest(spark, read_message_stream(spark, folder, file_format=file_format), out, checkpoint)
 
 
+def run_json_ingest(spark: SparkSession, folder: str, out: str, checkpoint: str, file_pattern: str = "*.json",
+                    max_files_per_trigger: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
+    """Keep a message table current from the JSON files that land in ``folder``.
+
+    ``out/messages`` holds each message once. The ids stored so far are kept in
+    the stream's saved state, so a copy adds no row however late it comes, also
+    after a restart. ``out/broken`` holds the lines that are no JSON object of
+    the declared types or have no id, with their file; they don't stop the feed.
+    A later call with the same folders goes on where the last one stopped. The
+    number of state partitions is fixed by the first call.
+    """
+    feed_lines = read_json_stream(spark, folder, file_pattern, max_files_per_trigger)
+    whole = F.col("broken").isNull() & F.col("message_id").isNotNull()
+    columns = [c for c in feed_lines.columns if c not in ("broken", "path")]
+    once = feed_lines.filter(whole).select(*columns).dropDuplicates(["message_id"])
+    broken = feed_lines.filter(~whole).select(
+        "path", F.coalesce("broken", F.to_json(F.struct(*columns))).alias("line"))
+    return [runs.to_table(stream, f"{out}/{name}", f"{checkpoint}/{name}", available_now)
+            for name, stream in (("messages", once), ("broken", broken))]
+
+
+def read_ingested(spark: SparkSession, out: str) -> DataFrame:
+    """The messages stored by :func:`run_json_ingest`."""
+    return runs.read_table(spark, f"{out}/messages", MESSAGE_SCHEMA)
+
+
+def read_broken(spark: SparkSession, out: str) -> DataFrame:
+    """The lines set apart by :func:`run_json_ingest`."""
+    return runs.read_table(spark, f"{out}/broken", "path STRING, line STRING")
+
+
+def run_author_sessions(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
+                        gap_seconds: int = SESSION_GAP_SECONDS, available_now: bool = True) -> StreamingQuery:
+    """Keep the spans of time in which each author wrote at ``out``, copies of a message left out."""
+    return runs.summaries_to_table(stream.dropDuplicates(["message_id"]),
+                                   lambda batch: feed.activity_spans(batch, gap_seconds),
+                                   out, checkpoint, available_now)
+
+
+def read_author_sessions(spark: SparkSession, out: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of all messages that :func:`run_author_sessions` has seen."""
+    return feed.sessions(spark.read.option("basePath", out).parquet(out), gap_seconds)
+
+
+def message_author_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions of continuous activity per author: start, end and number of messages.
+
+    A session ends when its author writes nothing for half an hour. Sessions are
+    put together from all spans when they are read, so a late message counts
+    where it was written and may join two sessions.
+    """
+    folder = work_path(spark, "author-sessions")
+    run_author_sessions(spark, message_stream(spark, tables), f"{folder}/spans", f"{folder}/checkpoint")
+    return read_author_sessions(spark, f"{folder}/spans")
+
+
 def message_stream_text(spark: SparkSession, tables: str) -> DataFrame:
     """The text of every arrived message."""
     return drain(spark, feed.texts(message_stream(spark, tables)), "message-text")

@@ -83,3 +83,14 @@ stamped AS (
 SELECT window_start, word AS hashtag, count(*) AS n FROM stamped
 WHERE starts_with(word, '#') GROUP BY window_start, word
 """
+
+MESSAGE_AUTHOR_SESSIONS_SQL = """
+WITH once AS (SELECT DISTINCT message_id, user_name, created_at FROM messages),
+marked AS (
+  SELECT *, CASE WHEN created_at < lag(created_at) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS first
+  FROM once WINDOW w AS (PARTITION BY user_name ORDER BY created_at, message_id)),
+numbered AS (
+  SELECT *, sum(first) OVER (PARTITION BY user_name ORDER BY created_at, message_id) AS session FROM marked)
+SELECT user_name, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS messages
+FROM numbered GROUP BY user_name, session
+"""

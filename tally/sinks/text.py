@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.sources.marks import with_marks
+
 
 def _text(c) -> Column:
     col = F.col(c) if isinstance(c, str) else c
@@ -70,13 +72,13 @@ def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_text_lines(spark: SparkSession, folder: str, name: str = "line") -> DataFrame:
     """Read every line written under ``folder`` (compressed files included)."""
-    return spark.read.text(folder).select(F.col("value").alias(name))
+    return with_marks(spark.read.text(folder)).select(F.col("value").alias(name))
 
 
 def read_routed(spark: SparkSession, folder: str, bucket: str = "bucket") -> DataFrame:
     """Read a routed folder back as ``line`` and its bucket number."""
-    return (spark.read.schema(f"value STRING, {bucket} INT").text(folder)
-            .select(F.col("value").alias("line"), bucket))
+    return with_marks(spark.read.schema(f"value STRING, {bucket} INT").text(folder)).select(
+        F.col("value").alias("line"), bucket)
 
 
 def split_last_tab(line: str = "line") -> tuple[Column, Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.text import csv_fields
+from tally.sources.marks import with_marks
 
 
 def generated_names(n: int) -> list[str]:
@@ -42,7 +43,7 @@ def register_csv_folder(spark: SparkSession, folder: str, view: str, n_columns:
     columns are null. Quotes are honoured and a doubled quote inside
     quotes is one quote.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    lines = with_marks(spark.read.option("recursiveFileLookup", "true").text(folder))
     (lines.select(csv_fields("value", generated_names(n_columns)).alias("_row")).select("_row.*")
      .createOrReplaceTempView(view))
     return view

@@ -8,10 +8,14 @@ lines come from a Parquet table or from a folder of text files.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.session import table_path
+from tally.sources.marks import with_marks
 
 LINE_SCHEMA = "path STRING, offset BIGINT, value STRING"
 
@@ -26,14 +30,19 @@ def load_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_line_table(spark, table_path(tables_dir, name))
 
 
-def scan_text(spark: SparkSession, location: str) -> DataFrame:
-    """Read a text file, or every text file under a folder, one row per line.
+def exact_location(uri: str) -> str:
+    """The location that reads only the file with this URI, whatever its name holds."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(uri))
+
+
+def scan_text(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """Read text files, or every text file under a folder, one row per line.
 
     Returns ``path`` (the file's full URI) and ``value``. Markup is read as
     plain text; files stay splittable, so a large file is read by many tasks.
     """
-    return (spark.read.option("recursiveFileLookup", "true").text(location)
-            .select(F.col("_metadata.file_path").alias("path"), "value"))
+    return with_marks(spark.read.option("recursiveFileLookup", "true").text(location),
+                      F.col("_metadata.file_path").alias("path")).select("path", "value")
 
 
 def scan_text_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -47,10 +56,10 @@ def scan_text_lines(spark: SparkSession, location: str) -> DataFrame:
     shuffle keyed by split; a split is bounded in size, so a large file is
     spread over many small groups.
     """
-    raw = (spark.read.option("recursiveFileLookup", "true").text(location)
-           .select(F.col("_metadata.file_path").alias("path"),
-                   F.col("_metadata.file_block_start").alias("_start"),
-                   F.monotonically_increasing_id().alias("_row"), "value"))
+    raw = with_marks(spark.read.option("recursiveFileLookup", "true").text(location),
+                     F.col("_metadata.file_path").alias("path"),
+                     F.col("_metadata.file_block_start").alias("_start"),
+                     F.monotonically_increasing_id().alias("_row"))
     split = Window.partitionBy("path", "_start")
     index = F.col("_row") - F.min("_row").over(split)
     return raw.select("path", (F.col("_start") + index).alias("offset"), "value")
@@ -83,6 +92,5 @@ def write_line_files(lines: DataFrame, folder: str, mode: str = "overwrite",
 
 def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read back a folder written by :func:`write_line_files` as ``(path, value)``."""
-    return (spark.read.schema("value STRING, path STRING")
-            .option("basePath", folder).text(folder)
-            .select("path", "value"))
+    return with_marks(spark.read.schema("value STRING, path STRING")
+                      .option("basePath", folder).text(folder)).select("path", "value")

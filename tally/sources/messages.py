@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Declared schema of the feed. A stream never infers its schema.
 MESSAGE_SCHEMA = ("message_id BIGINT, created_at TIMESTAMP, received_at TIMESTAMP, "
@@ -34,6 +35,24 @@ def read_message_stream(spark: SparkSession, folder: str, file_pattern: str | No
     return reader.load(folder)
 
 
+def read_json_stream(spark: SparkSession, folder: str, file_pattern: str = "*.json",
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read JSON files (one object per line) that land in ``folder``, broken lines included.
+
+    Adds ``path``, the line's file, and ``broken``: the line as it stands, if it
+    is not a JSON object with the declared types; null for a whole message.
+    Times without a zone are UTC.
+    """
+    reader = (spark.readStream.schema(f"{MESSAGE_SCHEMA}, broken STRING").format("json")
+              .option("columnNameOfCorruptRecord", "broken").option("timeZone", "UTC")
+              .option("pathGlobFilter", file_pattern))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
+    return reader.load(folder).withColumn("path", F.col("_metadata.file_path"))
+
+
 def stream_message_table(spark: SparkSession, location: str) -> DataFrame:
     """Read a Parquet table, one file or a folder of part files, as a stream.
 

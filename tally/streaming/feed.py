@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.text import java_split
@@ -118,3 +118,33 @@ def hashtag_counts_by_hour(messages: DataFrame, lateness: str | None = None) ->
                            F.col("word").alias("hashtag"))
               .agg(F.count(F.lit(1)).alias("n")))
     return counts.select(F.col("w.start").alias("window_start"), "hashtag", "n")
+
+
+def activity_spans(messages: DataFrame, gap_seconds: int) -> DataFrame:
+    """Messages per author and time slot: ``user_name, slot, started, ended, messages``.
+
+    A slot is half as long as the gap that ends a session, so all messages of a
+    slot belong to one session. However much one author writes, the result has
+    one row per slot.
+    """
+    slot = F.floor(F.unix_micros("created_at") / F.lit(gap_seconds * 500_000))
+    return messages.groupBy("user_name", slot.alias("slot")).agg(
+        F.min("created_at").alias("started"), F.max("created_at").alias("ended"),
+        F.count(F.lit(1)).alias("messages"))
+
+
+def sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """``user_name, session_start, session_end, messages`` from all spans seen so far.
+
+    A message written less than ``gap_seconds`` after the author's previous one
+    belongs to its session. Spans of one slot may come from several batches.
+    """
+    whole = spans.groupBy("user_name", "slot").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("messages").alias("messages"))
+    in_order = Window.partitionBy("user_name").orderBy("slot")
+    pause = F.unix_micros("started") - F.unix_micros(F.lag("ended").over(in_order))
+    first = F.when(pause < gap_seconds * 1_000_000, 0).otherwise(1)
+    numbered = whole.withColumn("first", first).withColumn("session", F.sum("first").over(in_order))
+    return numbered.groupBy("user_name", "session").agg(
+        F.min("started").alias("session_start"), F.max("ended").alias("session_end"),
+        F.sum("messages").alias("messages")).drop("session")

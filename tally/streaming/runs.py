@@ -101,6 +101,21 @@ def counts_to_table(counts: DataFrame, folder: str, checkpoint: str, available_n
                           output_mode="update")
 
 
+def summaries_to_table(stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], folder: str, checkpoint: str,
+                       available_now: bool = True, interval: str = LIVE_INTERVAL) -> StreamingQuery:
+    """Write ``summarize(batch)`` of every micro-batch to ``folder/batch=<id>``.
+
+    A retried batch replaces its own folder. All summaries together are read
+    with ``spark.read.parquet(folder)``.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        summarize(batch).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    spark = stream.sparkSession
+    _start_empty(summarize(spark.createDataFrame([], stream.schema)), f"{folder}/batch=-1")
+    return for_each_batch(stream, write_batch, checkpoint, available_now, interval)
+
+
 def late_rows(query: StreamingQuery) -> int:
     """Rows that a finished aggregate left out because their window was closed.
 
