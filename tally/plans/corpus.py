@@ -12,10 +12,10 @@ need a global order are sorted once, at the end, with a range partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.functions.text import tokens, utf16_length
+from tally.functions.text import regex_matches, tokens, utf16_length
 from tally.operators.aggregate import (
     match_counts,
     match_rows,
@@ -179,3 +179,23 @@ def route_words_by_length(spark: SparkSession, tables: str, out: str | None = No
     """Word counts split into two folders: under six UTF-16 units (0), others (1)."""
     bucket = F.when(utf16_length("word") < 6, 0).otherwise(1)
     return _route(spark, tables, bucket, out, "words-by-length")
+
+
+def corpus_file_keywords(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that best set each file apart: frequent in it, and in few other files.
+
+    Words are runs of letters in lower case, outside markup. A word's score is its
+    count in the file times the logarithm of how rare files with it are; a word
+    of every file scores 0 and is left out.
+    """
+    lines = _corpus(spark, tables)
+    plain = F.regexp_replace("value", "<[^>]*>", "")
+    words = lines.select("path", F.explode(regex_matches(plain, r"\p{L}+")).alias("word"))
+    counts = words.groupBy("path", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    held = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = lines.agg(F.count_distinct("path").alias("total"))  # one row
+    scored = counts.join(held, "word").join(F.broadcast(total)).withColumn(
+        "score", F.round(F.col("n") * F.ln(F.col("total") / F.col("files")), 6)).filter("score > 0")
+    best_first = Window.partitionBy("path").orderBy(F.desc("score"), "word")
+    return (scored.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
+            .select("path", "rank", "word", "n", "score"))

@@ -84,3 +84,19 @@ CORPUS_FILE_WORD_COUNTS_SQL = f"""
 WITH {_TOKENS}
 SELECT path, word, count(*) AS n FROM tokens GROUP BY path, word
 """
+
+CORPUS_FILE_KEYWORDS_SQL = r"""
+WITH words AS (
+  SELECT path, lower(unnest(regexp_extract_all(regexp_replace(value, '<[^>]*>', '', 'g'), '\p{L}+'))) AS word
+  FROM corpus_lines),
+counts AS (SELECT path, word, count(*) AS n FROM words GROUP BY path, word),
+scored AS (
+  SELECT path, word, n,
+         round(n * ln((SELECT count(DISTINCT path) FROM corpus_lines)
+                      / count(*) OVER (PARTITION BY word)::DOUBLE), 6) AS score
+  FROM counts),
+ranked AS (
+  SELECT path, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank, word, n, score
+  FROM scored WHERE score > 0)
+SELECT * FROM ranked WHERE rank <= 10
+"""

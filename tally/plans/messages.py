@@ -25,7 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.session import table_path, work_path
-from tally.sources.messages import MESSAGE_SCHEMA, read_json_stream, read_message_stream, stream_message_table
+from tally.sources.messages import (
+    MESSAGE_SCHEMA,
+    read_json_stream,
+    read_message_stream,
+    read_messages,
+    stream_message_table,
+)
 from tally.streaming import feed, runs
 
 KEYWORD = "storm"
@@ -154,6 +160,24 @@ def message_author_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return read_author_sessions(spark, f"{folder}/spans")
 
 
+def message_delay_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """How late messages arrive, per UTC day of writing: ``day, n, median_delay, p99_delay, max_delay``.
+
+    Delays are in seconds; copies of a message count once. The number and the
+    longest delay are exact. The other two are delays of that day whose rank is
+    off by at most one in 10,000, from sketches gathered in every task.
+    """
+    once = read_messages(spark, table_path(tables, "messages")).dropDuplicates(["message_id"])
+    created = F.unix_micros("created_at")
+    day = F.date_from_unix_date(F.floor(created / F.lit(86_400_000_000)).cast("int"))
+    delays = once.select(day.alias("day"), (F.unix_micros("received_at") - created).alias("delay"))
+    found = delays.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("delay", [0.5, 0.99], 10_000).alias("ranked"),
+        F.max("delay").alias("longest"))
+    return found.select("day", "n", (F.col("ranked")[0] / 1e6).alias("median_delay"),
+                        (F.col("ranked")[1] / 1e6).alias("p99_delay"), (F.col("longest") / 1e6).alias("max_delay"))
+
+
 def message_stream_text(spark: SparkSession, tables: str) -> DataFrame:
     """The text of every arrived message."""
     return drain(spark, feed.texts(message_stream(spark, tables)), "message-text")

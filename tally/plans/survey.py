@@ -13,11 +13,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators.regression import least_squares
 from tally.session import work_path
 from tally.sources.csv import csv_rows_all, generated_names, register_csv_folder
+from tally.sources.headed import body_lines
 from tally.sources.lines import load_lines, write_line_files
 
 SURVEY_COLUMNS = 12
+SCORE = "Wellbeing.Score"
+FACTORS = ["Income..Per.Head.", "Support", "Health..Life.Years.", "Liberty", "Giving", "Trust..Public.Office."]
+# Places of the score and the factors among the columns.
+_PLACES = {SCORE: 2, **{name: 5 + i for i, name in enumerate(FACTORS)}}
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _survey(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,3 +73,21 @@ def survey_drop_header_row(spark: SparkSession, tables: str) -> DataFrame:
         term = F.col(n).eqNullSafe(F.col(f"_first{n}"))
         same = term if same is None else same & term
     return rows.join(F.broadcast(first), same, "left_anti")
+
+
+def survey_score_drivers(spark: SparkSession, tables: str) -> DataFrame:
+    """How strongly each factor goes with the wellbeing score: an ordinary least-squares fit.
+
+    One row per term, with its coefficient and standard error, the number of
+    areas used and the share of variance explained. A repeated line of a file
+    counts once. An area counts if its score and all factors are numbers.
+    Without a unique fit the figures are null.
+    """
+    lines = body_lines(_survey(spark, tables)).select("path", "value").distinct()
+    cells = csv_rows_all(lines.withColumn("offset", F.lit(0)), SURVEY_COLUMNS)
+    numbers = cells.select(*[F.when(F.col(f"_c{i}").rlike(_NUMBER), F.col(f"_c{i}").try_cast("double")).alias(f"x{i}")
+                             for i in _PLACES.values()]).dropna()
+    fit = least_squares(numbers, f"x{_PLACES[SCORE]}", [f"x{_PLACES[name]}" for name in FACTORS])
+    rows = [(term, coefficient, error, fit.n, fit.r2)
+            for term, coefficient, error in zip(["intercept", *FACTORS], fit.coefficients, fit.errors)]
+    return spark.createDataFrame(rows, "term STRING, coefficient DOUBLE, std_error DOUBLE, n BIGINT, r2 DOUBLE")
