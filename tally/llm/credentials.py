@@ -16,7 +16,8 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -46,6 +47,7 @@ _HEX_DIGITS = re.compile(r"[0-9A-Fa-f]+")
 _BETWEEN_LINES = re.compile(r"""(?:\\+[nr]|[\s"',#>*\\])+""")
 _PADDING = re.compile("={0,2}")
 _OPENSSH = b"openssh-key-v1\0"
+MAX_FIELDS = 16  # of a key; the usual ones have up to ten
 
 SEQUENCE, INTEGER, OCTETS, OBJECT_ID = 0x30, 0x02, 0x04, 0x06
 # Object ids of encryption by password begin with one of these.
@@ -133,61 +135,110 @@ def _is_armored_key(body: str) -> bool:
     return _is_key(data)
 
 
-def _key_size(data: bytes) -> int | None:
-    """Bytes of the key that begins with ``data``, or a larger part to read first; None if it is no key."""
-    if data.startswith(_OPENSSH):
+class _Digits:
+    """The digits of a text from ``at`` on, joined over line breaks.
+
+    Bytes are decoded where they are asked for, so that false length fields, of
+    which a text may hold very many, are followed without reading what lies between.
+    """
+
+    def __init__(self, text: str, at: int, in_hex: bool):
+        digits, parts, size = _HEX_DIGITS if in_hex else _BASE64_DIGITS, [], 0
+        self.in_hex, self.lines, self.before = in_hex, [], []
+        while line := digits.match(text, at):
+            self.lines.append(at)
+            self.before.append(size)
+            parts.append(line[0])
+            size, self.end = size + len(line[0]), line.end()
+            if not (gap := _BETWEEN_LINES.match(text, self.end)):
+                break
+            at = gap.end()
+        self.joined = "".join(parts)
+
+    def place(self, position: int) -> int:
+        """Where the digit at this position of the text stands among the digits."""
+        line = bisect_right(self.lines, position) - 1
+        return self.before[line] + position - self.lines[line]
+
+    def position(self, place: int) -> int:
+        """The position in the text after the first ``place`` digits."""
+        line = bisect_left(self.before, place) - 1
+        return self.lines[line] + place - self.before[line]
+
+    def read(self, start: int, first: int, count: int) -> bytes:
+        """Up to ``count`` bytes from byte ``first`` of what is written from digit ``start``."""
+        if self.in_hex:
+            found = self.joined[start + 2 * first:start + 2 * (first + count)]
+            return bytes.fromhex(found[:len(found) // 2 * 2])
+        skipped, past = first // 3, -(-(first + count) // 3)
+        return (_decode64(self.joined[start + 4 * skipped:start + 4 * past]) or b"")[first % 3:first % 3 + count]
+
+
+def _key_size(read: Callable[[int, int], bytes]) -> int | None:
+    """Bytes of the key that starts at byte 0, by its length fields; None if they do not add up."""
+    if read(0, len(_OPENSSH)) == _OPENSSH:
         at, strings, counted = len(_OPENSSH), 3, False
         while strings or not counted:
-            if at + 4 > len(data):
-                return at + 4
-            number, at = int.from_bytes(data[at:at + 4], "big"), at + 4
+            if len(length := read(at, 4)) < 4:
+                return None
+            number, at = int.from_bytes(length, "big"), at + 4
             if strings:
                 at, strings = at + number, strings - 1
+            elif number > MAX_FIELDS:
+                return None
             else:  # the number of keys: a public part each, then one private part
                 strings, counted = number + 1, True
         return at
-    size = data[1] & 0x7F if data[1] >= 0x80 else 0
-    if data[0] != SEQUENCE or size > 4 or data[2 + size] not in (INTEGER, SEQUENCE):
+
+    def content(at: int) -> tuple[int, int, int] | None:
+        """Tag, start and end of the field at ``at``."""
+        head = read(at, 6)
+        size = head[1] & 0x7F if len(head) > 1 and head[1] >= 0x80 else 0
+        if len(head) < 2 + size or size > 4:
+            return None
+        start = at + 2 + size
+        return head[0], start, start + (int.from_bytes(head[2:2 + size], "big") if size else head[1])
+
+    outer = content(0)
+    if not outer or outer[0] != SEQUENCE:
         return None
-    return 2 + size + (int.from_bytes(data[2:2 + size], "big") if size else data[1])
-
-
-def _digits(text: str, at: int, count: int, digits: re.Pattern) -> tuple[str, int] | None:
-    """``count`` digits from ``at``, read on over line breaks, and where they end."""
-    found = []
-    while line := digits.match(text, at, at + count):
-        found.append(line[0])
-        at, count = line.end(), count - len(line[0])
-        if not count:
-            return "".join(found), at
-        if not (gap := _BETWEEN_LINES.match(text, at)):
+    at, fields = outer[1], 0
+    while at < outer[2]:
+        field = content(at)
+        if not field or fields == MAX_FIELDS or fields == 0 and field[0] not in (INTEGER, SEQUENCE):
             return None
-        at = gap.end()
-    return None
+        at, fields = field[2], fields + 1
+    return at if at == outer[2] else None
 
 
-def _key_end(text: str, start: int, in_hex: bool) -> int | None:
-    """Where the key written from ``start`` ends; None if there is none."""
-    digits, size, wanted = _HEX_DIGITS if in_hex else _BASE64_DIGITS, 0, len(_OPENSSH)
-    while wanted and wanted > size:
-        size = wanted
-        if not (found := _digits(text, start, 2 * size if in_hex else -(-4 * size // 3), digits)):
-            return None
-        data = bytes.fromhex(found[0]) if in_hex else _decode64(found[0])
-        wanted = _key_size(data)
-    end = found[1] if in_hex else _PADDING.match(text, found[1]).end()
-    return end if wanted == size and not digits.match(text, end) and _is_key(data) else None
+def _key_end(text: str, digits: _Digits, position: int) -> int | None:
+    """Where the key written from ``position`` ends; None if there is none."""
+    start = digits.place(position)
+    size = _key_size(lambda first, count: digits.read(start, first, count))
+    if not size:
+        return None
+    past = start + (2 * size if digits.in_hex else -(-4 * size // 3))
+    if past > len(digits.joined) or not _is_key(digits.read(start, 0, size)):
+        return None
+    end = digits.position(past)
+    if not digits.in_hex:
+        end = _PADDING.match(text, end).end()
+    return None if (_HEX_DIGITS if digits.in_hex else _BASE64_DIGITS).match(text, end) else end
 
 
 def _bare_keys(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of each key in base64 or hex, with or without lines around it."""
     for starts, digits, in_hex in ((_BASE64_STARTS, _BASE64_DIGITS, False), (_HEX_STARTS, _HEX_DIGITS, True)):
         for pattern in starts:
-            end = 0
+            end, joined = 0, None
             for m in pattern.finditer(text):
                 start = m.start()
                 inside = start and digits.match(text, start - 1) and text[max(0, start - 2):start] not in ("\\n", "\\r")
-                if start >= end and not inside and (found := _key_end(text, start, in_hex)):
+                if start < end or inside:
+                    continue
+                if joined is None or start >= joined.end:
+                    joined = _Digits(text, start, in_hex)
+                if found := _key_end(text, joined, start):
                     end = found
                     yield start, end
 

@@ -1,20 +1,26 @@
 """The main text of web pages, with site templates recognised across pages.
 
-A page is cut into blocks of text, each with the path of elements around it.
-Elements that name their own role (navigation, footers, adverts, forms,
-comments) are left out. If a page marks its article, only the article counts.
-Its site decides what else to leave out: the trees of all pages of a host are
+A page is cut into blocks of text, each inside an element of its tree. Elements
+that name their own role (navigation, footers, adverts, forms, comments) are left
+out. If a page marks its article, only the article counts. A compound name that
+holds such a word, as in ``ad-slot``, counts only if its element holds a small
+share of the text, since ``has-sidebar`` may stand around everything.
+
+The site decides what else to leave out: the trees of all pages of a host are
 merged, and each branch gets an importance from two entropies, of how it is
-built and of what it says. A branch that is built alike and says the same on
-page after page has an importance near zero and is removed, inside an article
-too.
+built and of what it says. A branch that is built alike and says the same on page
+after page has an importance near zero and is removed. Headings alone are no such
+branch, as many articles have a summary. Inside an article, only elements with a
+class or id of their own are judged.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -27,10 +33,11 @@ from tally.llm.tables import stored
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
+    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>
     |<[!?/][^>]*>""", re.DOTALL | re.IGNORECASE | re.VERBOSE)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[a-z]+")
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -46,6 +53,12 @@ OTHER_NAMES = frozenset(
     "breadcrumb breadcrumbs footer cookie cookies consent popup modal comment comments disqus replies related share "
     "sharing social newsletter subscribe site-footer main-navigation site-navigation cookie-banner cookie-notice "
     "comments-area comment-list disqus_thread related-posts share-buttons social-share".split())
+# Words that say so as parts of a name too, and the share of the text that such an element holds at most.
+# Readers may write more than the author.
+PART_SHARES = dict.fromkeys(
+    "ad ads advert adverts advertisement sponsor sponsored promo cookie cookies consent notice notices newsletter "
+    "subscribe share sharing social related breadcrumb breadcrumbs sidebar popup modal".split(), 0.3)
+PART_SHARES |= dict.fromkeys("comment comments replies disqus".split(), 0.9)
 # These belong to the text inside an article, where they hold its heading.
 HEADERS = frozenset(("header", "masthead", "banner"))
 
@@ -54,37 +67,69 @@ CONTENT_WEIGHT = 0.9
 MIN_IMPORTANCE = 0.3
 
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CELLS = frozenset("li tr td th dt dd".split())
+_LISTS = frozenset("ul ol table dl".split())
+_NOT_P = BLOCKS - {"p"}
+
+
+class Element(NamedTuple):
+    """An element of a page's tree: its parent's place, and what its start tag says."""
+
+    parent: int
+    path: int  # checksum of the labels from the root
+    heading: bool
+    judged: bool  # whether its site may leave it out
+    share: float  # left out if it holds less than this share of the text
+
+
 class Block(NamedTuple):
-    path: tuple[str, ...]
+    element: int
     in_main: bool
     text: str
 
 
-def _element(tag: str, attributes: str, in_main: bool) -> tuple[str, bool]:
-    """An element's label, and whether it holds something other than the text."""
-    other, words, names = tag in OTHER_TAGS, set(), set()
-    if attributes and not attributes.isspace():
-        for name, value in _ATTRIBUTE.findall(attributes):
-            if name.lower() == "role":
-                other |= value.strip("\"'").lower() in OTHER_ROLES
-            elif name.lower() == "hidden":
-                other = True
-            else:
-                words.update(_NAME_WORD.findall(value.lower()))
-                names.update(value.strip("\"'").lower().split())
+class StartTag(NamedTuple):
+    label: bytes
+    other: bool  # holds something other than the text
+    named: bool
+    share: float
+
+
+@lru_cache(20_000)
+def _start_tag(tag: str, attributes: str, in_main: bool) -> StartTag:
+    other, words, names, parts = tag in OTHER_TAGS, set(), set(), set()
+    for name, value in _ATTRIBUTE.findall(attributes):
+        if name.lower() == "role":
+            other |= value.strip("\"'").lower() in OTHER_ROLES
+        elif name.lower() == "hidden":
+            other = True
+        else:
+            words.update(_NAME_WORD.findall(value.lower()))
+            names.update(value.strip("\"'").lower().split())
+            parts.update(x.lower() for x in _NAME_PART.findall(value))
+    share = 0.0
     if tag not in MAIN and tag not in ("body", "html"):
         other |= not names.isdisjoint(OTHER_NAMES)
         other |= not in_main and (tag in HEADERS or not names.isdisjoint(HEADERS))
-    return ".".join((tag, *sorted(words))), other
+        share = max((PART_SHARES.get(x, 0.0) for x in parts), default=0.0)
+    return StartTag(".".join(("/" + tag, *sorted(words))).encode(), other, bool(words), share)
 
 
-def page_blocks(html: str | None) -> list[Block]:
-    """The blocks of text outside elements that name another role, in page order.
+def _read_start_tag(tag: str, attributes: str, in_main: bool) -> StartTag:
+    names_itself = attributes and _ATTRIBUTE.search(attributes)
+    return _start_tag(tag, attributes if names_itself else "", in_main)
+
+
+def page_blocks(html: str | None) -> tuple[list[Element], list[Block]]:
+    """The tree, and the blocks of text outside elements that name another role, in page order.
 
     If such an element holds the page's only article, the article counts all the same.
     """
     html = html or ""
-    open_tags: list[tuple[str, str, bool, int]] = []  # tag, label, other, article
+    elements = [Element(-1, 0, False, False, 0.0)]
+    open_tags: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]  # tag, element, other, article
+    opened: Counter[str] = Counter()
     found: list[tuple[int, Block]] = []
     held = 0  # articles inside elements that name another role, numbered from 1; -1 is any other article
     text: list[str] = []
@@ -93,21 +138,24 @@ def page_blocks(html: str | None) -> list[Block]:
     def close_block() -> None:
         if text:
             if joined := " ".join(unescape("".join(text)).split()):
-                article = open_tags[-1][3] if open_tags else 0
-                found.append((article, Block(tuple(x[1] for x in open_tags), article != 0, joined)))
+                _, element, _, article = open_tags[-1]
+                found.append((article, Block(element, article != 0, joined)))
             text.clear()
 
     def close_to(tags, within) -> None:
         """Close the innermost of ``tags``, unless one of ``within`` is open inside it."""
-        for depth in range(len(open_tags) - 1, -1, -1):
+        if not any(opened[tag] for tag in tags):
+            return
+        for depth in range(len(open_tags) - 1, 0, -1):
             if open_tags[depth][0] in tags:
+                opened.subtract(x[0] for x in open_tags[depth:])
                 del open_tags[depth:]
                 return
             if open_tags[depth][0] in within:
                 return
 
     for mark in _MARKUP.finditer(html):
-        if mark.start() > at and not (open_tags and open_tags[-1][2]):
+        if mark.start() > at and not open_tags[-1][2]:
             text.append(html[at:mark.start()])
         at = mark.end()
         tag = (mark["tag"] or "").lower()
@@ -121,51 +169,81 @@ def page_blocks(html: str | None) -> list[Block]:
             close_to((tag,), () if tag in BLOCKS else BLOCKS)
             continue
         if tag in BLOCKS:
-            close_to(("p",), BLOCKS - {"p"})
-        if tag in ("li", "tr", "td", "th", "dt", "dd"):
-            close_to((tag,), ("ul", "ol", "table", "dl"))
-        _, _, other, article = open_tags[-1] if open_tags else ("", "", False, 0)
-        label, named_other = _element(tag, mark["attributes"], article != 0)
-        if named_other and not other:
+            close_to(("p",), _NOT_P)
+        if tag in _CELLS:
+            close_to((tag,), _LISTS)
+        _, parent, other, article = open_tags[-1]
+        start = _read_start_tag(tag, mark["attributes"], article != 0)
+        if start.other and not other:
             close_block()
+        elements.append(Element(parent, zlib.crc32(start.label, elements[parent].path),
+                                tag in HEADINGS or elements[parent].heading, start.named or article == 0, start.share))
         if tag in MAIN and not article:
             held += other
             other, article = False, held if other else -1
-        open_tags.append((tag, label, other or named_other, article))
-    if not (open_tags and open_tags[-1][2]):
+        open_tags.append((tag, len(elements) - 1, other or start.other, article))
+        opened[tag] += 1
+    if not open_tags[-1][2]:
         text.append(html[at:])
     close_block()
     only = held == 1 and all(article >= 0 for article, _ in found)
-    return [block for article, block in found if article <= 0 or only]
+    return elements, [block for article, block in found if article <= 0 or only]
 
 
-def _candidates(html: str | None) -> list[Block]:
-    """The blocks of the article, or else all."""
-    blocks = page_blocks(html)
-    return [block for block in blocks if block.in_main] or blocks
+def _without(elements: list[Element], blocks: list[Block], left_out: Callable[[int], bool]) -> list[Block]:
+    """The blocks outside all elements that are ``left_out``."""
+    out = [False] * len(elements)
+    for i, element in enumerate(elements):
+        out[i] = i > 0 and (out[element.parent] or left_out(i))
+    return [block for block in blocks if not out[block.element]]
 
 
-def branches(html: str | None) -> list[tuple[str, int, int]]:
-    """Path, hash of the build and hash of the content of each branch that the site judges."""
-    blocks = _candidates(html)
-    build: dict[str, int] = {}
-    content: dict[str, int] = {}
-    for block in blocks:
-        for depth in range(1, len(block.path) + 1):
-            path = "/".join(block.path[:depth])
-            build[path] = zlib.crc32("/".join(block.path[depth:]).encode(), build.get(path, 0))
-            content[path] = zlib.crc32(block.text.encode(), content.get(path, 0))
-    return [(path, build[path], content[path]) for path in build]
+def _sums(elements: list[Element], values: list[int]) -> list[int]:
+    """For each element, the values of itself and all elements inside it."""
+    for i in range(len(elements) - 1, 0, -1):
+        values[elements[i].parent] += values[i]
+    return values
 
 
-def main_text(html: str | None, template: frozenset[str] = frozenset()) -> str:
+def _candidates(html: str | None) -> tuple[list[Element], list[Block]]:
+    """The tree and the blocks of the article, or else all, without small elements that name another role."""
+    elements, blocks = page_blocks(html)
+    blocks = [block for block in blocks if block.in_main] or blocks
+    if any(element.share for element in elements):
+        sizes = [0] * len(elements)
+        for block in blocks:
+            sizes[block.element] += len(block.text)
+        sizes = _sums(elements, sizes)
+        blocks = _without(elements, blocks, lambda i: sizes[i] < elements[i].share * sizes[0])
+    return elements, blocks
+
+
+def branches(html: str | None) -> list[tuple[int, int, int]]:
+    """Path, build and content of each branch that the site judges, as checksums."""
+    elements, blocks = _candidates(html)
+    content, build, plain = ([0] * len(elements) for _ in range(3))
+    for block in blocks:
+        content[block.element] += zlib.crc32(block.text.encode())
+        build[block.element] += elements[block.element].path
+        plain[block.element] += not elements[block.element].heading
+    found: dict[int, list[int]] = {}
+    for element, *sums in zip(elements, *(_sums(elements, x) for x in (content, build, plain))):
+        if sums[2] and element.judged:
+            total = found.setdefault(element.path, [0, 0])
+            total[0] += sums[1]
+            total[1] += sums[0]
+    return [(path, *total) for path, total in found.items()]
+
+
+def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     """The article, or else all blocks, without those that lie in a branch of ``template``.
 
     An article of which nothing would be left is kept: the site then has it on several pages.
     """
-    blocks = _candidates(html)
-    kept = [block for block in blocks if not template or not any(
-        "/".join(block.path[:depth]) in template for depth in range(1, len(block.path) + 1))]
+    elements, blocks = _candidates(html)
+    kept = blocks
+    if template:
+        kept = _without(elements, blocks, lambda i: elements[i].judged and elements[i].path in template)
     return "\n".join(block.text for block in kept or blocks if kept or block.in_main)
 
 
@@ -176,9 +254,9 @@ def site_templates(pages: DataFrame) -> DataFrame:
     count once. Counts are summed per build and content before they meet by
     branch, so a host with very many pages is spread over tasks.
     """
-    kind = pa.list_(pa.struct([("path", pa.string()), ("build", pa.int64()), ("content", pa.int64())]))
+    kind = pa.list_(pa.struct([("path", pa.int64()), ("build", pa.int64()), ("content", pa.int64())]))
 
-    @F.arrow_udf("array<struct<path:string,build:bigint,content:bigint>>")
+    @F.arrow_udf("array<struct<path:bigint,build:bigint,content:bigint>>")
     def parsed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for html in batches:
             yield pa.array([[dict(zip(("path", "build", "content"), x)) for x in branches(page)]

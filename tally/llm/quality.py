@@ -33,7 +33,9 @@ GROUP = ("lang", "source")
 VECTOR = ("word_length", "symbols", "stutter")
 CORE = 0.75  # share of a group that its estimate rests on
 CORE_SCALE = 1.61  # makes the covariance of that share equal that of three normal variables
-NOISE = 0.1  # standard deviation that a statistic always has
+# Standard deviation that each statistic always has. Most texts hold no symbol at all, which says
+# nothing of how many an ordinary text may hold: a price in every tenth word is no junk.
+NOISE = (0.1, 0.25, 0.1)
 MAX_DISTANCE = 35.0  # squared; one in ten million normal vectors lies beyond
 PASSES = 4
 BINS_PER_DOUBLING = 8
@@ -132,7 +134,7 @@ def _core_estimate(bins: DataFrame) -> DataFrame:
             .withColumn("total", F.sum("n").over(group)).filter(F.col("before") < CORE * F.col("total"))
             .groupBy(*GROUP).agg(*(F.sum(name).alias(name) for name in _SUMS)))
     spread = {f"s{i}{j}": F.expr(f"{CORE_SCALE} * (x{i}{j} / n - x{i} * x{j} / n / n)"
-                                 + (f" + {NOISE ** 2}" if i == j else ""))
+                                 + (f" + {NOISE[i] ** 2}" if i == j else ""))
               for i in range(3) for j in range(i, 3)}
 
     def cofactor(i: int, j: int) -> str:
@@ -153,7 +155,7 @@ def group_models(rows: DataFrame) -> DataFrame:
     """
     rows = rows.filter(~base_failed("found"))
     x = [F.col(f"found.{name}") for name in VECTOR]
-    flat = [1 / NOISE ** 2 if i == j else 0.0 for i in range(3) for j in range(3)]
+    flat = [1 / NOISE[i] ** 2 if i == j else 0.0 for i in range(3) for j in range(3)]
     models = stored(rows.groupBy(*GROUP).agg(
         F.array(*(F.percentile_approx(v, 0.5) for v in x)).alias("centre"),
         F.array(*map(F.lit, flat)).alias("inverse")), "quality-start")

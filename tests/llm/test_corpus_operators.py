@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import random
+import time
 
 import numpy as np
 import pytest
@@ -141,6 +142,26 @@ def test_archives_store_equal_pages_once(spark):
     assert found[1].payload_digest == found[3].payload_digest
 
 
+def test_texts_with_prices_are_ordinary(spark):
+    texts = _texts(200, 200, 8)
+    priced = [" ".join(f"${i}" if i % 10 == 0 else w for i, w in enumerate(text.split())) for text in texts[:4]]
+    rows = [(i, text, "en", "shop") for i, text in enumerate(priced + texts)]
+    found = quality.quality_report(spark.createDataFrame(rows, f"{DOCS}, lang string, source string")).collect()
+    assert all(r.kept for r in found)
+
+
+def test_false_key_starts_take_time_in_proportion():
+    # Made up for the test: beginnings of keys whose length fields point far ahead.
+    for start in (b"\x30\x83\x01\x00\x00\x02\x01\x00\x30\x82\x20\x00", b"\x30\x82\x70\x00\x02\x01\x00\x04\x82\x6f\xf9"):
+        encoded, times = base64.b64encode(start + bytes(7)).decode().rstrip("="), []
+        for copies in (1000, 8000):
+            for text in (f"{encoded}\n" * copies, start.hex() + " " + f"{start.hex()}\n" * copies):
+                started = time.perf_counter()
+                assert not [x for x in credentials.secrets_in(text) if x[0] == "key"]
+                times.append(time.perf_counter() - started)
+        assert max(times) < 2
+
+
 def test_quality_rejects_junk_among_its_like(spark):
     clean = [(i, text, "en", None) for i, text in enumerate(_texts(60, 80))]
     junk = [(100 + i, " ".join(w + "###" for w in text.split()), "en", None) for i, text in enumerate(_texts(15, 80, 2))]
