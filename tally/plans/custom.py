@@ -19,8 +19,8 @@ from tally.functions.custom import (
     map_values,
     reduce_groups,
 )
-from tally.functions.text import utf16_length
-from tally.operators.records import MIN_RECORD_FIELDS, PLAYER_HEADER, player_records
+from tally.functions.text import raw_field, utf16_length
+from tally.operators.records import FIELD_POSITIONS, MIN_RECORD_FIELDS, PLAYER_HEADER, player_records
 from tally.plans.roster import title_lookup
 from tally.sources.lines import load_lines
 from tally.sources.messages import read_messages
@@ -63,30 +63,34 @@ def custom_flat_map(spark: SparkSession, tables: str,
                     max_lookup_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
     """A mapper with per-task setup: each player line emits its title count.
 
-    The lookup is computed by Spark, checked against ``max_lookup_rows`` and
-    shipped to every task once as a broadcast variable; each task's setup
-    reads it. Header lines and short lines emit nothing. A lookup past the
-    bound fails the job.
+    The lookup is computed by Spark. Up to ``max_lookup_rows`` it is shipped to
+    every task once as a broadcast variable, which each task's setup reads. A
+    larger one is joined to the lines, and the mapper finds its line's own entry
+    there. Header lines and short lines emit nothing.
     """
     lookup = title_lookup(spark, tables)
+    lines = load_lines(spark, tables, "player_lines")
     lookup_rows = lookup.limit(max_lookup_rows + 1).collect()
-    if len(lookup_rows) > max_lookup_rows:
-        raise ValueError(f"the lookup has more than {max_lookup_rows} rows, too many to ship to every task")
-    shared = spark.sparkContext.broadcast({r["country"]: r["wins"] for r in lookup_rows})
+    shared = None
+    if len(lookup_rows) <= max_lookup_rows:
+        shared = spark.sparkContext.broadcast({r["country"]: r["wins"] for r in lookup_rows})
+    else:
+        nationality = raw_field("value", FIELD_POSITIONS["nationality"])
+        lines = lines.withColumn("country", nationality).join(lookup, "country", "left")
 
     def setup():
-        return shared.value
+        return shared.value if shared else None
 
-    def emit(lookup: dict, row: dict):
+    def emit(lookup: dict | None, row: dict):
         value = row["value"]
         if value == PLAYER_HEADER:
             return
         fields = split_fields(value)
         if len(fields) < MIN_RECORD_FIELDS:
             return
-        yield row["path"], row["offset"], str(lookup.get(fields[11], 0))
+        wins = row["wins"] or 0 if lookup is None else lookup.get(fields[11], 0)
+        yield row["path"], row["offset"], str(wins)
 
-    lines = load_lines(spark, tables, "player_lines")
     return flat_map_rows(lines, setup, emit, "path STRING, offset BIGINT, wins STRING")
 
 

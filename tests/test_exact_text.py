@@ -8,6 +8,7 @@ import pytest
 from tables import write_line_table
 
 from tally.functions.custom import flat_map_rows, fold_by_key, map_values
+from tally.operators.records import PLAYER_HEADER
 from tally.plans import corpus, custom, survey
 from tally.sources.lines import write_line_files
 
@@ -67,7 +68,10 @@ def test_more_keys_than_a_task_holds(spark, monkeypatch):
     assert {r.total for r in totals} == {600} and len(totals) == 50
 
 
-def test_a_lookup_too_large_to_ship_fails(spark, tmp_path):
-    write_line_table(spark, str(tmp_path), "title_lines", {"t.csv": ["A,1", "B,2"]})
-    with pytest.raises(ValueError, match="too many"):
-        custom.custom_flat_map(spark, str(tmp_path), max_lookup_rows=1)
+def test_a_lookup_too_large_to_ship_is_joined(spark, tmp_path):
+    lines = [f"n,c,1,P,1,1,1,1,1%,1,1,{x},0" for x in ("A", "b", "A", "C", "")] + ["short", PLAYER_HEADER, ""]
+    write_line_table(spark, str(tmp_path), "title_lines", {"t.csv": ["A,1", "B,2", "C,3", "A,4"]})
+    write_line_table(spark, str(tmp_path), "player_lines", {"p.csv": lines})
+    shipped, joined = (sorted(map(tuple, custom.custom_flat_map(spark, str(tmp_path), max_lookup_rows=most).collect()))
+                       for most in (10, 1))
+    assert shipped == joined and [wins for _, _, wins in joined] == ["4", "0", "4", "3", "0"]
