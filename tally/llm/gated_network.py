@@ -11,28 +11,32 @@ from heapq import heapreplace
 
 import numpy as np
 
-CLASS_SIZE = 32
+def class_size(n: int) -> int:
+    """Tokens per class, so that choosing a class and a token in it takes about the same work."""
+    return max(32, round((n - 1) ** 0.5))
 
 
 def new_weights(counts: np.ndarray, hidden: int = 16, seed: int = 0) -> dict[str, np.ndarray]:
     """Weights for tokens with these counts; the last token has a class of its own."""
     random, n = np.random.default_rng(seed), len(counts)
-    classes = -(-(n - 1) // CLASS_SIZE) + 1
-    within = np.full(classes * CLASS_SIZE, -1e9)
+    size = class_size(n)
+    classes = -(-(n - 1) // size) + 1
+    within = np.full(classes * size, -1e9)
     places = place_of(np.arange(n), n)
     within[places] = np.log(counts + 1.0)
-    within = within.reshape(classes, CLASS_SIZE)
+    within = within.reshape(classes, size)
     of_class = np.log(np.exp(within).sum(axis=1))
     weights = {
         "input": random.normal(0, 0.3, (n, 3 * hidden)), "state": random.normal(0, hidden ** -0.5, (hidden, 3 * hidden)),
         "class": np.zeros((hidden, classes)), "class_bias": of_class - of_class.max(),
-        "token": np.zeros((classes, CLASS_SIZE, hidden)), "token_bias": within - of_class[:, None]}
+        "token": np.zeros((classes, size, hidden)), "token_bias": within - of_class[:, None]}
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 
 def place_of(token: np.ndarray, n: int) -> np.ndarray:
     """Class times class size plus place in the class."""
-    return np.where(token == n - 1, -(-(n - 1) // CLASS_SIZE) * CLASS_SIZE, token)
+    size = class_size(n)
+    return np.where(token == n - 1, -(-(n - 1) // size) * size, token)
 
 
 def _choice(x: np.ndarray, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,7 +87,7 @@ def token_scores(weights, states: np.ndarray, token: np.ndarray, gradient: dict
     Returns the scores, and the gradient of their negative sum by the states.
     """
     n = len(weights["input"])
-    of_class, place = np.divmod(place_of(token, n), CLASS_SIZE)
+    of_class, place = np.divmod(place_of(token, n), class_size(n))
     scores, *choice = _choice(states @ weights["class"] + weights["class_bias"], of_class)
     back = None
     if gradient is not None:

@@ -1,9 +1,10 @@
 """Log-likelihood of whole documents under a recurrent language model.
 
 Word counts cover all training texts. The most frequent words are tokens of the
-model; the rest share one token, and a word's probability within it follows
-from its count. Every task trains a copy of the model on its share of the
-training texts, and the copies are averaged by the number of their tokens.
+model, the more of them the more words the texts hold; the rest share one token,
+and a word's probability within it follows from its count. The model is trained in
+rounds, each on a part of the texts: every task trains a copy on its share, and
+the copies are averaged, by the number of their tokens, before the next round.
 Counts of words too rare for a bounded table reach the documents by a join.
 """
 
@@ -24,7 +25,9 @@ from tally.llm import gated_network as network
 from tally.llm.tables import stored
 
 END = ""  # ends every text; no word is empty
-MODEL_WORDS = 1024  # with a token of their own
+WORDS_PER_ROOT = 2  # words with a token of their own, per square root of the number of all words
+LEAST_MODEL_WORDS = 1024
+ROUNDS = 3
 TABLE_WORDS = 250_000  # whose counts every task holds
 HIDDEN = 16
 PART = 1 << 16  # weights that are averaged together
@@ -59,9 +62,26 @@ def word_counts(texts: DataFrame, held: int = 1_000_000) -> DataFrame:
     return texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _model_counts(table: list[tuple[str, int]], total: int) -> np.ndarray:
+def most_frequent(counts: DataFrame, most: int = TABLE_WORDS) -> list[tuple[str, int]]:
+    """The end mark, then the words that are counted most, up to about ``most``.
+
+    Words are first counted by size, so that only those of the table leave their tasks.
+    """
+    size = F.floor(16 * F.log2("n")).cast("int")
+    sizes = counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect()
+    least, words = 0, 0
+    for row in sizes:
+        words += row["count"]
+        if words > most:
+            least = row["size"] + 1
+            break
+    found = [tuple(row) for row in counts.filter((size >= least) | (F.col("word") == END)).collect()]
+    return sorted(found, key=lambda x: (x[0] != END, -x[1], x[0])) or [(END, 0)]
+
+
+def _model_counts(table: list[tuple[str, int]], total: int, model_words: int) -> np.ndarray:
     """Counts of the model's tokens: the end, the frequent words, all other words together."""
-    own = np.array([n for _, n in table[:MODEL_WORDS]], np.float64)
+    own = np.array([n for _, n in table[:model_words]], np.float64)
     return np.append(own, max(0.0, total - own.sum()))
 
 
@@ -71,14 +91,39 @@ def _token_ids(words: list[bytes], rank: dict[bytes, int], model_words: int) ->
     return places, np.where((places < 0) | (places >= model_words), model_words, places)
 
 
-def trained_weights(texts: DataFrame, table: list[tuple[str, int]], total: int) -> dict[str, np.ndarray]:
-    """The average of the models that tasks train on their shares of ``texts``."""
-    shared = texts.sparkSession.sparkContext.broadcast([word.encode() for word, _ in table[:MODEL_WORDS]])
-    first = network.new_weights(_model_counts(table, total), HIDDEN)
+def _averaged(copies: DataFrame) -> DataFrame:
+    """``part, group, weights, tokens``: the average weights of each part and group."""
+
+    def average(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, tokens = 0.0, 0
+        for batch in batches:
+            for row in batch.to_pylist():
+                total = total + row["tokens"] * np.frombuffer(row["weights"], np.float32).astype(np.float64)
+                tokens += row["tokens"]
+        yield pa.RecordBatch.from_pydict({"part": [key[0].as_py()], "group": [key[1].as_py()], "tokens": [tokens],
+                                          "weights": [(total / tokens).astype(np.float32).tobytes()]})
+
+    return copies.groupBy("part", "group").applyInArrow(average, "part bigint, group bigint, tokens bigint, weights binary")
+
+
+def trained_weights(texts: DataFrame, table: list[tuple[str, int]], total: int, model_words: int,
+                    rounds: int = ROUNDS) -> dict[str, np.ndarray]:
+    """Weights trained in rounds; in each, tasks train copies on their shares of a part of ``texts``."""
+    words = texts.sparkSession.sparkContext.broadcast([word.encode() for word, _ in table[:model_words]])
+    weights = network.new_weights(_model_counts(table, total, model_words), HIDDEN)
+    groups = math.isqrt(texts.rdd.getNumPartitions()) + 1
+    for turn in range(rounds):
+        weights = _trained_once(texts.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn), words, weights, groups)
+    return weights
+
+
+def _trained_once(texts: DataFrame, words, start: dict[str, np.ndarray], groups: int) -> dict[str, np.ndarray]:
+    """The average of the copies that tasks train; they meet in groups first."""
+    shared = texts.sparkSession.sparkContext.broadcast(start)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = {word: i for i, word in enumerate(shared.value)}
-        weights = {name: value.copy() for name, value in first.items()}
+        rank = {word: i for i, word in enumerate(words.value)}
+        weights = {name: value.copy() for name, value in shared.value.items()}
         optimizer, waiting, size, seen = network.Adam(weights), [], 0, 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
@@ -93,28 +138,21 @@ def trained_weights(texts: DataFrame, table: list[tuple[str, int]], total: int)
             flat = np.concatenate([value.ravel() for value in weights.values()])
             parts = range(0, len(flat), PART)
             yield pa.RecordBatch.from_pydict({
-                "part": list(parts), "weights": [flat[i:i + PART].tobytes() for i in parts], "tokens": [seen] * len(parts)})
-
-    def average(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, tokens = 0.0, 0
-        for batch in batches:
-            for row in batch.to_pylist():
-                total = total + row["tokens"] * np.frombuffer(row["weights"], np.float32).astype(np.float64)
-                tokens += row["tokens"]
-        yield pa.RecordBatch.from_pydict({"part": [key[0].as_py()], "weights": [(total / tokens).astype(np.float32).tobytes()]})
+                "part": list(parts), "group": [TaskContext.get().partitionId() % groups] * len(parts),
+                "tokens": [seen] * len(parts), "weights": [flat[i:i + PART].tobytes() for i in parts]})
 
-    parts = (texts.mapInArrow(learn, "part bigint, weights binary, tokens bigint").groupBy("part")
-             .applyInArrow(average, "part bigint, weights binary").orderBy("part").collect())
+    copies = texts.mapInArrow(learn, "part bigint, group bigint, tokens bigint, weights binary")
+    parts = _averaged(_averaged(copies).withColumn("group", F.lit(0).cast("long"))).orderBy("part").collect()
     if not parts:
-        return first
+        return start
     flat, at, found = np.frombuffer(b"".join(row["weights"] for row in parts), np.float32), 0, {}
-    for name, value in first.items():
+    for name, value in start.items():
         found[name] = flat[at:at + value.size].reshape(value.shape)
         at += value.size
     return found
 
 
-def _scored(docs: DataFrame, weights, table: list[tuple[str, int]]) -> DataFrame:
+def _scored(docs: DataFrame, weights, table: list[tuple[str, int]], most_words: int) -> DataFrame:
     """Per row: sums over words in the table, the model's score, and the words not in the table."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
     schema = ("row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, n_other bigint, "
@@ -123,7 +161,7 @@ def _scored(docs: DataFrame, weights, table: list[tuple[str, int]]) -> DataFrame
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = {word.encode(): i for i, (word, _) in enumerate(shared.value)}
         log_count = np.log10(np.array([n for _, n in shared.value], np.float64) + 1)
-        model_words = min(MODEL_WORDS, len(rank))
+        model_words = min(most_words, len(rank))
         row, rows, tokens, size = TaskContext.get().partitionId() << 33, [], [], 0
 
         def flush():
@@ -169,15 +207,15 @@ def document_scores(docs: DataFrame) -> DataFrame:
     training = docs.filter(~F.col("held_out")).select("text")
     counts = stored(word_counts(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(TABLE_WORDS)
-    table = [(row["word"], row["n"]) for row in top.collect()] or [(END, 0)]
-    weights = trained_weights(training, table, total)
+    table = most_frequent(counts)
+    model_words = min(len(table), max(LEAST_MODEL_WORDS, WORDS_PER_ROOT * math.isqrt(distinct)))
+    weights = trained_weights(training, table, total, model_words)
 
-    rows = _scored(docs, weights, table)
+    rows = _scored(docs, weights, table, model_words)
     rare = counts if distinct > len(table) else counts.limit(0)
     found = (rows.select("row", F.explode("rare").alias("word")).join(rare, "word")
              .groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
-    others = total - sum(n for _, n in table[:MODEL_WORDS]) + max(0, distinct - MODEL_WORDS) + 1
+    others = total - sum(n for _, n in table[:model_words]) + max(0, distinct - model_words) + 1
     rare_logs = F.coalesce("rare_logs", F.lit(0.0))
     return rows.drop("rare").join(found, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
