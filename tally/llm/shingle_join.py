@@ -38,6 +38,7 @@ from tally.llm.tables import stored
 WORDS = 5
 PERCENT = 75
 SHINGLES_PER_BUCKET = 4_000_000
+SHINGLES_AT_ONCE = 1_000_000  # that a task holds before it hands them on
 SETS_PER_SLICE = 2048
 COMMON_SHARE = 0.01
 MOST_COMMON = 100_000  # further common shingles are looked for like all others
@@ -99,7 +100,7 @@ def document_classes(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
             nothing = [pa.nulls(len(batch), x) for x in (pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
                                               pa.array(classes, pa.int64()), *nothing], _SIGNED)
-            if sum(map(len, sets)) >= SHINGLES_PER_BUCKET:
+            if sum(map(len, sets)) >= SHINGLES_AT_ONCE:
                 yield _common(sets)
                 sets = []
         if sets:
@@ -162,7 +163,7 @@ def _postings(docs: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
                 sets.append(found)
                 classes.append(name)
                 size += len(found)
-                if size >= SHINGLES_PER_BUCKET:
+                if size >= SHINGLES_AT_ONCE:
                     yield flush()
                     size = 0
         if sets:
@@ -177,41 +178,41 @@ def _runs(values: np.ndarray) -> list[tuple[int, int]]:
     return list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(values)])) if len(values) else []
 
 
-def _unpacked(rows: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of packed rows, and the class of each."""
-    found, classes, lengths = (np.frombuffer(b"".join(rows[name]), kind) for name, kind in
-                               (("shingles", "<u4"), ("classes", "<i8"), ("lengths", "<u4")))
-    return found, np.repeat(classes, lengths)
+def _column(rows: dict, name: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[name]), kind)
 
 
 def _shared(table: pa.Table, buckets: int) -> pa.Table:
     """Of one bucket, the shingles that stand in several classes, packed by group of classes."""
-    rows = table.to_pydict()
-    bucket = rows["bucket"][0]
-    found, owner = _unpacked(rows)
-    if bucket >= 0:
-        order = np.argsort(found, kind="stable")
-        found, owner = found[order], owner[order]
-        same = found[1:] == found[:-1]
-        several = np.append(same, False) | np.insert(same, 0, False)
-        found, owner = found[several], owner[several]
-    order = np.lexsort((owner, found))
-    found, owner = found[order], owner[order]
-    first = np.ones(len(found), bool)  # a class comes once from each task that met it
-    first[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
-    found, owner = found[first], owner[first]
+    rows = table.select(["shingles", "classes", "lengths"]).to_pydict()
+    bucket = table["bucket"][0].as_py()
+    names, owner = np.unique(_column(rows, "classes", "<i8"), return_inverse=True)
+    pairs = _column(rows, "shingles", "<u4").astype(np.uint64)
+    pairs <<= np.uint64(32)
+    pairs |= np.repeat(owner.astype(np.uint32), _column(rows, "lengths", "<u4"))
+    del rows, table
+    pairs.sort()
+    if len(pairs):  # a class comes once from each task that met it
+        pairs = pairs[np.insert(pairs[1:] != pairs[:-1], 0, True)]
+    found = (pairs >> np.uint64(32)).astype("<u4")
+    owner = pairs.astype(np.uint32)
+    del pairs
     count = np.full(len(found), 2 ** 32 - 1, "<u4")
     if bucket >= 0:
-        _, number, counts = np.unique(found, return_inverse=True, return_counts=True)
-        count = counts[number].astype("<u4")
-        found, owner, count = found[count > 1], owner[count > 1], count[count > 1]
-    order = np.lexsort((owner, owner % buckets))
+        classes_with = np.diff([a for a, _ in _runs(found)] + [len(found)]).astype("<u4") if len(found) else count
+        count = np.repeat(classes_with, classes_with)
+        several = count > 1
+        found, owner, count = found[several], owner[several], count[several]
+    part = names % buckets
+    place = np.empty(len(names), np.int32)
+    place[np.lexsort((names, part))] = np.arange(len(names), dtype=np.int32)
+    order = np.argsort(place[owner], kind="stable")
     found, owner, count = found[order], owner[order], count[order]
     packed = []
-    for a, b in _runs(owner % buckets):
-        classes, lengths = np.unique(owner[a:b], return_counts=True)
-        packed.append((int(owner[a] % buckets), max(bucket, -1), found[a:b].tobytes(), classes.tobytes(),
-                       lengths.astype("<u4").tobytes(), count[a:b].tobytes()))
+    for a, b in _runs(part[owner]):
+        starts = [x for x, _ in _runs(owner[a:b])]
+        packed.append((int(part[owner[a]]), max(bucket, -1), found[a:b].tobytes(), names[owner[a:b][starts]].tobytes(),
+                       np.diff([*starts, b - a]).astype("<u4").tobytes(), count[a:b].tobytes()))
     return pa.Table.from_arrays(
         [pa.array(x, t) for x, t in zip(zip(*packed) if packed else [()] * 6, [pa.int64()] * 2 + [pa.binary()] * 4)],
         ["part", "bucket", "shingles", "classes", "lengths", "counts"])
@@ -220,8 +221,8 @@ def _shared(table: pa.Table, buckets: int) -> pa.Table:
 def _by_class(table: pa.Table) -> pa.Table:
     """The shared shingles of each class of a group, and in how many classes each stands."""
     rows = table.to_pydict()
-    found, owner = _unpacked(rows)
-    count = np.frombuffer(b"".join(rows["counts"]), "<u4")
+    found, count = (_column(rows, name, "<u4") for name in ("shingles", "counts"))
+    owner = np.repeat(_column(rows, "classes", "<i8"), _column(rows, "lengths", "<u4"))
     found = found + np.repeat(np.array(rows["bucket"]) << 32, [len(x) // 4 for x in rows["shingles"]])
     order = np.argsort(owner, kind="stable")
     found, owner, count = found[order], owner[order], count[order]
