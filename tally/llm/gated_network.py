@@ -215,7 +215,7 @@ def train(weights, texts: list[np.ndarray], optimizer: Adam, lane_count: int = 5
     return int((token >= 0).sum())
 
 
-def log_likelihoods(weights, texts: list[np.ndarray], lane_count: int = 512, window: int = 16_384) -> np.ndarray:
+def log_likelihoods(weights, texts: list[np.ndarray], lane_count: int = 512, window: int = 65_536) -> np.ndarray:
     """Natural log probability of each whole text; the state is carried from window to window.
 
     A window has about ``window`` tokens; fewer lanes make longer windows.
