@@ -199,7 +199,8 @@ def _shared(table: pa.Table, buckets: int) -> pa.Table:
     del pairs
     count = np.full(len(found), 2 ** 32 - 1, "<u4")
     if bucket >= 0:
-        classes_with = np.diff([a for a, _ in _runs(found)] + [len(found)]).astype("<u4") if len(found) else count
+        starts = np.flatnonzero(np.insert(found[1:] != found[:-1], 0, True)) if len(found) else found
+        classes_with = np.diff(np.append(starts, len(found))).astype("<u4")
         count = np.repeat(classes_with, classes_with)
         several = count > 1
         found, owner, count = found[several], owner[several], count[several]
