@@ -11,6 +11,9 @@ from heapq import heapreplace
 
 import numpy as np
 
+ROWS_AT_ONCE = 8192  # whose class scores fit a processor's cache
+
+
 def class_size(n: int) -> int:
     """Tokens per class, so that choosing a class and a token in it takes about the same work."""
     return max(32, round((n - 1) ** 0.5))
@@ -40,20 +43,20 @@ def place_of(token: np.ndarray, n: int) -> np.ndarray:
 
 
 def _choice(x: np.ndarray, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The log probability of each row's picked column; the odds of all columns and their sums.
+    """The log probability of each column's picked row; the odds of all rows and their sums.
 
-    ``x`` holds the columns' scores and is changed.
+    ``x`` holds the scores, choices x tokens, and is changed.
     """
-    x -= x.max(axis=1, keepdims=True)
-    chosen, odds = x[np.arange(len(x)), picked], np.exp(x, out=x)
-    total = odds @ np.ones(x.shape[1], x.dtype)
+    x -= x.max(axis=0)
+    chosen, odds = x[picked, np.arange(x.shape[1])], np.exp(x, out=x)
+    total = np.ones(len(x), x.dtype) @ odds
     return chosen - np.log(total), odds, total
 
 
 def _choice_error(odds: np.ndarray, total: np.ndarray, picked: np.ndarray) -> np.ndarray:
-    """The gradient of the negative log probability by the columns' scores; changes ``odds``."""
-    odds /= total[:, None]
-    odds[np.arange(len(odds)), picked] -= 1
+    """The gradient of the negative log probability by the scores; changes ``odds``."""
+    odds /= total
+    odds[picked, np.arange(odds.shape[1])] -= 1
     return odds
 
 
@@ -88,13 +91,16 @@ def token_scores(weights, states: np.ndarray, token: np.ndarray, gradient: dict
     """
     n = len(weights["input"])
     of_class, place = np.divmod(place_of(token, n), class_size(n))
-    scores, *choice = _choice(states @ weights["class"] + weights["class_bias"], of_class)
-    back = None
-    if gradient is not None:
-        error = _choice_error(*choice, of_class)
-        gradient["class"] += states.T @ error
-        gradient["class_bias"] += error.sum(axis=0)
-        back = error @ weights["class"].T
+    scores, back = np.empty(len(token), states.dtype), None if gradient is None else np.empty_like(states)
+    for at in range(0, len(token), ROWS_AT_ONCE):
+        own = slice(at, at + ROWS_AT_ONCE)
+        given, picked = states[own], of_class[own]
+        scores[own], *choice = _choice(weights["class"].T @ given.T + weights["class_bias"][:, None], picked)
+        if gradient is not None:
+            error = _choice_error(*choice, picked)
+            gradient["class"] += (error @ given).T
+            gradient["class_bias"] += error.sum(axis=1)
+            back[own] = error.T @ weights["class"].T
     order = np.argsort(of_class, kind="stable")
     cuts = np.searchsorted(of_class[order], np.arange(len(weights["token"]) + 1))
     for c in np.flatnonzero(np.diff(cuts)):
@@ -102,13 +108,13 @@ def token_scores(weights, states: np.ndarray, token: np.ndarray, gradient: dict
             continue
         own = order[cuts[c]:cuts[c + 1]]
         given, picked = states[own], place[own]
-        found, *choice = _choice(given @ weights["token"][c].T + weights["token_bias"][c], picked)
+        found, *choice = _choice(weights["token"][c] @ given.T + weights["token_bias"][c][:, None], picked)
         scores[own] += found
         if gradient is not None:
             error = _choice_error(*choice, picked)
-            gradient["token"][c] += error.T @ given
-            gradient["token_bias"][c] += error.sum(axis=0)
-            back[own] += error @ weights["token"][c]
+            gradient["token"][c] += error @ given
+            gradient["token_bias"][c] += error.sum(axis=1)
+            back[own] += error.T @ weights["token"][c]
     return scores, back
 
 
