@@ -91,7 +91,8 @@ def token_scores(weights, states: np.ndarray, token: np.ndarray, gradient: dict
     """
     n = len(weights["input"])
     of_class, place = np.divmod(place_of(token, n), class_size(n))
-    scores, back = np.empty(len(token), states.dtype), None if gradient is None else np.empty_like(states)
+    kind = np.result_type(states, weights["class"])
+    scores, back = np.empty(len(token), kind), None if gradient is None else np.empty(states.shape, kind)
     for at in range(0, len(token), ROWS_AT_ONCE):
         own = slice(at, at + ROWS_AT_ONCE)
         given, picked = states[own], of_class[own]
