@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.text import raw_field, raw_field_count
+from tally.functions.text import before_first, raw_field, raw_field_count
 from tally.operators.joins import (
     count_by,
     dimension_counts,
@@ -145,6 +145,21 @@ def nationality_top_k(spark: SparkSession, tables: str, k: int = 20) -> DataFram
     return ranked.select(F.col("rank").cast("int"), "nationality", "n")
 
 
+def nationality_spelling_losses(spark: SparkSession, tables: str) -> DataFrame:
+    """Nationalities that miss the lookup by case or outer spaces only: ``nationality, country, n``.
+
+    ``n`` is the number of player records that lose their titles that way. A
+    nationality that is close to several countries gives a row for each.
+    """
+    def loose(name: str):
+        return F.trim(F.lower(name))
+
+    countries = _titles(spark, tables).select(before_first("value", ",").alias("country")).distinct()
+    missed = nationality_counts(spark, tables).join(
+        countries, F.col("nationality") == F.col("country"), "left_anti").filter(loose("nationality") != "")
+    return missed.join(countries, loose("nationality") == loose("country")).select("nationality", "country", "n")
+
+
 def players_with_title_count(spark: SparkSession, tables: str) -> DataFrame:
     """Every record with its nationality's title count, 0 when not listed."""
     records = player_records(_players(spark, tables))

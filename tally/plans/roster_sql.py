@@ -99,6 +99,15 @@ WITH {TITLES_CTE}
 SELECT country, wins FROM lookup
 """
 
+NATIONALITY_SPELLING_LOSSES_SQL = f"""
+WITH {RECORDS_CTE}, {TITLES_CTE},
+countries AS (SELECT DISTINCT country FROM titles)
+SELECT nationality, country, count(*) AS n
+FROM records JOIN countries ON trim(lower(nationality), ' ') = trim(lower(country), ' ')
+WHERE trim(nationality, ' ') <> '' AND nationality NOT IN (SELECT country FROM countries)
+GROUP BY nationality, country
+"""
+
 PLAYERS_WITH_TITLE_COUNT_SQL = f"""
 WITH {RECORDS_CTE}, {TITLES_CTE}
 SELECT r.path, r."offset", r.nationality, CAST(coalesce(l.wins, 0) AS INTEGER) AS wins

@@ -91,3 +91,30 @@ def survey_score_drivers(spark: SparkSession, tables: str) -> DataFrame:
     rows = [(term, coefficient, error, fit.n, fit.r2)
             for term, coefficient, error in zip(["intercept", *FACTORS], fit.coefficients, fit.errors)]
     return spark.createDataFrame(rows, "term STRING, coefficient DOUBLE, std_error DOUBLE, n BIGINT, r2 DOUBLE")
+
+
+def survey_area_groups(spark: SparkSession, tables: str, groups: int = 5, starts: int = 12) -> DataFrame:
+    """Areas sorted into groups of similar profiles over the six factors: ``path, offset, area, area_group``.
+
+    Each factor is scaled to mean 0 and deviation 1. Groups are those of the best of
+    ``starts`` k-means runs. A repeated line of a file counts once, where it stands
+    first. An area counts if all its factors are numbers.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    lines = body_lines(_survey(spark, tables)).groupBy("path", "value").agg(F.min("offset").alias("offset"))
+    cells = csv_rows_all(lines, SURVEY_COLUMNS)
+    cell = {name: F.col(f"_c{_PLACES[name]}") for name in FACTORS}
+    rows = cells.select("path", "offset", F.col("_c0").alias("area"),
+                        *[F.when(x.rlike(_NUMBER), x.try_cast("double")).alias(f"x{i}") for i, x in enumerate(cell.values())])
+    rows = rows.dropna(subset=[f"x{i}" for i in range(len(FACTORS))])
+    scales = rows.agg(*[f(f"x{i}") for i in range(len(FACTORS)) for f in (F.avg, F.stddev_pop)]).first()
+    if scales[0] is None:
+        return rows.select("path", "offset", "area", F.lit(None).cast("int").alias("area_group"))
+    scaled = [(F.col(f"x{i}") - scales[2 * i]) / scales[2 * i + 1] if scales[2 * i + 1] else F.lit(0.0)
+              for i in range(len(FACTORS))]
+    points = rows.select("path", "offset", "area", array_to_vector(F.array(*scaled)).alias("features"))
+    models = [KMeans(k=groups, seed=seed, maxIter=50).fit(points) for seed in range(starts)]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).select("path", "offset", "area", (F.col("prediction") + 1).alias("area_group"))

@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same
 
-MODULES = ["roster", "corpus", "headed", "messages", "custom"]
+MODULES = ["roster", "corpus", "headed", "messages", "hashtags", "custom"]
 
 
 def _pairs():
