@@ -36,7 +36,9 @@ def parsed_players(lines: DataFrame) -> DataFrame:
 
     Fields after the 17th are ignored.
     """
-    parsed = lines.withColumn("fields", csv_fields(F.concat("value", F.lit(f",{_END}")), PLAYER_COLUMNS))
+    # A generated column is parsed once a line; a plain one is parsed again for each of its fields in a filter.
+    parsed = lines.select("*", F.explode(F.array(
+        csv_fields(F.concat("value", F.lit(f",{_END}")), PLAYER_COLUMNS))).alias("fields"))
     return parsed.withColumn("short", F.concat_ws(",", *[F.col("fields")[x] for x in PLAYER_COLUMNS]).contains(_END))
 
 
@@ -159,7 +161,7 @@ def player_column_profile(spark: SparkSession, tables: str) -> DataFrame:
     before columns are summed up, so a common value is one row by then.
     """
     lines = load_lines(spark, tables, "player_lines").filter(~F.col("value").isin("", PLAYER_HEADER))
-    fields = lines.select(csv_fields("value", PLAYER_COLUMNS).alias("fields"))
+    fields = lines.select(F.explode(F.array(csv_fields("value", PLAYER_COLUMNS))).alias("fields"))
     cells = F.array(*[F.struct(F.lit(i).alias("place"), F.nullif(F.col("fields")[name], F.lit("")).alias("value"))
                       for i, name in enumerate(PLAYER_COLUMNS)])
     counts = (fields.select(F.explode(cells).alias("cell")).select("cell.*")

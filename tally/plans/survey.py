@@ -9,7 +9,9 @@ quote and an empty cell as null; ``NA`` stays text.
 from __future__ import annotations
 
 import uuid
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +95,7 @@ def survey_score_drivers(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(rows, "term STRING, coefficient DOUBLE, std_error DOUBLE, n BIGINT, r2 DOUBLE")
 
 
-def survey_area_groups(spark: SparkSession, tables: str, groups: int = 5, starts: int = 12) -> DataFrame:
+def survey_area_groups(spark: SparkSession, tables: str, groups: int = 5, starts: int = 6) -> DataFrame:
     """Areas sorted into groups of similar profiles over the six factors: ``path, offset, area, area_group``.
 
     Each factor is scaled to mean 0 and deviation 1. Groups are those of the best of
@@ -115,6 +117,7 @@ def survey_area_groups(spark: SparkSession, tables: str, groups: int = 5, starts
     scaled = [(F.col(f"x{i}") - scales[2 * i]) / scales[2 * i + 1] if scales[2 * i + 1] else F.lit(0.0)
               for i in range(len(FACTORS))]
     points = rows.select("path", "offset", "area", array_to_vector(F.array(*scaled)).alias("features"))
-    models = [KMeans(k=groups, seed=seed, maxIter=50).fit(points) for seed in range(starts)]
+    with ThreadPool(starts) as pool:  # the runs' small jobs share the cluster
+        models = pool.map(inheritable_thread_target(spark)(lambda seed: KMeans(k=groups, seed=seed).fit(points)), range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("path", "offset", "area", (F.col("prediction") + 1).alias("area_group"))
