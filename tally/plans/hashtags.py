@@ -16,6 +16,7 @@ from tally.plans.messages import message_stream
 from tally.session import table_path, work_path
 from tally.sources.messages import read_messages
 from tally.streaming import runs
+from tally.streaming.history import read_batches
 
 HOUR_MICROS = 3_600_000_000
 HOURS_BEFORE = 24
@@ -57,9 +58,15 @@ def hashtags_by_hour(messages: DataFrame) -> DataFrame:
             .groupBy("hour_number", "hashtag").agg(F.count(F.lit(1)).alias("n")))
 
 
+def hour_totals(counts: DataFrame) -> DataFrame:
+    """One row per hour and hashtag from the counts of several batches."""
+    return counts.groupBy("hour_number", "hashtag").agg(F.sum("n").alias("n"))
+
+
 def run_hashtag_hours(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the hourly counts of the feed's hashtags at ``out``, each message counted once."""
-    return runs.summaries_to_table(stream.dropDuplicates(["message_id"]), hashtags_by_hour, out, checkpoint, available_now)
+    return runs.summaries_to_table(stream.dropDuplicates(["message_id"]), hashtags_by_hour, out, checkpoint, available_now,
+                                   combine=hour_totals)
 
 
 def read_trending(spark: SparkSession, out: str, k: int = 10) -> DataFrame:
@@ -69,8 +76,7 @@ def read_trending(spark: SparkSession, out: str, k: int = 10) -> DataFrame:
     the 24 hours before the hour, and ``rise`` is ``n`` less their hourly average.
     Hashtags that don't rise are left out; equal ones rank in byte order.
     """
-    hours = (spark.read.option("basePath", out).parquet(out)
-             .groupBy("hour_number", "hashtag").agg(F.sum("n").alias("n")))
+    hours = hour_totals(read_batches(spark, out))
     day_before = Window.partitionBy("hashtag").orderBy("hour_number").rangeBetween(-HOURS_BEFORE, -1)
     counted = hours.withColumn("n_before", F.coalesce(F.sum("n").over(day_before), F.lit(0)))
     # Whole numbers, so that equal rises tie exactly.

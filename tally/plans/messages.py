@@ -33,6 +33,7 @@ from tally.sources.messages import (
     stream_message_table,
 )
 from tally.streaming import feed, runs
+from tally.streaming.history import read_batches
 
 KEYWORD = "storm"
 TERM = "rain"
@@ -76,7 +77,7 @@ def drain_counts(spark: SparkSession, counts: DataFrame, keys: list[str],
     """
     folder = work_path(spark, label)
     with all_progress_kept(spark):
-        query = runs.counts_to_table(counts, f"{folder}/batches", f"{folder}/checkpoint")
+        query = runs.counts_to_table(counts, f"{folder}/batches", f"{folder}/checkpoint", keys=keys)
     if late := runs.late_rows(query):
         warnings.warn(f"{late} rows came too late and are not in the counts of {label}", stacklevel=3)
     return runs.read_latest(spark, f"{folder}/batches", keys, values)
@@ -140,12 +141,12 @@ def run_author_sessions(spark: SparkSession, stream: DataFrame, out: str, checkp
     """Keep the spans of time in which each author wrote at ``out``, copies of a message left out."""
     return runs.summaries_to_table(stream.dropDuplicates(["message_id"]),
                                    lambda batch: feed.activity_spans(batch, gap_seconds),
-                                   out, checkpoint, available_now)
+                                   out, checkpoint, available_now, combine=feed.joined_spans)
 
 
 def read_author_sessions(spark: SparkSession, out: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions of all messages that :func:`run_author_sessions` has seen."""
-    return feed.sessions(spark.read.option("basePath", out).parquet(out), gap_seconds)
+    return feed.sessions(read_batches(spark, out), gap_seconds)
 
 
 def message_author_sessions(spark: SparkSession, tables: str) -> DataFrame:

@@ -30,9 +30,14 @@ def load_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_line_table(spark, table_path(tables_dir, name))
 
 
+def exact_path(path: str) -> str:
+    """The pattern that matches only this path, whatever it holds."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def exact_location(uri: str) -> str:
     """The location that reads only the file with this URI, whatever its name holds."""
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(uri))
+    return exact_path(unquote(uri))
 
 
 def scan_text(spark: SparkSession, location: str | list[str]) -> DataFrame:

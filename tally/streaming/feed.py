@@ -133,18 +133,22 @@ def activity_spans(messages: DataFrame, gap_seconds: int) -> DataFrame:
         F.count(F.lit(1)).alias("messages"))
 
 
+def joined_spans(spans: DataFrame) -> DataFrame:
+    """One row per author and slot from the spans of several batches."""
+    return spans.groupBy("user_name", "slot").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("messages").alias("messages"))
+
+
 def sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
     """``user_name, session_start, session_end, messages`` from all spans seen so far.
 
     A message written less than ``gap_seconds`` after the author's previous one
     belongs to its session. Spans of one slot may come from several batches.
     """
-    whole = spans.groupBy("user_name", "slot").agg(
-        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("messages").alias("messages"))
     in_order = Window.partitionBy("user_name").orderBy("slot")
     pause = F.unix_micros("started") - F.unix_micros(F.lag("ended").over(in_order))
     first = F.when(pause < gap_seconds * 1_000_000, 0).otherwise(1)
-    numbered = whole.withColumn("first", first).withColumn("session", F.sum("first").over(in_order))
+    numbered = joined_spans(spans).withColumn("first", first).withColumn("session", F.sum("first").over(in_order))
     return numbered.groupBy("user_name", "session").agg(
         F.min("started").alias("session_start"), F.max("ended").alias("session_end"),
         F.sum("messages").alias("messages")).drop("session")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tally.streaming.history import read_batches, write_batch
+
 LIVE_INTERVAL = "1 second"
 
 
@@ -84,36 +86,41 @@ def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
 
 
 def counts_to_table(counts: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
-                    interval: str = LIVE_INTERVAL) -> StreamingQuery:
+                    interval: str = LIVE_INTERVAL, keys: list[str] | None = None) -> StreamingQuery:
     """Keep a running aggregate's changed rows, batch by batch, in ``folder``.
 
     The aggregate runs in update mode: each micro-batch emits only the keys
     whose totals changed, and they are written to ``folder/batch=<id>``
     (replacing that folder if the batch is retried). :func:`read_latest` then
-    takes each key's row from its latest batch.
+    takes each key's row from its latest batch. A live job names the aggregate's
+    ``keys``, so that older batches are combined and reading stays cheap.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    combine = keys and (lambda rows: _latest(rows, keys, [c for c in counts.columns if c not in keys]))
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, folder, batch_id, combine)
 
     # Batch -1 holds no rows; it keeps the folder readable before any batch.
     _start_empty(counts, f"{folder}/batch=-1")
-    return for_each_batch(counts, write_batch, checkpoint, available_now, interval,
+    return for_each_batch(counts, keep, checkpoint, available_now, interval,
                           output_mode="update")
 
 
 def summaries_to_table(stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], folder: str, checkpoint: str,
-                       available_now: bool = True, interval: str = LIVE_INTERVAL) -> StreamingQuery:
+                       available_now: bool = True, interval: str = LIVE_INTERVAL,
+                       combine: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Write ``summarize(batch)`` of every micro-batch to ``folder/batch=<id>``.
 
     A retried batch replaces its own folder. All summaries together are read
-    with ``spark.read.parquet(folder)``.
+    with :func:`tally.streaming.history.read_batches`. ``combine`` makes fewer rows
+    of several batches' summaries, so that reading stays cheap however long the job runs.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        summarize(batch).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        write_batch(summarize(batch), folder, batch_id, combine)
 
     spark = stream.sparkSession
     _start_empty(summarize(spark.createDataFrame([], stream.schema)), f"{folder}/batch=-1")
-    return for_each_batch(stream, write_batch, checkpoint, available_now, interval)
+    return for_each_batch(stream, keep, checkpoint, available_now, interval)
 
 
 def late_rows(query: StreamingQuery) -> int:
@@ -127,9 +134,10 @@ def late_rows(query: StreamingQuery) -> int:
                for progress in query.recentProgress for state in progress["stateOperators"])
 
 
+def _latest(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    return batches.groupBy(*keys).agg(*[F.max_by(v, "batch").alias(v) for v in values])
+
+
 def read_latest(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> DataFrame:
     """Current totals of an aggregate written by :func:`counts_to_table`."""
-    batches = spark.read.option("basePath", folder).parquet(folder)
-    latest = batches.groupBy(*keys).agg(
-        *[F.max_by(v, "batch").alias(v) for v in values])
-    return latest.select(*keys, *values)
+    return _latest(read_batches(spark, folder), keys, values)
