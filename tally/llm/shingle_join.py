@@ -7,10 +7,10 @@ lists the pairs of a group of copies:
 1. Shingles are counted by hash. A set can only have a partner if three
    quarters of its shingles also stand elsewhere, which few sets fulfil.
 2. In order of rarity, linked sets must share one of their first shingles. Sets
-   that share such a shingle come into one block.
-3. In a block, the ordered sets are stored in a prefix tree. Each set walks down
-   it, counting overlaps once for all sets below a node. Branches are left out
-   that cannot reach the needed overlap, or hold only sets it is joined to already.
+   that share such a shingle come into one block, unless they differ too much in
+   size or have too many shingles of their own to link with any that hold it.
+3. In a block, a set's overlaps with all others are counted at once. Sets are left
+   out that cannot reach the needed overlap, or that it is joined to already.
 
 Blocks beyond a size are cut into slices. Every slice is first joined with one
 slice of its block, which brings most copies together. Only sets that still
@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ PERCENT = 75
 SHINGLES_PER_BUCKET = 4_000_000
 SHINGLES_AT_ONCE = 1_000_000  # that a task holds before it hands them on
 SETS_PER_SLICE = 2048
+BITS_SHARE = 32  # shingles in one of so many sets of a block are bits; those take less memory than the sets
 COMMON_SHARE = 0.01
 MOST_COMMON = 100_000  # further common shingles are looked for like all others
 _FACTOR = 0x9E3779B97F4A7C15
@@ -66,22 +68,22 @@ def _class_of(found: np.ndarray) -> int:
 
 
 def _common(sets: list[np.ndarray]) -> pa.RecordBatch:
-    """One row on the shingles that stand in many of the sets, with the number of sets."""
+    """One row on the shingles that stand in many of the sets, with the number of sets and of all their shingles."""
     values, counts = np.unique(np.concatenate(sets), return_counts=True)
     many = counts >= max(2, COMMON_SHARE / 2 * len(sets))
-    nothing = [pa.nulls(1, pa.int64())] * 4
+    nothing, size = pa.nulls(1, pa.int64()), pa.array([sum(map(len, sets))], pa.int64())
     return pa.RecordBatch.from_arrays(
-        [*nothing, pa.array([values[many].astype(np.int64)], pa.list_(pa.int64())),
+        [nothing, nothing, size, nothing, pa.array([values[many].astype(np.int64)], pa.list_(pa.int64())),
          pa.array([counts[many]], pa.list_(pa.int64())), pa.array([len(sets)], pa.int64())], _SIGNED)
 
 
 _SIGNED = ["doc_id", "text_key", "n_shingles", "class", "common", "counts", "sets"]
 
 
-def document_classes(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """``doc_id, text_key, n_shingles, class`` of each row, and the sorted most common shingles.
+def document_classes(docs: DataFrame) -> tuple[DataFrame, np.ndarray, int]:
+    """``doc_id, text_key, n_shingles, class`` of each row, the sorted most common shingles, and a number of shingles.
 
-    ``class`` is null without words.
+    ``class`` is null without words. The number counts a class once for each task that meets it.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,12 +112,12 @@ def document_classes(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     signed = stored(rows.mapInArrow(sign, "doc_id bigint, text_key bigint, n_shingles bigint, class bigint, "
                                           "common array<bigint>, counts array<bigint>, sets bigint"), "document-classes")
     many = signed.filter("sets is not null")
-    least = COMMON_SHARE * (many.agg(F.sum("sets")).first()[0] or 0)
+    met, size = many.agg(F.coalesce(F.sum("sets"), F.lit(0)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     common = (many.select(F.explode(F.arrays_zip("common", "counts")).alias("x")).groupBy("x.common")
-              .agg(F.sum("x.counts").alias("n")).filter(F.col("n") >= least)
+              .agg(F.sum("x.counts").alias("n")).filter(F.col("n") >= COMMON_SHARE * met)
               .orderBy(F.desc("n"), "common").limit(MOST_COMMON))
     return (signed.filter("sets is null").select(*_SIGNED[:4]),
-            np.sort(np.array([x.common for x in common.collect()], np.int64).view(np.uint64)))
+            np.sort(np.array([x.common for x in common.collect()], np.int64).view(np.uint64)), size)
 
 
 def _postings(docs: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
@@ -234,94 +236,71 @@ def _by_class(table: pa.Table) -> pa.Table:
                      "counts": pa.ListArray.from_arrays(offsets, pa.array(count.astype(np.int64)))})
 
 
-class _Node:
-    __slots__ = ("part", "first", "last", "ends", "rest", "smallest", "below")
-
-
-class PrefixTree:
-    """Ordered sets by common beginnings; ``sizes`` count shingles outside the sets too."""
-
-    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray, width: int):
-        order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u4").tobytes())
-        self.order, self.sets, self.sizes = order, [sets[i] for i in order], sizes[order]
-        self.group = np.arange(len(sets))  # the component of each set so far
-        self._mask = np.zeros(width, bool)
-        self._root = self._build()
-
-    def _build(self) -> _Node:
-        root, sets = _Node(), self.sets
-        open_nodes = [(root, 0, len(sets), 0)]
-        while open_nodes:
-            node, first, last, depth = open_nodes.pop()
-            a, b = sets[first], sets[last - 1]
-            common = min(len(a), len(b))
-            differ = np.flatnonzero(a[depth:common] != b[depth:common])
-            end = depth + int(differ[0]) if len(differ) else common
-            node.part, node.first, node.last = a[depth:end], first, last
-            node.rest = max(len(x) for x in sets[first:last]) - end
-            node.smallest = int(self.sizes[first:last].min())
-            node.ends = first
-            while node.ends < last and len(sets[node.ends]) == end:
-                node.ends += 1
-            node.below, start = [], node.ends
-            for i in range(node.ends + 1, last + 1):
-                if i == last or sets[i][end] != sets[start][end]:
-                    child = _Node()
-                    node.below.append(child)
-                    open_nodes.append((child, start, i, end))
-                    start = i
-        return root
-
-    def join(self, i: int) -> None:
-        """Join set ``i`` with the components of all sets it links to."""
-        own, size, group = self.sets[i], int(self.sizes[i]), self.group
-        self._mask[own] = True
-        walk = [(self._root, 0)]
-        while walk:
-            node, overlap = walk.pop()
-            if (group[node.first:node.last] == group[i]).all():
-                continue
-            overlap += int(np.count_nonzero(self._mask[node.part]))
-            most = overlap + min(node.rest, len(own) - overlap)
-            if (100 + PERCENT) * most < PERCENT * (size + node.smallest):
-                continue
-            for other in range(node.first, node.ends):
-                if (100 + PERCENT) * overlap >= PERCENT * (size + int(self.sizes[other])):
-                    group[group == group[other]] = group[i]
-            walk += [(child, overlap) for child in node.below]
-        self._mask[own] = False
-
-
-def linked_sets(names: list[int], sizes: np.ndarray, sets: list[np.ndarray], counts: list[np.ndarray],
-                joined: np.ndarray | None = None) -> list[tuple[int, int]]:
+class Overlaps:
+    """How many shingles the sets of a block share with each other.
+
+    ``shingles`` holds the sets one after another, ``lengths`` their sizes. A
+    shingle that many sets hold is a bit of each set, so that one pass over the
+    bits counts it for all sets. The others have lists of the sets that hold them.
+    """
+
+    def __init__(self, shingles: np.ndarray, lengths: np.ndarray):
+        self._sets, owner = len(lengths), np.repeat(np.arange(len(lengths)), lengths)
+        _, place, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+        self.shared = np.bincount(owner[counts[place] > 1], minlength=self._sets)
+        many = counts >= max(2, self._sets / BITS_SHARE)
+        bit = (np.cumsum(many) - 1)[place]
+        here = many[place]
+        self._bits = np.zeros((self._sets, -(-int(many.sum()) // 64)), np.uint64)
+        np.bitwise_or.at(self._bits, (owner[here], bit[here] >> 6), np.uint64(1) << (bit[here] & 63).astype(np.uint64))
+        listed = (counts[place] > 1) & ~here
+        place, owner = place[listed], owner[listed]
+        self._holders = owner[np.argsort(place, kind="stable")]
+        ends = np.cumsum(np.where(many | (counts == 1), 0, counts))
+        self._lists, self._ends, self._counts = place, ends, counts
+        self._starts = np.searchsorted(owner, np.arange(self._sets + 1))
+
+    def of(self, i: int, others: np.ndarray) -> np.ndarray:
+        """The number of shingles that set ``i`` shares with each of ``others``."""
+        found = np.bitwise_count(self._bits[others] & self._bits[i]).sum(1, dtype=np.int64)
+        lists = self._lists[self._starts[i]:self._starts[i + 1]]
+        if len(lists):
+            holders = [self._holders[b - n:b] for b, n in zip(self._ends[lists].tolist(), self._counts[lists].tolist())]
+            found += np.bincount(np.concatenate(holders), minlength=self._sets)[others]
+        return found
+
+
+def linked_sets(names: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, lengths: np.ndarray,
+                joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that join the same sets as all links of similar sets do.
 
-    Sets with the same number in ``joined`` are known to be joined.
+    ``sizes`` count shingles outside the block too. Sets with the same number in
+    ``joined`` are known to be joined.
     """
-    values, at = np.unique(np.concatenate(sets), return_index=True)
-    order = np.lexsort((values, -np.concatenate(counts)[at]))
-    place = np.empty(len(values), np.int64)
-    place[order] = np.arange(len(values))  # common shingles first, so that beginnings are shared
-    tree = PrefixTree([np.sort(place[np.searchsorted(values, x)]) for x in sets], sizes, len(values))
-    if joined is not None:
-        tree.group = np.unique(joined[tree.order], return_inverse=True)[1]
-    for i in range(len(sets)):
-        tree.join(i)
-    first = {}
-    return [(names[a], names[b]) for a, group in zip(tree.order, tree.group.tolist())
-            if (b := first.setdefault(group, a)) != a]
+    overlaps, group = Overlaps(shingles, lengths), np.unique(joined, return_inverse=True)[1]
+    # The largest size, times PERCENT, of a set that a set can link to.
+    reach = (100 + PERCENT) * overlaps.shared - PERCENT * sizes
+    for i in range(len(names) - 1):
+        others = i + 1 + np.flatnonzero((group[i + 1:] != group[i]) & (PERCENT * sizes[i + 1:] <= reach[i])
+                                        & (reach[i + 1:] >= PERCENT * sizes[i]))
+        if len(others):
+            linked = others[(100 + PERCENT) * overlaps.of(i, others) >= PERCENT * (sizes[i] + sizes[others])]
+            if len(linked):
+                group[np.isin(group, group[linked])] = group[i]
+    _, first, group = np.unique(group, return_index=True, return_inverse=True)
+    rest = np.flatnonzero(first[group] != np.arange(len(names)))
+    return names[rest], names[first[group[rest]]]
 
 
 def _join_slices(table: pa.Table) -> pa.Table:
-    sets, counts = ([np.array(x, np.int64) for x in table[name].to_pylist()] for name in ("shingles", "counts"))
-    links = linked_sets(table["class"].to_pylist(), table["n_shingles"].to_numpy(), sets, counts,
-                        table["joined"].to_numpy())
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    shingles, lengths = pc.list_flatten(table["shingles"]), pc.list_value_length(table["shingles"])
+    a, b = linked_sets(*(x.to_numpy() for x in (table["class"], table["n_shingles"], shingles, lengths, table["joined"])))
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def _meet(sets: DataFrame, dealt: DataFrame) -> DataFrame:
     """Join the sets of each cell; ``dealt`` has ``class, joined, component`` and the class's ``cells``."""
-    rows = sets.join(dealt.withColumn("cell", F.explode("cells")).drop("cells"), "class")
+    rows = sets.select("class", "n_shingles", "shingles").join(dealt.withColumn("cell", F.explode("cells")).drop("cells"), "class")
     return rows.groupBy("component", "cell").applyInArrow(_join_slices, "a bigint, b bigint")
 
 
@@ -356,10 +335,10 @@ def _block_links(sets: DataFrame, blocks: DataFrame) -> DataFrame:
         F.when(F.col("joined") == F.col("largest"), others).otherwise(F.array_union(others, every)).alias("cells"))))
 
 
-def class_links(docs: DataFrame, classes: DataFrame, common: np.ndarray) -> DataFrame:
-    """``a, b``: links that connect the classes of ``classes`` as all their links do."""
+def class_links(docs: DataFrame, classes: DataFrame, common: np.ndarray, size: int) -> DataFrame:
+    """``a, b``: links that connect the classes as all their links do; takes what :func:`document_classes` returns."""
     total = classes.groupBy("class").agg(F.first("n_shingles").alias("n_shingles")).filter("class is not null")
-    buckets = max(1, -(-(total.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_BUCKET))
+    buckets = max(1, -(-size // SHINGLES_PER_BUCKET))  # every task hands on the classes it meets, copies or not
     packed = "bucket bigint, shingles binary, classes binary, lengths binary, counts binary"
     shared = (_postings(docs, buckets, common).groupBy("bucket")
               .applyInArrow(lambda table: _shared(table, buckets), f"part bigint, {packed}")
@@ -369,17 +348,20 @@ def class_links(docs: DataFrame, classes: DataFrame, common: np.ndarray) -> Data
 
     # Shingles of no other class are rarest, so they use up the first places.
     first_places = (f"cast(size(shingles) - ceil({PERCENT} * n_shingles / 100) + 1 as int)")
-    rare = sets.select("class", F.explode(F.expr(
+    reach = (100 + PERCENT) * F.size("shingles") - PERCENT * F.col("n_shingles")
+    rare = sets.select("class", (PERCENT * F.col("n_shingles")).alias("size"), reach.alias("reach"), F.explode(F.expr(
         f"slice(array_sort(arrays_zip(counts, shingles)), 1, {first_places})")["shingles"]).alias("shingle"))
-    meeting = rare.groupBy("shingle").agg(F.min("class").alias("b"), F.count("*").alias("n")).filter("n > 1")
-    blocks = components(rare.join(meeting, "shingle").select(F.col("class").alias("a"), "b"))
+    meeting = rare.groupBy("shingle").agg(F.min(F.struct("size", "class")).alias("least"), F.max("reach").alias("most"),
+                                          F.count("*").alias("n")).filter("n > 1")
+    able = rare.join(meeting, "shingle").filter("least.size <= reach and size <= most")
+    blocks = components(able.select(F.col("class").alias("a"), F.col("least.class").alias("b")))
     return _block_links(sets, blocks.withColumnRenamed("node", "class"))
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
     """The columns of :func:`near_duplicates`, and the component's smallest class; null without words."""
-    classes, common = document_classes(docs)
-    joined = components(class_links(docs, classes, common)).withColumnRenamed("node", "class")
+    classes, common, size = document_classes(docs)
+    joined = components(class_links(docs, classes, common, size)).withColumnRenamed("node", "class")
     members = classes.groupBy("class").agg(F.min("doc_id").alias("least")).filter("class is not null")
     members = members.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
     least = members.groupBy("component").agg(F.min("least").alias("component_id"))

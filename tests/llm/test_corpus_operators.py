@@ -241,6 +241,33 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, per_slice, per_bu
     assert sorted(str(r.doc_id) for r in kept) == sorted(map(str, {*least.values()}))
 
 
+def test_copies_in_every_task_get_buckets_of_their_own(spark):
+    texts = _texts(3, 120)
+    docs = spark.createDataFrame([(i, texts[i % 3]) for i in range(48)], DOCS).repartitionByRange(4, "doc_id")
+    _, _, size = shingle_join.document_classes(docs)
+    assert size == 4 * sum(len(shingle_join.shingles(text)) for text in texts)
+
+
+def test_overlaps_of_a_block_and_the_sets_left_out(monkeypatch):
+    chance = np.random.default_rng(3)
+    base = np.arange(100)
+    # Near copies share most of the base, the second half too little to link; a few shingles stand in few sets.
+    sets = [np.concatenate([chance.choice(base, 95 if i < 100 else 60, replace=False), 1000 + chance.choice(400, 5, replace=False)])
+            for i in range(200)]
+    lengths, shingles = np.array([len(x) for x in sets]), np.concatenate(sets)
+    overlaps = shingle_join.Overlaps(shingles, lengths)
+    for i in (0, 7, 150):
+        assert overlaps.of(i, np.arange(200)).tolist()[:i] == [len({*sets[i]} & {*x}) for x in sets[:i]]
+        assert overlaps.of(i, np.arange(i + 1, 200)).tolist() == [len({*sets[i]} & {*x}) for x in sets[i + 1:]]
+
+    counted, count = [], shingle_join.Overlaps.of
+    monkeypatch.setattr(shingle_join.Overlaps, "of", lambda self, i, others: counted.append((i, len(others))) or count(self, i, others))
+    sizes = np.where(np.arange(200) < 100, lengths, 100)
+    a, b = shingle_join.linked_sets(np.arange(200), sizes, shingles, lengths, np.arange(200))
+    assert sorted(a.tolist()) == list(range(1, 100)) and {*b.tolist()} == {0}
+    assert counted == [(0, 99)]  # the rest is joined by then, or has too many shingles of its own
+
+
 def test_groups_without_ids_keep_one_row_too(spark):
     first, second, third = _texts(3, 120, 4)
     rows = [(None, first), (None, first), (None, first + " more"), (7, second), (None, second), (None, second + " more"),
