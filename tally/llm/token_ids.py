@@ -41,9 +41,9 @@ _RARE_SPACE = re.compile("[" + "".join(map(chr, (
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file; keeps at most ``cache_size`` pieces."""
+    """Encodes texts with a tokenizer file; keeps about ``cache_size`` pieces, those in use first."""
 
-    def __init__(self, tokenizer_file: str, cache_size: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, cache_size: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -51,6 +51,7 @@ class TextEncoder:
         self._model = self._tokenizer.model
         self._cache_size = cache_size
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}  # pieces go back to the known ones when they are met again
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -75,10 +76,14 @@ class TextEncoder:
         try:
             return b"".join(map(known.__getitem__, pieces))
         except KeyError:
-            if len(known) > self._cache_size:
-                known.clear()
+            if 2 * len(known) > self._cache_size:
+                self._older, self._known = known, {}
+                known = self._known
             words, others = [], []
             for piece in set(pieces).difference(known):
+                if piece in self._older:
+                    known[piece] = self._older[piece]
+                    continue
                 (words if _WORD.fullmatch(piece) else others).append(piece)
             known.update(zip(words, self._encode_words(words)))
             known.update(zip(others, self._encode(others)))

@@ -241,6 +241,17 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, per_slice, per_bu
     assert sorted(str(r.doc_id) for r in kept) == sorted(map(str, {*least.values()}))
 
 
+def test_an_encoder_holds_few_pieces_and_gives_the_same_ids():
+    texts = _texts(200, 50, 9)
+    whole = Tokenizer.from_file(default_tokenizer_file())
+    encoder, held = TextEncoder(default_tokenizer_file(), cache_size=400), 0
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        held = max(held, len(encoder._known) + len(encoder._older))
+    assert held <= 400 + 2 * 50
+    assert TextEncoder(default_tokenizer_file())._cache_size <= 400_000  # a worker of every core holds one
+
+
 def test_copies_in_every_task_get_buckets_of_their_own(spark):
     texts = _texts(3, 120)
     docs = spark.createDataFrame([(i, texts[i % 3]) for i in range(48)], DOCS).repartitionByRange(4, "doc_id")
