@@ -61,7 +61,26 @@ def _choice_error(odds: np.ndarray, total: np.ndarray, picked: np.ndarray) -> np
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    """Changes ``x``. Its ends are far enough out for every float type to round to 0 or 1."""
+    np.exp(np.negative(np.maximum(x, -80, out=x), out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
+
+
+def _order(x: np.ndarray, n: int) -> np.ndarray:
+    """Stable order of numbers below ``n``; numpy sorts small types fastest."""
+    return np.argsort(x.astype(np.min_scalar_type(n)), axis=None, kind="stable")
+
+
+def _rows(x: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows (last axis) of ``x`` where ``real`` is true, and their places."""
+    places = np.flatnonzero(real)
+    return x.reshape(-1, x.shape[-1]).take(places, axis=0), places
+
+
+def _by_gate(x: np.ndarray, hidden: int) -> np.ndarray:
+    """Weights of the three gates, which lie side by side in each row, as one block each."""
+    return np.ascontiguousarray(x.reshape(len(x), 3, hidden).swapaxes(0, 1))
 
 
 def run_window(weights, before: np.ndarray, start: np.ndarray, state: np.ndarray):
@@ -69,18 +88,22 @@ def run_window(weights, before: np.ndarray, start: np.ndarray, state: np.ndarray
 
     ``start`` marks the first token of a text, where the state is empty.
     """
-    hidden, kept, states = state.shape[1], [], np.empty((*before.shape, state.shape[1]), np.float32)
-    # Lanes come last inside a step, so that each gate is one block of memory.
-    state, by_state = np.ascontiguousarray(state.T), weights["state"].T.copy()
+    hidden, kept, states = state.shape[1], [], np.empty((*before.shape, state.shape[1]), state.dtype)
+    by_input, by_state = _by_gate(weights["input"], hidden), _by_gate(weights["state"], hidden)
     for t in range(len(before)):
-        old = state * ~start[t]
-        given, fed = np.ascontiguousarray(weights["input"][before[t]].T), by_state @ old
-        gates = _sigmoid(given[:2 * hidden] + fed[:2 * hidden])
-        keep, reset = gates[:hidden], gates[hidden:]
-        new = np.tanh(given[2 * hidden:] + reset * fed[2 * hidden:])
-        state = new + keep * (old - new)
-        states[t] = state.T
-        kept.append((old, keep, reset, new, fed[2 * hidden:]))
+        old = state.copy()
+        old[start[t]] = 0
+        given, fed = by_input.take(before[t], axis=1), old @ by_state
+        given[:2] += fed[:2]
+        keep, reset = _sigmoid(given[:2])
+        new = reset * fed[2]
+        new += given[2]
+        np.tanh(new, out=new)
+        state = states[t]
+        np.subtract(old, new, out=state)
+        state *= keep
+        state += new
+        kept.append((old, keep, reset, new, fed[2]))
     return states, kept
 
 
@@ -91,32 +114,39 @@ def token_scores(weights, states: np.ndarray, token: np.ndarray, gradient: dict
     """
     n = len(weights["input"])
     of_class, place = np.divmod(place_of(token, n), class_size(n))
+    # Tokens of a class stand together, so that each step works on a slice.
+    order = _order(of_class, n)
+    states, of_class, place = states.take(order, axis=0), of_class[order], place[order]
     kind = np.result_type(states, weights["class"])
     scores, back = np.empty(len(token), kind), None if gradient is None else np.empty(states.shape, kind)
     for at in range(0, len(token), ROWS_AT_ONCE):
         own = slice(at, at + ROWS_AT_ONCE)
         given, picked = states[own], of_class[own]
-        scores[own], *choice = _choice(weights["class"].T @ given.T + weights["class_bias"][:, None], picked)
+        x = weights["class"].T @ given.T
+        x += weights["class_bias"][:, None]
+        scores[own], *choice = _choice(x, picked)
         if gradient is not None:
             error = _choice_error(*choice, picked)
             gradient["class"] += (error @ given).T
-            gradient["class_bias"] += error.sum(axis=1)
+            gradient["class_bias"] += error @ np.ones(len(given), kind)
             back[own] = error.T @ weights["class"].T
-    order = np.argsort(of_class, kind="stable")
-    cuts = np.searchsorted(of_class[order], np.arange(len(weights["token"]) + 1))
+    cuts = np.searchsorted(of_class, np.arange(len(weights["token"])))  # the last class has one token
     for c in np.flatnonzero(np.diff(cuts)):
-        if c == len(weights["token"]) - 1:  # its only token
-            continue
-        own = order[cuts[c]:cuts[c + 1]]
-        given, picked = states[own], place[own]
-        found, *choice = _choice(weights["token"][c] @ given.T + weights["token_bias"][c][:, None], picked)
-        scores[own] += found
-        if gradient is not None:
-            error = _choice_error(*choice, picked)
-            gradient["token"][c] += error @ given
-            gradient["token_bias"][c] += error.sum(axis=1)
-            back[own] += error.T @ weights["token"][c]
-    return scores, back
+        for at in range(cuts[c], cuts[c + 1], ROWS_AT_ONCE):
+            own = slice(at, min(at + ROWS_AT_ONCE, cuts[c + 1]))
+            given, picked = states[own], place[own]
+            x = weights["token"][c] @ given.T
+            x += weights["token_bias"][c][:, None]
+            found, *choice = _choice(x, picked)
+            scores[own] += found
+            if gradient is not None:
+                error = _choice_error(*choice, picked)
+                gradient["token"][c] += error @ given
+                gradient["token_bias"][c] += error @ np.ones(len(given), kind)
+                back[own] += error.T @ weights["token"][c]
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return scores[places], None if back is None else back.take(places, axis=0)
 
 
 def window_gradient(weights, before, start, token, real, state, count: int = 1):
@@ -126,27 +156,33 @@ def window_gradient(weights, before, start, token, real, state, count: int = 1):
     """
     gradient = {name: np.zeros_like(value) for name, value in weights.items()}
     states, kept = run_window(weights, before, start, state)
-    scores, flat = token_scores(weights, states[real], token[real], gradient)
-    by_state = np.zeros_like(states)
-    by_state[real] = flat
-    hidden = state.shape[1]
-    later = np.zeros((hidden, len(state)), states.dtype)
-    by_fed = np.empty((3 * hidden, len(state)), states.dtype)
+    given, places = _rows(states, real)
+    scores, flat = token_scores(weights, given, token[real], gradient)
+    if len(flat) < real.size:
+        flat, found = np.zeros((real.size, flat.shape[1]), flat.dtype), flat
+        flat[places] = found
+    errors, hidden = flat.reshape(states.shape), state.shape[1]
+    back = np.ascontiguousarray(_by_gate(weights["state"], hidden).swapaxes(1, 2))
+    by_state, later = np.zeros((3, hidden, hidden), states.dtype), np.zeros_like(state)
+    by_fed = np.empty((3, *state.shape), states.dtype)
     by_input = np.empty((*before.shape, 3 * hidden), states.dtype)
     for t in range(len(before) - 1, -1, -1):
         old, keep, reset, new, fed = kept[t]
-        error = later
-        error += by_state[t].T
-        by_new = error * (1 - keep) * (1 - new * new)
-        by_fed[:hidden] = error * (old - new) * keep * (1 - keep)
-        by_fed[hidden:2 * hidden] = by_new * fed * reset * (1 - reset)
-        by_fed[2 * hidden:] = by_new * reset
-        by_input[t, :, :2 * hidden], by_input[t, :, 2 * hidden:] = by_fed[:2 * hidden].T, by_new.T
-        gradient["state"] += old @ by_fed.T
-        later = (error * keep + weights["state"] @ by_fed) * ~start[t]
-    order = np.argsort(before, axis=None, kind="stable")
+        error = errors[t]
+        error += later
+        kept_error = error * keep
+        by_new = (error - kept_error) * (1 - new * new)
+        by_fed[0] = kept_error * (old - new) * (1 - keep)
+        np.multiply(by_new, reset, out=by_fed[2])
+        by_fed[1] = by_fed[2] * fed * (1 - reset)
+        by_input[t, :, :hidden], by_input[t, :, hidden:2 * hidden], by_input[t, :, 2 * hidden:] = *by_fed[:2], by_new
+        by_state += old.T @ by_fed
+        later = kept_error + (by_fed @ back).sum(axis=0)
+        later[start[t]] = 0
+    gradient["state"] += by_state.swapaxes(0, 1).reshape(hidden, 3 * hidden)
+    order = _order(before, len(weights["input"]))
     used, first = np.unique(before.ravel()[order], return_index=True)
-    gradient["input"][used] = np.add.reduceat(by_input.reshape(-1, 3 * hidden)[order], first)
+    gradient["input"][used] = np.add.reduceat(by_input.reshape(-1, 3 * hidden).take(order, axis=0), first)
     return {name: value / count for name, value in gradient.items()}, float(scores.sum()), states[-1]
 
 
@@ -233,6 +269,6 @@ def log_likelihoods(weights, texts: list[np.ndarray], lane_count: int = 512, win
     for before, start, target, real, text in windows(token, number, length):
         states, _ = run_window(weights, before, start, state[:before.shape[1]])
         state = states[-1]
-        scores, _ = token_scores(weights, states[real], target[real])
+        scores, _ = token_scores(weights, _rows(states, real)[0], target[real])
         found += np.bincount(text[real], scores, len(texts))
     return found

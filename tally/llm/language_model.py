@@ -11,12 +11,11 @@ Counts of words too rare for a bounded table reach the documents by a join.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,36 +31,49 @@ TABLE_WORDS = 250_000  # whose counts every task holds
 HIDDEN = 16
 PART = 1 << 16  # weights that are averaged together
 TOKENS_AT_ONCE = 4_000_000
+TEXTS_AT_ONCE = 1000  # whose words are split together
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words between ASCII white space in UTF-8, A-Z lower-cased, then the end mark."""
-    return [*(text or "").encode().lower().split(), END.encode()]
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
+def words_of(texts: pa.Array) -> pa.ListArray:
+    """Each text's words between ASCII white space, A-Z lower-cased, then the end mark."""
+    # A space at the end of a text is followed by an empty word: the end mark.
+    spaced = pc.binary_join_element_wise(pc.ascii_lower(pc.fill_null(texts, "")), "", " ")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(spaced))
 
 
 def word_counts(texts: DataFrame, held: int = 1_000_000) -> DataFrame:
     """``word, n`` over a column of texts; tasks add up words before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-
-        def flush():
-            out = pa.RecordBatch.from_arrays(
-                [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
-            found.clear()
-            return out
-
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                found.update(words_of(text))
-                if len(found) > held:
-                    yield flush()
+        found, size = [], 0
+        for piece in _pieces(batches):
+            words, n = words_of(piece.column(0)).flatten().value_counts().flatten()
+            found.append(pa.RecordBatch.from_arrays([words, n], ["word", "n"]))
+            size += len(words)
+            if size > held:
+                found = _added_up(found)
+                size = sum(map(len, found))
+                if size > held // 2:
+                    yield from found
+                    found, size = [], 0
         if found:
-            yield flush()
+            yield from _added_up(found)
 
     return texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _added_up(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """One row for each word of ``word, n``."""
+    found = pa.Table.from_batches(counts).group_by("word", use_threads=False).aggregate([("n", "sum")])
+    return found.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches()
+
+
 def most_frequent(counts: DataFrame, most: int = TABLE_WORDS) -> list[tuple[str, int]]:
     """The end mark, then the words that are counted most, up to about ``most``.
 
@@ -85,10 +97,14 @@ def _model_counts(table: list[tuple[str, int]], total: int, model_words: int) ->
     return np.append(own, max(0.0, total - own.sum()))
 
 
-def _token_ids(words: list[bytes], rank: dict[bytes, int], model_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's place in the table (-1: none), and its token in the model."""
-    places = np.fromiter(map(rank.get, words, repeat(-1)), np.int32, len(words))
-    return places, np.where((places < 0) | (places >= model_words), model_words, places)
+def _places(words: pa.ListArray, table: pa.Array) -> np.ndarray:
+    """Each word's place in the table, -1 for none."""
+    return pc.index_in(words.flatten(), value_set=table.cast(words.type.value_type)).fill_null(-1).to_numpy()
+
+
+def _tokens(places: np.ndarray, model_words: int) -> np.ndarray:
+    """The model's tokens for words at these places of the table."""
+    return np.where((places < 0) | (places >= model_words), model_words, places)
 
 
 def _averaged(copies: DataFrame) -> DataFrame:
@@ -109,7 +125,7 @@ def _averaged(copies: DataFrame) -> DataFrame:
 def trained_weights(texts: DataFrame, table: list[tuple[str, int]], total: int, model_words: int,
                     rounds: int = ROUNDS) -> dict[str, np.ndarray]:
     """Weights trained in rounds; in each, tasks train copies on their shares of a part of ``texts``."""
-    words = texts.sparkSession.sparkContext.broadcast([word.encode() for word, _ in table[:model_words]])
+    words = texts.sparkSession.sparkContext.broadcast(pa.array([word for word, _ in table[:model_words]]))
     weights = network.new_weights(_model_counts(table, total, model_words), HIDDEN)
     groups = math.isqrt(texts.rdd.getNumPartitions()) + 1
     for turn in range(rounds):
@@ -122,16 +138,16 @@ def _trained_once(texts: DataFrame, words, start: dict[str, np.ndarray], groups:
     shared = texts.sparkSession.sparkContext.broadcast(start)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = {word: i for i, word in enumerate(words.value)}
         weights = {name: value.copy() for name, value in shared.value.items()}
         optimizer, waiting, size, seen = network.Adam(weights), [], 0, 0
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                waiting.append(_token_ids(words_of(text), rank, len(rank))[1])
-                size += len(waiting[-1])
-                if size >= TOKENS_AT_ONCE:
-                    seen += network.train(weights, waiting, optimizer)
-                    waiting, size = [], 0
+        for piece in _pieces(batches):
+            found = words_of(piece.column(0))
+            tokens = _tokens(_places(found, words.value), len(words.value))
+            waiting += np.split(tokens, np.cumsum(pc.list_value_length(found))[:-1])
+            size += len(tokens)
+            if size >= TOKENS_AT_ONCE:
+                seen += network.train(weights, waiting, optimizer)
+                waiting, size = [], 0
         if waiting:
             seen += network.train(weights, waiting, optimizer)
         if seen:
@@ -154,43 +170,46 @@ def _trained_once(texts: DataFrame, words, start: dict[str, np.ndarray], groups:
 
 def _scored(docs: DataFrame, weights, table: list[tuple[str, int]], most_words: int) -> DataFrame:
     """Per row: sums over words in the table, the model's score, and the words not in the table."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (pa.array([word for word, _ in table]), np.log10(np.array([n for _, n in table], np.float64) + 1)))
+    model_words = min(most_words, len(table))
     schema = ("row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, n_other bigint, "
-              "log_counts double, log_other double, log_tokens double, rare array<string>")
+              "log_counts double, log_other double, rare array<string>, log_tokens double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = {word.encode(): i for i, (word, _) in enumerate(shared.value)}
-        log_count = np.log10(np.array([n for _, n in shared.value], np.float64) + 1)
-        model_words = min(most_words, len(rank))
+        words, log_count = shared.value
         row, rows, tokens, size = TaskContext.get().partitionId() << 33, [], [], 0
 
         def flush():
-            nonlocal rows, tokens, size
-            scores = network.log_likelihoods(weights, tokens) / math.log(10)
-            columns = [*zip(*rows)]
-            columns.insert(8, scores.tolist())
-            out = pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (
-                pa.int64(), pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 3, pa.list_(pa.string())))],
-                ["row", "doc_id", "held_out", "n_tokens", "n_known", "n_other", "log_counts", "log_other", "log_tokens",
-                 "rare"])
-            rows, tokens, size = [], [], 0
-            return out
-
-        for batch in batches:
-            for doc_id, held_out, text in zip(*(column.to_pylist() for column in batch.columns)):
-                words = words_of(text)
-                places, ids = _token_ids(words, rank, model_words)
-                known = places[places >= 0]
-                logs = log_count[known]
-                other = logs[known >= model_words]
-                rows.append((row, doc_id, held_out, len(words), int((logs > 0).sum()), int((ids == model_words).sum()),
-                             float(logs.sum()), float(other.sum()), [words[i] for i in np.flatnonzero(places < 0)]))
-                tokens.append(ids)
-                row, size = row + 1, size + len(ids)
-                if size >= TOKENS_AT_ONCE:
-                    yield flush()
+            scores = pa.array(network.log_likelihoods(weights, tokens) / math.log(10))
+            yield from pa.Table.from_batches(rows).append_column("log_tokens", scores).to_batches()
+            rows.clear()
+            tokens.clear()
+
+        for piece in _pieces(batches):
+            found = words_of(piece.column("text"))
+            places, sizes = _places(found, words), pc.list_value_length(found).to_numpy()
+            ids, ends = _tokens(places, model_words), np.cumsum(sizes)
+            logs = np.where(places < 0, 0, log_count[places])
+
+            def per_text(values, kind=np.int64, starts=ends - sizes):
+                return np.add.reduceat(values, starts, dtype=kind)
+
+            rare = places < 0
+            rows.append(pa.RecordBatch.from_pydict({
+                "row": np.arange(row, row + len(sizes)), "doc_id": piece.column("doc_id"),
+                "held_out": piece.column("held_out"), "n_tokens": sizes.astype(np.int64), "n_known": per_text(logs > 0),
+                "n_other": per_text(ids == model_words), "log_counts": per_text(logs, np.float64),
+                "log_other": per_text(np.where(places < model_words, 0, logs), np.float64),
+                "rare": pa.ListArray.from_arrays(np.append(0, np.cumsum(per_text(rare))).astype(np.int32),
+                                                 found.flatten().filter(pa.array(rare)))}))
+            tokens += np.split(ids, ends[:-1])
+            row, size = row + len(sizes), size + len(ids)
+            if size >= TOKENS_AT_ONCE:
+                yield from flush()
+                size = 0
         if rows:
-            yield flush()
+            yield from flush()
 
     return stored(docs.select("doc_id", "held_out", "text").mapInArrow(score, schema), "scored-documents")
 

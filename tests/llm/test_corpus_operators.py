@@ -5,9 +5,12 @@ from __future__ import annotations
 import base64
 import json
 import random
+import re
 import time
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -306,6 +309,16 @@ def test_gradients_match_differences():
         assert gradient[name][at] == pytest.approx((scores[1] - scores[0]) / 2e-4, rel=1e-3)
 
 
+def test_words_are_split_and_counted_many_texts_at_once(spark):
+    texts = [None, "", " \t", "A\x0bb  É\x1cc\r\n", "b\x85\xa0 a", *(f"w{i % 7} b" for i in range(2 * language_model.TEXTS_AT_ONCE))]
+    split = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda x: x[0].lower(), text or "")), ""] for text in texts]
+    assert language_model.words_of(pa.array(texts)).to_pylist() == split
+    rows = spark.createDataFrame([(x,) for x in texts], "text string").coalesce(1)
+    for held in (4, 1_000_000):
+        found = language_model.word_counts(rows, held).collect()
+        assert {r.word: r.n for r in found} == Counter(word for words in split for word in words)
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark):
     chance = random.Random(2)  # every text keeps to one of two vocabularies
     texts = [" ".join(f"{'ab'[i % 2]}{chance.randrange(40)}" for _ in range(200)) for i in range(300)]
