@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,10 +28,14 @@ def _same_start(uri: str) -> str:
 def marked_files(spark: SparkSession, files: list[str]) -> list[str]:
     """Those of ``files`` that start with U+FEFF."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    # Every name looked up in the JVM is a call of its own, so it is done once for all files.
+    to_path, to_uri, systems = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI, {}
 
     def is_marked(uri: str) -> bool:
-        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
-        stream = path.getFileSystem(conf).open(path)
+        path, store = to_path(to_uri(uri)), urlsplit(uri)[:2]
+        if store not in systems:
+            systems[store] = path.getFileSystem(conf)
+        stream = systems[store].open(path)
         try:
             return all(stream.read() == byte for byte in _BYTES)
         finally:
