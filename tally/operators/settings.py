config_settings: read the files once and settle conflicts with one row a name

Symptom: The job shuffled several times the text it reads: on 0.02 GB of tables it wrote 138 MB of shuffle data and read 231 MB.
Evidence: The plan read every file for its settings twice, as the joins put different null filters before the same shuffle. The conflict check sent all settings through three further joins.
Fix: The null filter is stated once, so the settings' shuffle is shared, and it deals them by chunk, as numbering them needs. Conflicts come from each name's least and greatest values, joined once.
Effect: at 1 GB of input CPU 797 -> 672 s, shuffle 1.46 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 2553 -> 1885 s, shuffle 8.66 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 804 -> 587 s, shuffle 1.46 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -126,6 +126,7 @@ def setting_texts(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
                .groupBy("path").applyInArrow(_entries, _ENTRY))
     pieces = dealt.groupBy("path", "chunk").cogroup(entries.groupBy("path", "chunk")).applyInArrow(
         _pieces, "path STRING, chunk BIGINT, number INT, part INT, text STRING, closed BOOLEAN")
-    whole = pieces.groupBy("path", "chunk", "number").agg(
+    # Dealt by chunk, the settings need no further shuffle to be numbered or counted by chunk.
+    whole = pieces.repartition("path", "chunk").groupBy("path", "chunk", "number").agg(
         F.array_sort(F.collect_list(F.struct("part", "text"))).alias("pieces"), F.max("closed").alias("closed"))
     return whole.filter("closed").select("path", "chunk", "number", F.array_join("pieces.text", "").alias("text"))

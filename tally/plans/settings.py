@@ -20,18 +20,24 @@ def element_text(text: str, name: str) -> Column:
     return found
 
 
-def with_conflicts(settings: DataFrame) -> DataFrame:
-    """Add ``conflict``: does another file give a setting of this name another value?
+def with_conflicts(placed: DataFrame, settings: DataFrame) -> DataFrame:
+    """Add ``conflict``: does another of the ``settings`` files give one of this name another value?
 
-    Of the distinct files and values of a name, those with this file or this
-    value are taken away; any that remain disagree. Only counts meet, so a name
-    that stands in every file is no burden.
+    Once several files and several values share a name, every setting of it meets
+    another value in another file, save in one case: a file alone has several values,
+    and all other files have the same one. In that file, this value is undisputed.
+    So one small row a name tells for all its settings, in however many files it stands.
     """
-    pairs = settings.select("name", "path", "value").distinct()
-    of_name, of_path, of_value = (pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(n)) for keys, n in (
-        (["name"], "_all"), (["name", "path"], "_in_file"), (["name", "value"], "_same_value")))
-    counted = (settings.join(of_name, "name").join(of_path, ["name", "path"]).join(of_value, ["name", "value"]))
-    return counted.withColumn("conflict", F.col("_all") - F.col("_in_file") - F.col("_same_value") + 1 > 0)
+    of_file = settings.groupBy("name", "path").agg(F.min("value").alias("least"), F.max("value").alias("most"))
+    mixed = F.when(F.col("least") != F.col("most"), F.col("path"))
+    single = F.when(F.col("least") == F.col("most"), F.col("least"))
+    disputed = (of_file.groupBy("name")
+                .agg(F.count(F.lit(1)).alias("_files"), F.min(mixed).alias("_mixed"), F.max(mixed).alias("_mixed_last"),
+                     F.min(single).alias("_single"), F.max(single).alias("_single_last"))
+                .filter("_files > 1 and (_mixed is not null or _single != _single_last)"))
+    return placed.join(disputed, "name", "left").withColumn("conflict", F.expr(
+        "_files is not null and not coalesce(path = _mixed and path = _mixed_last"
+        " and value = _single and value = _single_last, false)"))
 
 
 def config_settings(spark: SparkSession, tables: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -41,7 +47,9 @@ def config_settings(spark: SparkSession, tables: str, chunk_bytes: int = CHUNK_B
     """
     found = setting_texts(load_lines(spark, tables, "corpus_lines"), chunk_bytes)
     named = found.select("path", "chunk", "number", element_text("text", "name").alias("name"),
-                         F.coalesce(element_text("text", "value"), F.lit("")).alias("value")).filter("name is not null")
+                         F.coalesce(element_text("text", "value"), F.lit("")).alias("value")).filter(
+        # Said here, not left to the joins, so that all uses of the settings share one shuffle.
+        "name is not null and path is not null and chunk is not null")
     # A setting's place is its place in the chunk plus the settings of the chunks before.
     before = Window.partitionBy("path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = (named.groupBy("path", "chunk").agg(F.count(F.lit(1)).alias("n"))
@@ -49,4 +57,4 @@ def config_settings(spark: SparkSession, tables: str, chunk_bytes: int = CHUNK_B
     inside = F.row_number().over(Window.partitionBy("path", "chunk").orderBy("number")) - 1
     placed = named.withColumn("inside", inside).join(chunks, ["path", "chunk"]).withColumn(
         "position", (F.col("before") + F.col("inside")).cast("int"))
-    return with_conflicts(placed).select("path", "position", "name", "value", "conflict")
+    return with_conflicts(placed, named).select("path", "position", "name", "value", "conflict")
