@@ -76,7 +76,7 @@ def best_in_windows(anchors: np.ndarray, allowed, rows: np.ndarray, row_ids: np.
             np.minimum.at(least, own, needed)
             np.maximum.at(most, own, high[a:b])
             anchor, row = ranges.remaining(i, j, allowed(i, j), least, most)
-            scores = inner_products(anchors[i], rows, anchor, row)
+            scores = inner_products(anchors[i], rows[j], anchor, row - j.start)
             # Each pair goes to all windows of its anchor.
             times = np.diff(windows)[anchor]
             pair = np.repeat(np.arange(len(anchor)), times)

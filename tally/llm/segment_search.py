@@ -5,6 +5,9 @@ ones. Means and deviations of the segments give a lower bound of the distance
 between two vectors. With both lengths known, a distance says what the inner
 product is, so a row too far away for the scores found so far drops out. Exact
 products are taken only of rows that pass the finest bound.
+
+A row of means and deviations is as long as its vector. So the bound needs no
+distances: the product of two such rows is the highest that their vectors can have.
 """
 
 from __future__ import annotations
@@ -19,51 +22,50 @@ from tally.llm.vector_cells import by_length, inner_products, leading, meet, seg
 TOP = 5
 
 
-class Distances:
-    """Lower bounds of squared distances between queries and rows, level by level."""
+class HighestProducts:
+    """Upper bounds of the inner products of queries and rows, level by level."""
 
     def __init__(self, queries: np.ndarray, rows: np.ndarray):
-        self.levels = [tuple(np.hstack(segment_summaries(x, n)) for x in (queries, rows))
-                       for n in segment_counts(queries.shape[1])]
-        self.query_squares, self.row_squares = ((x.astype(np.float64) ** 2).sum(1) for x in (queries, rows))
+        self.levels = [tuple(self._summaries(x, n) for x in (queries, rows)) for n in segment_counts(queries.shape[1])]
 
-    def at_least(self, level: int, i: slice, j) -> np.ndarray:
-        """The sum over segments of both differences, squared."""
-        queries, rows = (x[k] for x, k in zip(self.levels[level], (i, j)))
-        return (queries ** 2).sum(1)[:, None] + (rows ** 2).sum(1) - 2 * (queries @ rows.T)
+    @staticmethod
+    def _summaries(vectors: np.ndarray, segments: int) -> np.ndarray:
+        summaries = np.hstack(segment_summaries(vectors, segments))
+        # One more column raises each bound by a billionth of both lengths, for rounding.
+        return np.hstack([summaries, 1e-9 ** 0.5 * np.linalg.norm(summaries, axis=1, keepdims=True)])
 
-    def at_most(self, i: slice, j, needed: np.ndarray) -> np.ndarray:
-        """The squared distance at which the inner product is ``needed``, and a little for rounding."""
-        squares = self.query_squares[i][:, None] + self.row_squares[j]
-        return squares * (1 + 1e-9) - 2 * needed[:, None] + 1
+    def at(self, level: int, i: slice, j) -> np.ndarray:
+        queries, rows = self.levels[level]
+        return queries[i] @ rows[j].T
 
 
 def nearest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray,
             top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query, row id and score of each query's ``top`` rows, its own id left out."""
-    distances, found = Distances(queries, rows), []
+    highest, found = HighestProducts(queries, rows), []
     for i, slices in tiles(len(queries), len(rows)):
         ids = query_ids[i]
         best = [np.zeros(0, np.int64)] * 3  # query, row id, score
         needed = np.full(len(ids), -np.inf)
         for j in slices:
             other = row_ids[j] != ids[:, None]
-            if len(distances.levels) and np.isneginf(needed).any():
-                # Scores of the rows that seem closest say how far away the others may be.
-                closest = np.where(other, distances.at_least(-1, i, j), np.inf)
-                if closest.shape[1] > top:
-                    near = np.argpartition(closest, top - 1, 1)[:, :top]
+            if len(highest.levels) and np.isneginf(needed).any():
+                # Scores of the rows that seem best say how high the others must reach.
+                promising = np.where(other, highest.at(-1, i, j), -np.inf)
+                if promising.shape[1] > top:
+                    near = np.argpartition(promising, -top, 1)[:, -top:]
                     scores = inner_products(queries[i], rows[j], np.repeat(np.arange(len(ids)), top), near.ravel())
                     full = np.take_along_axis(other, near, 1).all(1)
                     needed = np.where(full, np.maximum(needed, scores.reshape(-1, top).min(1)), needed)
             places, open_pairs = np.arange(len(rows))[j], other
-            for level in range(len(distances.levels)):
-                open_pairs &= distances.at_least(level, i, places) <= distances.at_most(i, places, needed)
+            for level in range(len(highest.levels)):
+                open_pairs &= highest.at(level, i, places) >= needed[:, None] - 1
                 left = open_pairs.any(0)
                 places, open_pairs = places[left], open_pairs[:, left]
             query, row = np.nonzero(open_pairs)
-            scores = inner_products(queries[i], rows, query, places[row])
-            best = [np.concatenate(x) for x in zip(best, (query, row_ids[places[row]], scores))]
+            scores = inner_products(queries[i], rows[places], query, row)
+            high = scores >= needed[query]
+            best = [np.concatenate(x) for x in zip(best, (query[high], row_ids[places[row[high]]], scores[high]))]
             kept = leading(best[0], best[2], best[1], top)
             best = [x[kept] for x in best]
             full = np.flatnonzero(np.bincount(best[0], minlength=len(ids)) == top)

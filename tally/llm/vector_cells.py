@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 SCALE = 256
 QUERY_COMPONENTS = 2 ** 20
 ROW_COMPONENTS = 2 ** 19
+DENSE = 16  # if more than one in so many pairs is asked for, a product of matrices is cheaper
 
 
 def usable(rows: DataFrame) -> DataFrame:
@@ -70,6 +71,10 @@ def leading(group: np.ndarray, score: np.ndarray, ids: np.ndarray, top: int) ->
 
 def inner_products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, step: int = 65_536) -> np.ndarray:
     """Exact products of the pairs ``a[i], b[j]``."""
+    if len(i) * DENSE > len(a) * len(b):
+        left, right = a.astype(np.float64), b.astype(np.float64)
+        if np.abs(left).max(initial=0) * np.abs(right).max(initial=0) * a.shape[1] < 2 ** 53:  # no sum is rounded
+            return (left @ right.T)[i, j].astype(np.int64)
     parts = [np.einsum("ij,ij->i", a[i[k:k + step]], b[j[k:k + step]]) for k in range(0, len(i), step)]
     return np.concatenate([np.zeros(0, np.int64), *parts])
 

@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,32 @@ def test_vector_search_matches_brute_force(spark, cell_size):
     assert segment_search.search(table.limit(0), table).count() == 0
 
 
+def test_only_scores_that_may_lead_are_ranked(monkeypatch):
+    # Of random vectors, bounds leave out few.
+    chance, ranked = np.random.default_rng(1), []
+    vectors, ids = np.floor(256 * chance.normal(size=(9000, 64))).astype(np.int64), np.arange(9000)
+    leading = segment_search.leading
+    monkeypatch.setattr(segment_search, "leading", lambda group, *rest: ranked.append(len(group)) or leading(group, *rest))
+    query, row, score = segment_search.nearest(vectors[:50], ids[:50], vectors, ids, 5)
+    products = vectors[:50] @ vectors.T
+    products[ids[:50], ids[:50]] = products.min()
+    best = np.argsort(-products, axis=1, kind="stable")[:, :5]
+    assert row.reshape(50, 5).tolist() == best.tolist()
+    assert score.tolist() == products[query, row].tolist()
+    assert sum(ranked) < 50 * 9000 / 5
+
+
+@pytest.mark.parametrize("largest", [0, 2 ** 10, 2 ** 29])
+def test_products_are_exact_for_few_and_many_pairs(largest):
+    chance = np.random.default_rng(largest)
+    a, b = (chance.integers(-largest, largest, (n, 7), endpoint=True) for n in (30, 40))
+    i, j = np.divmod(np.arange(30 * 40), 40)
+    expected = [sum(int(x) * int(y) for x, y in zip(a[k], b[m])) for k, m in zip(i, j)]
+    for pairs in (slice(0), slice(None, None, 100), slice(None)):
+        assert vector_cells.inner_products(a, b, i[pairs], j[pairs]).tolist() == expected[pairs]
+    assert vector_cells.inner_products(a[:, :0], b[:, :0], i, j).tolist() == [0] * len(i)
+
+
 def test_hard_negatives_match_brute_force(spark, cell_size):
     rows, odd = _vectors()
     table = spark.createDataFrame(rows + odd + [(4000, rows[0][1], None, "x")], VECTORS)
