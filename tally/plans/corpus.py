@@ -192,7 +192,8 @@ def corpus_file_keywords(spark: SparkSession, tables: str, k: int = 10) -> DataF
     plain = F.regexp_replace("value", "<[^>]*>", "")
     words = lines.select("path", F.explode(regex_matches(plain, r"\p{L}+")).alias("word"))
     counts = words.groupBy("path", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n"))
-    held = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    # Asking for n, which is never 0, keeps both uses of the counts alike: they share one scan and shuffle.
+    held = counts.groupBy("word").agg(F.count_if(F.col("n") > 0).alias("files"))
     total = lines.agg(F.count_distinct("path").alias("total"))  # one row
     scored = counts.join(held, "word").join(F.broadcast(total)).withColumn(
         "score", F.round(F.col("n") * F.ln(F.col("total") / F.col("files")), 6)).filter("score > 0")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -37,6 +38,18 @@ def test_grep_counts_matches_not_lines(spark, corpus_tables):
     assert rows(corpus.corpus_grep_count(spark, corpus_tables)) == [(4, "prop")]
 
 
+def test_keywords_count_files_not_lines_and_read_the_corpus_once(spark, tmp_path):
+    lines = [("f", 0, "Rare rare common <b>common</b>"), ("f", 40, "rare"), ("g", 0, "common, shared"), ("g", 9, None),
+             ("h", 0, "SHARED <shared> common"), ("h", 30, ""), ("h", 31, "7")]
+    spark.createDataFrame(lines, "path string, offset bigint, value string").write.parquet(str(tmp_path / "corpus_lines.parquet"))
+    found = corpus.corpus_file_keywords(spark, str(tmp_path))
+    shared = round(math.log(3 / 2), 6)
+    assert sorted(rows(found)) == [("f", 1, "rare", 3, round(3 * math.log(3), 6)),
+                                   ("g", 1, "shared", 1, shared), ("h", 1, "shared", 1, shared)]
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("Generate explode") == 1
+
+
 def test_tags_and_regex_matches(spark, corpus_tables):
     assert rows(corpus.corpus_tag_counts(spark, corpus_tables)) == [(1, "</property>"),
                                                                    (1, "<property>")]
